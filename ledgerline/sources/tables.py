@@ -35,3 +35,18 @@ def read_pixel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stop list, one distinct word per row."""
     return _read(spark, tables_dir, "stop_words", ["word"]).distinct()
+
+
+#: Stop lists are compiled into a hash-set expression on every executor, so
+#: their size is checked before they are collected.
+MAX_STOP_WORDS = 100_000
+
+
+def load_stop_words(spark: SparkSession, tables_dir: str,
+                    max_words: int = MAX_STOP_WORDS) -> list[str]:
+    """The distinct stop words as a list, refusing lists beyond ``max_words``."""
+    words = read_stop_words(spark, tables_dir).where("word IS NOT NULL")
+    head = [r.word for r in words.limit(max_words + 1).collect()]
+    if len(head) > max_words:
+        raise ValueError(f"stop list exceeds {max_words} words")
+    return sorted(head)
