@@ -119,3 +119,32 @@ SELECT report, report_rows::BIGINT AS report_rows, attempts_total::BIGINT AS att
     UNION ALL SELECT 'user_profile', count(*), sum(attempts) FROM by_user
 )
 """
+
+# Event time: the syslog stamp read as UTC in the year of received_at, or the
+# year before when that would place it more than a day after receipt.
+FAILURES_HOURLY_BY_IP_SQL = _PARSED + """
+, stamped AS (
+    SELECT remote_ip, received_at::TIMESTAMP AS received,
+           regexp_extract(raw_line, '^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})',
+                          ['mon', 'd', 'h', 'mi', 's']) AS p
+    FROM failures WHERE received_at IS NOT NULL
+), timed AS (
+    SELECT remote_ip, received,
+           list_position(['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct',
+                          'Nov', 'Dec'], p.mon) AS mon,
+           TRY_CAST(p.d AS INTEGER) AS d, TRY_CAST(p.h AS INTEGER) AS h,
+           TRY_CAST(p.mi AS INTEGER) AS mi, TRY_CAST(p.s AS INTEGER) AS s
+    FROM stamped
+), candidates AS (
+    SELECT remote_ip, received,
+           try(make_timestamp(year(received), mon, d, h, mi, s)) AS same_year,
+           try(make_timestamp(year(received) - 1, mon, d, h, mi, s)) AS year_before
+    FROM timed WHERE mon > 0
+), events AS (
+    SELECT remote_ip,
+           CASE WHEN same_year > received + INTERVAL 1 DAY THEN year_before ELSE same_year END AS event_time
+    FROM candidates
+)
+SELECT remote_ip, date_trunc('hour', event_time) AS hour_start, count(*) AS attempts
+FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
