@@ -19,6 +19,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import ship_package
+
 TOPICS = 3
 ITERATIONS = 20
 TOPIC_CONCENTRATION = 1.1
@@ -71,6 +73,7 @@ def fit_grouped(vectors: DataFrame, key: str, k: int = TOPICS, iterations: int =
     ``vectors`` holds ``key, row_id, features`` with non-negative features.
     """
     alpha = default_doc_concentration(k) if alpha is None else alpha
+    ship_package(vectors.sparkSession)
     key_type = vectors.schema[key].dataType.simpleString()
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:

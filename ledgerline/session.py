@@ -71,3 +71,33 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of one Parquet file or folder per table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Pandas UDFs defined here refer to module-level helpers, which the workers
+    import by name.  A session started with the package on ``--py-files`` (or
+    installed on every node) needs nothing; otherwise the package is zipped
+    and added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or "ledgerline" in spark.conf.get("spark.submit.pyFiles", ""):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerline-pyfiles-"), "ledgerline.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
