@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.authlog import (
-    is_failed_password,
+    FAILED_PASSWORD_MARKER,
     normalize_username,
     parse_failure,
 )
@@ -22,11 +22,22 @@ from ledgerline.functions.authlog import (
 FAILURE_KEY = ["host", "seq"]
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Remove repeated deliveries of a line.
+
+    Lines equal in ``(host, seq)`` are identical copies, so a distinct over the
+    projected columns keeps exactly one row per ``(host, seq)``.  Unlike
+    ``dropDuplicates`` on the key, which keeps string columns with ``first``
+    and so runs as a sort aggregate, this is a hash aggregate; the shuffle is
+    still keyed by ``(host, seq)`` among its columns, which spreads evenly.
+    """
+    return rows.distinct()
+
+
 def failed_password_lines(log: DataFrame) -> DataFrame:
     """Lines recording a failed password attempt, once per ``(host, seq)``."""
-    return (log.where(is_failed_password(F.col("line")))
-            .select("host", "seq", "line")
-            .dropDuplicates(FAILURE_KEY))
+    return drop_copies(log.where(F.col("line").contains(FAILED_PASSWORD_MARKER))
+                       .select("host", "seq", "line"))
 
 
 def parsed_failure_lines(log: DataFrame) -> DataFrame:
@@ -35,7 +46,7 @@ def parsed_failure_lines(log: DataFrame) -> DataFrame:
     Columns: ``host, seq, received_at, line, user_field, username, remote_ip,
     remote_port, version, reason`` (reason null when the line parses).
     """
-    parsed = (log.where(is_failed_password(F.col("line")))
+    parsed = (log.where(F.col("line").contains(FAILED_PASSWORD_MARKER))
               .select("host", "seq", "received_at", "line",
                       parse_failure(F.col("line")).alias("p")))
     return parsed.select(
@@ -51,17 +62,15 @@ def parsed_failure_lines(log: DataFrame) -> DataFrame:
 
 def failed_logins(log: DataFrame) -> DataFrame:
     """Parsed failed logins, one per ``(host, seq)``; unparsable lines left out."""
-    return (parsed_failure_lines(log).where(F.col("reason").isNull())
-            .select("host", "seq", "received_at", "username", "remote_ip",
-                    "remote_port", "version", F.col("line").alias("raw_line"))
-            .dropDuplicates(FAILURE_KEY))
+    return drop_copies(parsed_failure_lines(log).where(F.col("reason").isNull())
+                       .select("host", "seq", "received_at", "username", "remote_ip",
+                               "remote_port", "version", F.col("line").alias("raw_line")))
 
 
 def failure_rejects(log: DataFrame) -> DataFrame:
     """Failed-password lines that do not parse, with the reason, once per ``(host, seq)``."""
-    return (parsed_failure_lines(log).where(F.col("reason").isNotNull())
-            .select("host", "seq", "line", "reason")
-            .dropDuplicates(FAILURE_KEY))
+    return drop_copies(parsed_failure_lines(log).where(F.col("reason").isNotNull())
+                       .select("host", "seq", "line", "reason"))
 
 
 def failure_keys(log: DataFrame) -> DataFrame:
@@ -69,18 +78,17 @@ def failure_keys(log: DataFrame) -> DataFrame:
 
     Parsing happens before the shuffle, so only short fields cross it.
     """
-    return (parsed_failure_lines(log).where(F.col("reason").isNull())
-            .select("host", "seq", "remote_ip", "username")
-            .dropDuplicates(FAILURE_KEY))
+    return drop_copies(parsed_failure_lines(log).where(F.col("reason").isNull())
+                       .select("host", "seq", "remote_ip", "username"))
 
 
 def username_mapping(log: DataFrame) -> DataFrame:
     """Each distinct raw user field with the account name it counts as."""
-    failures = (parsed_failure_lines(log).where(F.col("reason").isNull())
-                .select("host", "seq", "user_field", "username")
-                .dropDuplicates(FAILURE_KEY))
-    return (failures.groupBy("user_field")
-            .agg(F.first("username").alias("username"), F.count(F.lit(1)).alias("failures")))
+    failures = drop_copies(parsed_failure_lines(log).where(F.col("reason").isNull())
+                           .select("host", "seq", "user_field", "username"))
+    # The account name is a function of the user field, so grouping by both
+    # gives one row per user field.
+    return failures.groupBy("user_field", "username").agg(F.count(F.lit(1)).alias("failures"))
 
 
 def pair_counts(failures: DataFrame) -> DataFrame:

@@ -208,7 +208,8 @@ def fit_tree(train: DataFrame, labels: Sequence[float], seed: int = 1, max_depth
     """A Gini classification tree grown to pure leaves or ``max_depth``."""
     tree = DecisionTreeClassifier(featuresCol="_vec", labelCol="_label_index",
                                   predictionCol="_prediction_index", impurity="gini",
-                                  maxDepth=max_depth, minInstancesPerNode=1, seed=seed)
+                                  maxDepth=max_depth, minInstancesPerNode=1, seed=seed,
+                                  cacheNodeIds=True, maxMemoryInMB=512)
     return tree.fit(_ml_frame(train, labels))
 
 
@@ -218,7 +219,8 @@ def fit_forest(train: DataFrame, labels: Sequence[float], seed: int = 1, num_tre
     forest = RandomForestClassifier(featuresCol="_vec", labelCol="_label_index",
                                     predictionCol="_prediction_index", impurity="gini",
                                     numTrees=num_trees, featureSubsetStrategy="sqrt",
-                                    bootstrap=True, maxDepth=max_depth, seed=seed)
+                                    bootstrap=True, maxDepth=max_depth, seed=seed,
+                                    cacheNodeIds=True, maxMemoryInMB=512)
     return forest.fit(_ml_frame(train, labels))
 
 
@@ -230,7 +232,7 @@ def predict(model, rows: DataFrame, labels: Sequence[float]) -> DataFrame:
 
 
 def forest_cv(rows_with_folds: DataFrame, seed: int = 1, num_trees: int = 10, max_depth: int = 30,
-              parallelism: int = 4) -> DataFrame:
+              parallelism: int = FOLDS) -> DataFrame:
     """Per fold: rows and accuracy of a forest trained on the other folds.
 
     The folds train concurrently from driver threads; each fit is itself a

@@ -100,10 +100,11 @@ def write_auth_reports(spark: SparkSession, log: DataFrame, out_dir: str,
     Returns report name -> path.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    parsed = (ops.parsed_failure_lines(log)
-              .select("host", "seq", "remote_ip", "username", "reason", "line")
-              .dropDuplicates(ops.FAILURE_KEY)
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    parsed = ops.drop_copies(
+        ops.parsed_failure_lines(log)
+        .select("host", "seq", "remote_ip", "username", "reason",
+                F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: f"{out_dir}/{name}" for name in [*ops.REPORTS, "rejects"]}
     try:
         (parsed.where("reason IS NOT NULL").select("host", "seq", "line", "reason")

@@ -189,3 +189,11 @@ def mailbox_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("long_words", F.lit(0)).cast("bigint").alias("long_words"),
                     F.coalesce("distinct_long_words", F.lit(0)).cast("bigint").alias("distinct_long_words"),
                     "top_word", "top_share"))
+
+
+def word_feature_file_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the word-feature files, read them back and list the lines that do not parse."""
+    out_dir = out_dir or fresh_dir(spark, "word-features")
+    write_word_feature_files(word_features(spark, tables_dir), out_dir)
+    _, rejects = textfiles.read_numeric_files(spark, out_dir)
+    return rejects

@@ -164,3 +164,7 @@ SELECT s.mailbox, s.messages, s.total_bytes,
 FROM stats s LEFT JOIN totals t USING (mailbox)
 LEFT JOIN (SELECT * FROM features WHERE word_rank = 1) f USING (mailbox)
 """
+
+UNREADABLE_MAIL_FILES_SQL = """
+SELECT path, modified_at FROM mail_files WHERE raw IS NULL
+"""

@@ -90,6 +90,7 @@ def test_word_feature_case(spark):
     "strip_subject_tag", "scrub_mail_lines", "remove_stop_words", "clean_message_lines",
     "mailbox_corpus", "tokenize_words", "long_words", "word_counts", "top_words",
     "word_share", "word_features", "word_feature_lines", "indexed_word_vectors", "mailbox_profile",
+    "unreadable_mail_files",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
@@ -152,6 +153,10 @@ def test_feature_files_round_trip(spark, sf001, scratch):
         plans.write_word_feature_files(feats, out)
 
 
+def test_feature_file_rejects_empty_on_written_files(spark, sf001, scratch):
+    assert plans.word_feature_file_rejects(spark, sf001, out_dir=f"{scratch}/w").count() == 0
+
+
 def test_numeric_file_rejects(spark, scratch):
     rows = [("m", 0, "1,2,0.5"), ("m", 1, "1,,0.5"), ("m", 2, "x,2,3"), ("n", 0, "4,5,6")]
     df = spark.createDataFrame(rows, "mailbox string, row_id long, line string")
