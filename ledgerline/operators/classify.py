@@ -29,6 +29,11 @@ TEST_FRACTION = 0.3
 #: every class variance, as Gaussian naive Bayes conventionally does.
 VAR_SMOOTHING = 1e-9
 MAX_CLASSES = 10_000
+#: Rows per partition when training trees.  Tree training shuffles one
+#: histogram per node from every input partition at every level, so it runs
+#: on as few partitions as the data size allows rather than on the shuffle
+#: setting.
+TREE_ROWS_PER_PARTITION = 200_000
 
 
 def parse_rows(lines: DataFrame, n_features: int = FEATURES) -> DataFrame:
@@ -193,6 +198,11 @@ def class_labels(rows: DataFrame, max_classes: int = MAX_CLASSES) -> list[float]
     return sorted(labels)
 
 
+def training_partitions(n_rows: int) -> int:
+    """Partitions for tree training over ``n_rows`` rows."""
+    return max(1, math.ceil(n_rows / TREE_ROWS_PER_PARTITION))
+
+
 def _ml_frame(rows: DataFrame, labels: Sequence[float]) -> DataFrame:
     index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
     return rows.withColumn("_vec", array_to_vector("features")).withColumn(
@@ -204,24 +214,27 @@ def _original_label(labels: Sequence[float]) -> Column:
                         F.col("_prediction_index").cast("int") + 1)
 
 
-def fit_tree(train: DataFrame, labels: Sequence[float], seed: int = 1, max_depth: int = 30):
+def fit_tree(train: DataFrame, labels: Sequence[float], seed: int = 1, max_depth: int = 30,
+             n_rows: int | None = None):
     """A Gini classification tree grown to pure leaves or ``max_depth``."""
     tree = DecisionTreeClassifier(featuresCol="_vec", labelCol="_label_index",
                                   predictionCol="_prediction_index", impurity="gini",
                                   maxDepth=max_depth, minInstancesPerNode=1, seed=seed,
                                   cacheNodeIds=True, maxMemoryInMB=512)
-    return tree.fit(_ml_frame(train, labels))
+    n_rows = train.count() if n_rows is None else n_rows
+    return tree.fit(_ml_frame(train.coalesce(training_partitions(n_rows)), labels))
 
 
 def fit_forest(train: DataFrame, labels: Sequence[float], seed: int = 1, num_trees: int = 10,
-               max_depth: int = 30):
+               max_depth: int = 30, n_rows: int | None = None):
     """A random forest: bootstrap samples, sqrt(features) candidates per split."""
     forest = RandomForestClassifier(featuresCol="_vec", labelCol="_label_index",
                                     predictionCol="_prediction_index", impurity="gini",
                                     numTrees=num_trees, featureSubsetStrategy="sqrt",
                                     bootstrap=True, maxDepth=max_depth, seed=seed,
                                     cacheNodeIds=True, maxMemoryInMB=512)
-    return forest.fit(_ml_frame(train, labels))
+    n_rows = train.count() if n_rows is None else n_rows
+    return forest.fit(_ml_frame(train.coalesce(training_partitions(n_rows)), labels))
 
 
 def predict(model, rows: DataFrame, labels: Sequence[float]) -> DataFrame:
@@ -241,10 +254,11 @@ def forest_cv(rows_with_folds: DataFrame, seed: int = 1, num_trees: int = 10, ma
     data = rows_with_folds.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = class_labels(data)
+        n_rows = data.count()
         folds = sorted(r.fold for r in data.select("fold").distinct().collect())
 
         def one(fold: int) -> DataFrame:
-            model = fit_forest(data.where(F.col("fold") != fold), labels, seed=seed + fold,
+            model = fit_forest(data.where(F.col("fold") != fold), labels, seed=seed + fold, n_rows=n_rows,
                                num_trees=num_trees, max_depth=max_depth)
             held_out = predict(model, data.where(F.col("fold") == fold), labels)
             row = accuracy_by(held_out, "fold").collect()

@@ -5,12 +5,16 @@ Lloyd's algorithm is written as DataFrame rounds: the centres of each
 points, each point takes its nearest centre (ties to the lower cluster), and
 new centres are the means of their points; an empty cluster keeps its centre.
 All groups and restarts advance together, so the number of Spark jobs does not
-grow with the number of groups.  Centres are checkpointed every round to keep
-the plan short.  Starting centres are distinct points chosen by a seeded hash.
+grow with the number of groups.  A round refers to the previous centres twice
+(to assign points and to keep the centre of an empty cluster), so each round's
+centres are checkpointed, which keeps the plan from doubling; they are cached
+first so the checkpoint does not compute the round again.  Starting centres are
+distinct points chosen by a seeded hash.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +25,30 @@ ROUNDS = 10
 RESTARTS = 10
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance between two equally long double arrays."""
+def squared_distance(a: Column, b: Column, dim: int | None = None) -> Column:
+    """Squared Euclidean distance between two equally long double arrays.
+
+    With the width ``dim`` known, the sum is written out term by term, which
+    Spark compiles; otherwise it is a higher-order fold over the elements.
+    """
+    if dim:
+        total = F.lit(0.0)
+        for i in range(dim):
+            diff = a.getItem(i) - b.getItem(i)
+            total = total + diff * diff
+        return total
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
                        lambda acc, d: acc + d)
 
 
+def vector_width(points: DataFrame) -> int:
+    """The common length of the ``features`` arrays (checked to be uniform)."""
+    row = points.agg(F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).first()
+    if row.lo != row.hi:
+        raise ValueError("feature vectors differ in length")
+    return int(row.hi or 0)
+
+
 def initial_centres(points: DataFrame, key: str, k: int = K, restarts: int = RESTARTS,
                     seed: int = 1) -> DataFrame:
     """``k`` distinct points per ``(key, restart)`` by seeded hash order.
@@ -47,10 +69,10 @@ def _packed(centres: DataFrame, key: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("cs"))
 
 
-def assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+def assign(points: DataFrame, centres: DataFrame, key: str, dim: int | None = None) -> DataFrame:
     """Each point's nearest centre per restart: adds ``restart, cluster, center, d2``."""
     nearest = F.array_min(F.transform("cs", lambda c: F.struct(
-        squared_distance(F.col("features"), c["center"]).alias("d2"),
+        squared_distance(F.col("features"), c["center"], dim).alias("d2"),
         c["cluster"].alias("cluster"), c["center"].alias("center"))))
     return (points.join(_packed(centres, key), key)
             .select(*points.columns, "restart", nearest.alias("n"))
@@ -58,16 +80,19 @@ def assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
                     F.col("n.center").alias("center"), F.col("n.d2").alias("d2")))
 
 
-def _means(assigned: DataFrame, key: str) -> DataFrame:
+def _means(assigned: DataFrame, key: str, dim: int | None = None) -> DataFrame:
+    if dim:
+        return assigned.groupBy(key, "restart", "cluster").agg(
+            F.array(*[F.avg(F.col("features").getItem(i)) for i in range(dim)]).alias("mean"))
     parts = assigned.select(key, "restart", "cluster", F.posexplode("features").alias("i", "x"))
     per_dim = parts.groupBy(key, "restart", "cluster", "i").agg(F.avg("x").alias("m"))
     return per_dim.groupBy(key, "restart", "cluster").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("i", "m"))), lambda e: e["m"]).alias("mean"))
 
 
-def lloyd_round(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+def lloyd_round(points: DataFrame, centres: DataFrame, key: str, dim: int | None = None) -> DataFrame:
     """One assign-and-average round for every group and restart."""
-    means = _means(assign(points, centres, key), key)
+    means = _means(assign(points, centres, key, dim), key, dim)
     return (centres.join(means, [key, "restart", "cluster"], "left")
             .select(key, "restart", "cluster", F.coalesce("mean", "center").alias("center")))
 
@@ -80,12 +105,21 @@ def fit(points: DataFrame, key: str, k: int = K, rounds: int = ROUNDS, restarts:
     """
     checkpoint_dir(points.sparkSession)
     points = points.select(key, "row_id", "features").checkpoint(eager=True)
-    centres = initial_centres(points, key, k, restarts, seed).checkpoint(eager=True)
+    dim = vector_width(points)
+    centres = _cut(initial_centres(points, key, k, restarts, seed))
     for _ in range(rounds):
-        centres = lloyd_round(points, centres, key).checkpoint(eager=True)
+        centres = _cut(lloyd_round(points, centres, key, dim))
     return centres
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, computing it once."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
+
+
 def restart_costs(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     """Per ``(key, restart)``: squared cost at its final centres and whether it is kept.
 
