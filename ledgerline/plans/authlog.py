@@ -7,6 +7,8 @@ all eight reports plus the rejected lines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,9 +116,15 @@ def write_auth_reports(spark: SparkSession, log: DataFrame, out_dir: str,
     finally:
         parsed.unpersist()
     stored_pairs = spark.read.parquet(paths["failures_by_ip_user"])
-    for name, build in ops.REPORTS.items():
-        if name != "failures_by_ip_user":
-            build(stored_pairs).write.mode(mode).parquet(paths[name])
+    derived = [name for name in ops.REPORTS if name != "failures_by_ip_user"]
+
+    def write(name: str) -> None:
+        ops.REPORTS[name](stored_pairs).write.mode(mode).parquet(paths[name])
+
+    # The derived reports are independent jobs over the small pair table;
+    # submitting them together lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(derived)) as pool:
+        list(pool.map(write, derived))
     return paths
 
 

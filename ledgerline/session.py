@@ -80,16 +80,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
     Pandas UDFs defined here refer to module-level helpers, which the workers
-    import by name.  A session started with the package on ``--py-files`` (or
-    installed on every node) needs nothing; otherwise the package is zipped
-    and added with ``addPyFile``, which Spark distributes to every executor.
+    import by name.  On a cluster the package must be installed on every node
+    or passed with ``--py-files``.  A local session, whose Python workers may
+    start outside the package's folder, gets it zipped and added with
+    ``addPyFile``.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED or "ledgerline" in spark.conf.get("spark.submit.pyFiles", ""):
+    if (app in _SHIPPED or not _is_local(spark)
+            or "ledgerline" in spark.conf.get("spark.submit.pyFiles", "")):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="ledgerline-pyfiles-"), "ledgerline.zip")
