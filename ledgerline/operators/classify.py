@@ -44,14 +44,17 @@ def parse_rows(lines: DataFrame, n_features: int = FEATURES) -> DataFrame:
     decimal number.  Blank lines are dropped.
     """
     stripped = numeric.strip_ascii_whitespace(F.col("line"))
-    fields = numeric.csv_fields(stripped)
-    reason = (F.when(F.size(fields) != n_features + 1, F.lit("width"))
-              .when(~numeric.all_decimal(fields), F.lit("number")))
-    values = numeric.as_doubles(fields)
-    return (lines.where(stripped != "")
-            .withColumn("reason", reason)
-            .withColumn("features", F.when(reason.isNull(), F.slice(values, 1, n_features)))
-            .withColumn("label", F.when(reason.isNull(), F.element_at(values, n_features + 1))))
+    # The parse is a column of its own, so later expressions read it instead
+    # of evaluating it again inside each conditional.
+    parsed = (lines.withColumn("_s", stripped).where(F.col("_s") != "")
+              .withColumn("_p", numeric.numeric_line(F.col("_s"), n_features + 1)))
+    reason = (F.when(F.col("_p.fields") != n_features + 1, F.lit("width"))
+              .when(F.col("_p.values").isNull(), F.lit("number")))
+    values = F.col("_p.values")
+    return (parsed.withColumn("reason", reason)
+            .withColumn("features", F.slice(values, 1, n_features))
+            .withColumn("label", F.element_at(values, n_features + 1))
+            .drop("_s", "_p"))
 
 
 def labelled_rows(lines: DataFrame, n_features: int = FEATURES) -> DataFrame:
@@ -90,7 +93,9 @@ def stratified_folds(rows: DataFrame, k: int = FOLDS) -> DataFrame:
     :func:`prefix_offsets`, so a large class is never ranked in one task.
     """
     ranked = prefix_offsets(rows, ["label"], ["row_no"], output="_rank")
-    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+    # Class sizes from the (checkpointed) ranked rows, so the input is not
+    # computed again.
+    sizes = ranked.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
     q = F.expr(f"_n div {k}")
     rem = F.col("_n") % k
     big = rem * (q + 1)

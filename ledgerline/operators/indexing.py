@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,13 @@ def prefix_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     checkpoint_dir(spark)
     weight = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
     blocks = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.withColumn("_w", weight)
+    cached = (df.withColumn("_w", weight)
               .repartitionByRange(blocks, *group_cols, *order_cols)
               .withColumn("_block", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Cached first, so writing the checkpoint does not compute the input again.
+    ranged = cached.checkpoint(eager=True)
+    cached.unpersist()
     before = Window.unboundedPreceding, -1
     local = Window.partitionBy("_block", *group_cols).orderBy(*order_cols).rowsBetween(*before)
     block_totals = ranged.groupBy("_block", *group_cols).agg(F.sum("_w").alias("_bt"))

@@ -155,3 +155,43 @@ def model_with_sizes(model: DataFrame, assigned: DataFrame, key: str) -> DataFra
     sizes = assigned.groupBy(key, "cluster").agg(F.count(F.lit(1)).alias("size"))
     return (model.join(sizes, [key, "cluster"], "left")
             .select(key, "cluster", "center", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")))
+
+
+def fit_single_ml(points: DataFrame, path: str, k: int = K, rounds: int = ROUNDS,
+                  restarts: int = RESTARTS, seed: int = 1) -> DataFrame:
+    """One k-means model over all ``points`` with ``pyspark.ml``, best of ``restarts``.
+
+    For data that is one large group rather than many small ones.  Each
+    restart is a distributed ``KMeans`` fit from a random start; the kept one
+    has the least squared cost recomputed at its final centres (ties to the
+    lower restart).  It is saved under ``path`` as a ``KMeansModel`` and
+    loaded back; returns ``cluster, center, size`` of the loaded model.
+    """
+    from pyspark.ml.clustering import KMeans, KMeansModel
+    from pyspark.ml.functions import array_to_vector
+
+    spark = points.sparkSession
+    data = (points.select(F.lit("all").alias("_g"), "row_id", "features",
+                          array_to_vector("features").alias("_v"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        best = None
+        for restart in range(restarts):
+            model = KMeans(k=k, maxIter=rounds, initMode="random", seed=seed + restart,
+                           featuresCol="_v").fit(data)
+            centres = spark.createDataFrame(
+                [("all", i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
+                "_g string, cluster int, center array<double>")
+            cost = costs(assignments(data.select("_g", "row_id", "features"), centres, "_g"),
+                         "_g").first().sum_squared_distance
+            if best is None or cost < best[0]:
+                best = (cost, model)
+        best[1].write().save(path)
+        loaded = KMeansModel.load(path)
+        centres = spark.createDataFrame(
+            [("all", i, [float(v) for v in c]) for i, c in enumerate(loaded.clusterCenters())],
+            "_g string, cluster int, center array<double>")
+        assigned = assignments(data.select("_g", "row_id", "features"), centres, "_g")
+        return model_with_sizes(centres, assigned, "_g").drop("_g")
+    finally:
+        data.unpersist()

@@ -108,6 +108,14 @@ def mail_kmeans_job(spark: SparkSession, tables_dir: str, seed: int = SEED,
                                           "centers")
 
 
+def kmeans_all_mailboxes(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                         path: str | None = None) -> DataFrame:
+    """One four-centre k-means over the word features of every mailbox together,
+    best of ten restarts, saved as a model and reloaded: ``cluster, center, size``."""
+    path = path or fresh_dir(spark, "kmeans-all")
+    return km.fit_single_ml(_points(spark, tables_dir), path, seed=seed)
+
+
 def fit_mailbox_topics(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     return lda.fit_grouped(_points(spark, tables_dir), KEY, seed=seed)
 

@@ -153,3 +153,14 @@ def test_message_topics(spark, sf001):
     topics = plans.message_topics(spark, sf001).collect()
     assert sorted({r.topic for r in topics}) == [0, 1, 2]
     assert all(len(r.word) >= 5 and r.weight > 0 for r in topics)
+
+
+def test_single_model_over_all_mailboxes(spark, sf001, scratch):
+    rows = plans.kmeans_all_mailboxes(spark, sf001, path=f"{scratch}/all").collect()
+    n_points = plans._points(spark, sf001).count()
+    assert 1 <= len(rows) <= 4 and sum(r.size for r in rows) == n_points
+    pts = np.array([r.features for r in plans._points(spark, sf001).collect()])
+    centres = np.array([r.center for r in sorted(rows, key=lambda r: r.cluster)])
+    nearest = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    sizes = {r.cluster: r.size for r in rows}
+    assert all(int((nearest == c).sum()) == sizes[c] for c in sizes)
