@@ -5,7 +5,7 @@ Repeated deliveries are removed with streaming ``dropDuplicates`` on
 the memory of every failure already counted, so a copy is dropped however
 late it arrives.  ``dedupe_within`` trades that for bounded state: copies
 share ``received_at``, so a watermark on it with that delay lets old keys
-expire (rows without ``received_at`` are then not deduplicated by it).
+expire.
 """
 
 from __future__ import annotations
@@ -44,10 +44,20 @@ class StreamPaths:
 
 
 def _dedupe(parsed: DataFrame, dedupe_within: str | None) -> DataFrame:
-    if dedupe_within:
-        return (parsed.withWatermark("received_at", dedupe_within)
-                .dropDuplicatesWithinWatermark(ops.FAILURE_KEY))
-    return parsed.dropDuplicates(ops.FAILURE_KEY)
+    """Drop repeated deliveries of a line.
+
+    Without ``dedupe_within`` every key is remembered.  With it, rows that have
+    ``received_at`` are deduplicated within a watermark of that delay (copies
+    share ``received_at``, so a copy can only arrive while its key is still
+    remembered), and the rare rows without it keep the exact, unbounded form.
+    """
+    if not dedupe_within:
+        return parsed.dropDuplicates(ops.FAILURE_KEY)
+    timed = (parsed.where(F.col("received_at").isNotNull())
+             .withWatermark("received_at", dedupe_within)
+             .dropDuplicatesWithinWatermark(ops.FAILURE_KEY))
+    untimed = parsed.where(F.col("received_at").isNull()).dropDuplicates(ops.FAILURE_KEY)
+    return timed.unionByName(untimed)
 
 
 def run_failure_counts(spark: SparkSession, log_stream: DataFrame, key: str, paths: StreamPaths,
@@ -82,11 +92,12 @@ def run_hourly_counts(spark: SparkSession, log_stream: DataFrame, paths: StreamP
                              "remote_ip string, hour_start timestamp, attempts bigint")
 
 
-def stream_failures_by_ip(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_failures_by_ip(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                          dedupe_within: str | None = None) -> DataFrame:
     """Running failed-attempt counts per address; rejects go to their own output."""
     paths = StreamPaths(state_dir or fresh_dir(spark, "stream-by-ip"))
     return run_failure_counts(spark, sinks.stream_table(spark, tables_dir, "auth_log"),
-                              "remote_ip", paths)
+                              "remote_ip", paths, dedupe_within=dedupe_within)
 
 
 def stream_failures_by_user(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -100,3 +100,10 @@ def test_incremental_load_runs(spark, sf001, scratch):
     assert_same_rows(table, authlog_sql.PARSE_FAILED_LOGINS_SQL, sf001)
     again = stream.run_incremental_load(spark, sinks.stream_folder(spark, landing, schema, 1), paths)
     assert again.count() == table.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bounded_state_dedupe_gives_the_same_counts(spark, data_root, folder, scratch):
+    tables = f"{data_root}/{folder}"
+    counts = stream.stream_failures_by_ip(spark, tables, f"{scratch}/ip", dedupe_within="3 days")
+    assert_same_rows(counts, authlog_sql.FAILURES_BY_IP_SQL, tables)
