@@ -154,15 +154,30 @@ def lda_model_round_trip(spark: SparkSession, tables_dir: str, seed: int = SEED,
     return load_topics(spark, path).select(KEY, "topic", "term", "weight")
 
 
+def _message_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = mail_ops.messages(read_mail_files(spark, tables_dir))
+    cleaned = mail_ops.cleaned_messages(msgs, load_stop_words(spark, tables_dir))
+    return cleaned.select(F.col("message_id").alias("doc_id"),
+                          F.filter(voc.word_tokens(F.col("text")),
+                                   lambda w: F.char_length(w) >= voc.MIN_WORD_LENGTH).alias("words"))
+
+
 def message_topics(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Three topics over the messages, each a document of its cleaned long words.
 
     Returns the ten heaviest words of each topic: ``topic, rank, word, weight``.
     """
-    msgs = mail_ops.messages(read_mail_files(spark, tables_dir))
-    cleaned = mail_ops.cleaned_messages(msgs, load_stop_words(spark, tables_dir))
-    docs = cleaned.select(F.col("message_id").alias("doc_id"),
-                          F.filter(voc.word_tokens(F.col("text")),
-                                   lambda w: F.char_length(w) >= voc.MIN_WORD_LENGTH).alias("words"))
-    topics, _ = lda.fit_corpus_topics(docs, seed=seed)
+    topics, _ = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed)
     return topics
+
+
+def message_topic_mixture(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Each message's mixture of the three message-level topics: ``message_id, mixture``.
+
+    Messages without long words have no mixture and no row.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    _, mixtures = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed)
+    return mixtures.select(F.col("doc_id").alias("message_id"),
+                           vector_to_array("topicDistribution").alias("mixture"))

@@ -164,3 +164,9 @@ def test_single_model_over_all_mailboxes(spark, sf001, scratch):
     nearest = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     sizes = {r.cluster: r.size for r in rows}
     assert all(int((nearest == c).sum()) == sizes[c] for c in sizes)
+
+
+def test_message_topic_mixture(spark, sf001):
+    mixtures = plans.message_topic_mixture(spark, sf001).collect()
+    assert mixtures and all(len(r.mixture) == 3 and abs(sum(r.mixture) - 1) < 1e-6 for r in mixtures)
+    assert len({r.message_id for r in mixtures}) == len(mixtures)
