@@ -5,11 +5,11 @@ Lloyd's algorithm is written as DataFrame rounds: the centres of each
 points, each point takes its nearest centre (ties to the lower cluster), and
 new centres are the means of their points; an empty cluster keeps its centre.
 All groups and restarts advance together, so the number of Spark jobs does not
-grow with the number of groups.  A round refers to the previous centres twice
-(to assign points and to keep the centre of an empty cluster), so each round's
-centres are checkpointed, which keeps the plan from doubling; they are cached
-first so the checkpoint does not compute the round again.  Starting centres are
-distinct points chosen by a seeded hash.
+grow with the number of groups.  The centres of a ``(group, restart)`` travel
+as a grouping key through the round's single aggregation, so each round reads
+the previous one once and the rounds are cached rather than written out; the
+final centres are checkpointed.  Starting centres are distinct points chosen
+by a seeded hash.
 """
 
 from __future__ import annotations
@@ -80,44 +80,59 @@ def assign(points: DataFrame, centres: DataFrame, key: str, dim: int | None = No
                     F.col("n.center").alias("center"), F.col("n.d2").alias("d2")))
 
 
-def _means(assigned: DataFrame, key: str, dim: int | None = None) -> DataFrame:
-    if dim:
-        return assigned.groupBy(key, "restart", "cluster").agg(
-            F.array(*[F.avg(F.col("features").getItem(i)) for i in range(dim)]).alias("mean"))
-    parts = assigned.select(key, "restart", "cluster", F.posexplode("features").alias("i", "x"))
-    per_dim = parts.groupBy(key, "restart", "cluster", "i").agg(F.avg("x").alias("m"))
-    return per_dim.groupBy(key, "restart", "cluster").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("i", "m"))), lambda e: e["m"]).alias("mean"))
-
+def _packed_round(points: DataFrame, packed: DataFrame, key: str, dim: int, k: int) -> DataFrame:
+    """One round over packed centres ``key, restart, cs``; returns the next ``cs``.
 
-def lloyd_round(points: DataFrame, centres: DataFrame, key: str, dim: int | None = None) -> DataFrame:
-    """One assign-and-average round for every group and restart."""
-    means = _means(assign(points, centres, key, dim), key, dim)
-    return (centres.join(means, [key, "restart", "cluster"], "left")
-            .select(key, "restart", "cluster", F.coalesce("mean", "center").alias("center")))
+    Points are assigned to their nearest centre, then one hash aggregation per
+    ``(key, restart, cs)`` sums each cluster's members, so the new centres come
+    out of the same aggregation and the previous round is read only once.  A
+    cluster without members keeps its centre.
+    """
+    nearest = F.array_min(F.transform("cs", lambda c: F.struct(
+        squared_distance(F.col("features"), c["center"], dim).alias("d2"),
+        c["cluster"].alias("cluster"))))
+    assigned = points.join(packed, key).withColumn("_c", nearest["cluster"])
+    sums = []
+    for c in range(k):
+        member = F.col("_c") == c
+        sums.append(F.count(F.when(member, F.lit(1))).alias(f"_n{c}"))
+        sums += [F.sum(F.when(member, F.col("features").getItem(i))).alias(f"_s{c}_{i}")
+                 for i in range(dim)]
+    totals = assigned.groupBy(key, "restart", "cs").agg(*sums)
+    counts = F.array(*[F.col(f"_n{c}") for c in range(k)])
+    per_dim = [F.array(*[F.col(f"_s{c}_{i}") for c in range(k)]) for i in range(dim)]
+
+    def moved(e: Column) -> Column:
+        n = F.element_at(counts, e["cluster"] + 1)
+        mean = F.array(*[F.element_at(per_dim[i], e["cluster"] + 1) / n for i in range(dim)])
+        return F.struct(e["cluster"].alias("cluster"),
+                        F.when(n > 0, mean).otherwise(e["center"]).alias("center"))
+
+    return totals.select(key, "restart", F.transform("cs", moved).alias("cs"))
 
 
 def fit(points: DataFrame, key: str, k: int = K, rounds: int = ROUNDS, restarts: int = RESTARTS,
         seed: int = 1) -> DataFrame:
     """Final centres of every ``(key, restart)``: ``key, restart, cluster, center``.
 
-    ``points`` holds ``key, row_id, features``.
+    ``points`` holds ``key, row_id, features``.  Each round is cached, and the
+    final centres are checkpointed.
     """
     checkpoint_dir(points.sparkSession)
     points = points.select(key, "row_id", "features").checkpoint(eager=True)
     dim = vector_width(points)
-    centres = _cut(initial_centres(points, key, k, restarts, seed))
+    packed = _packed(initial_centres(points, key, k, restarts, seed), key).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    packed.count()
     for _ in range(rounds):
-        centres = _cut(lloyd_round(points, centres, key, dim))
-    return centres
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df``, computing it once."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored
+        previous = packed
+        packed = _packed_round(points, previous, key, dim, k).persist(StorageLevel.MEMORY_AND_DISK)
+        packed.count()
+        previous.unpersist()
+    centres = packed.select(key, "restart", F.inline("cs")).select(key, "restart", "cluster", "center")
+    final = centres.checkpoint(eager=True)
+    packed.unpersist()
+    return final
 
 
 def restart_costs(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
