@@ -1,14 +1,17 @@
-"""Readers for raw text inputs: syslog files and headerless numeric CSV files.
+"""Readers for raw text inputs: syslog files, headerless numeric CSV files and
+a mail store kept as one file per message.
 
-Both read lines with ``spark.read.text`` (split across tasks like any text
-source) and key each line by its file.  A line's id comes from
-``monotonically_increasing_id``, which increases with the line's position
+The log and CSV readers read lines with ``spark.read.text`` (split across
+tasks like any text source) and key each line by its file.  A line's id comes
+from ``monotonically_increasing_id``, which increases with the line's position
 within a file, so the failed-login and classifier jobs can run on plain files
-as they do on the ``auth_log`` and ``pixel_rows`` tables.
+as they do on the ``auth_log`` and ``pixel_rows`` tables.  The mail reader
+reads each message file whole, as the ``mail_files`` table holds them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +36,40 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_no"),
         F.col("_metadata.file_name").alias("file"),
         F.col("value").alias("line"))
+
+
+def read_mail_tree(spark: SparkSession, root: str, max_depth: int = 8) -> DataFrame:
+    """A mail store on disk, one file per message, as ``path, modified_at, raw``.
+
+    ``root`` is the ``maildir`` folder: ``<root>/<mailbox>/<folder>[/...]/<file>``.
+    Files are read whole, so a message keeps its line ends, and ``path`` starts
+    at ``maildir/``.  Spark's file listing skips names starting with ``_`` or
+    ``.``, both inside a folder it lists and as a path given to it, which would
+    drop folders such as ``_sent_mail``.  So the store is read through
+    ``<root>/*/*`` (each ordinary folder listed recursively) plus, for every
+    level up to ``max_depth``, globs for the contents of such hidden folders,
+    which no other pattern reaches; no file is read twice.  Files whose own
+    names start with ``_`` or ``.`` and empty files are still skipped by
+    Spark's text source.
+    """
+    base = root.rstrip("/")
+    candidates = [f"{base}/*/*"]
+    for depth in range(1, max_depth):
+        above = "/*" * depth
+        candidates += [f"{base}{above}/_*/*", f"{base}{above}/.*/*"]
+    globs = []
+    for pattern in candidates:
+        try:
+            spark.read.format("binaryFile").load(pattern)
+        except AnalysisException:
+            continue  # the pattern matches nothing
+        globs.append(pattern)
+    if not globs:
+        raise FileNotFoundError(f"no mail files under {root}")
+    files = spark.read.text(globs, wholetext=True, recursiveFileLookup=True)
+    full = F.col("_metadata.file_path")
+    relative = F.when(full.contains("/maildir/"),
+                      F.concat(F.lit("maildir/"), F.substring_index(full, "/maildir/", -1)))
+    return files.select(relative.otherwise(full).alias("path"),
+                        F.col("_metadata.file_modification_time").alias("modified_at"),
+                        F.col("value").alias("raw"))

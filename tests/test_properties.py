@@ -122,3 +122,25 @@ def test_raw_log_and_csv_files(spark, scratch):
     assert [r.label for r in rows] == [3.0, 7.0]
     with pytest.raises(Exception):
         read_log_lines(spark, f"{scratch}/missing.log")
+
+
+def test_mail_tree_reader(spark, scratch):
+    import os
+    from ledgerline.operators import mail as mail_ops
+    from ledgerline.sources.logs import read_mail_tree
+    # Made-up messages in a small store: CRLF line ends, nested and underscore folders.
+    messages = {"maildir/ann/inbox/1.": "Subject: Budget\r\n\r\nfirst body\r\n",
+                "maildir/ann/projects/plan/2.": "second body\n",
+                "maildir/ann/_sent_mail/4.": "sent note",
+                "maildir/ann/projects/_old/deep/5.": "deep note",
+                "maildir/bob/sent/3.": "third"}
+    for rel, text in messages.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
+        with open(f"{scratch}/{rel}", "w", newline="") as fh:
+            fh.write(text)
+    files = read_mail_tree(spark, f"{scratch}/maildir")
+    got = {r.path: r.raw for r in files.collect()}
+    assert got == messages
+    folders = sorted((r.mailbox, r.folder) for r in mail_ops.messages(files).collect())
+    assert folders == [("ann", "_sent_mail"), ("ann", "inbox"), ("ann", "projects/_old/deep"),
+                       ("ann", "projects/plan"), ("bob", "sent")]
