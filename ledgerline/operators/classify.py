@@ -140,22 +140,29 @@ def gaussian_nb_fit(rows: DataFrame) -> DataFrame:
 
 
 def _nb_scores(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pack the models of each key into one array, sorted by label."""
-    entry = F.struct("label", F.log("prior").alias("log_prior"), "mean", "variance")
+    """Pack the models of each key into one array, sorted by label.
+
+    Each class carries the parts of its score that do not depend on the row:
+    ``constant`` = log prior - sum of log(2 pi variance) / 2, and
+    ``precision`` = 1 / (2 variance) per feature.
+    """
+    half_log_2pi = 0.5 * math.log(2 * math.pi)
+    constant = F.log("prior") - F.aggregate(
+        "variance", F.lit(0.0), lambda acc, v: acc + F.lit(half_log_2pi) + 0.5 * F.log(v))
+    entry = F.struct("label", constant.alias("constant"), "mean",
+                     F.transform("variance", lambda v: 1.0 / (2 * v)).alias("precision"))
     return models.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("models"))
 
 
 def nb_predict(rows: DataFrame, packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds ``prediction``: the label of highest log prior plus Gaussian log
     likelihood; ties go to the smaller label."""
-    half_log_2pi = 0.5 * math.log(2 * math.pi)
-
     def score(m: Column) -> Column:
         terms = F.arrays_zip(F.col("features").alias("x"), m["mean"].alias("mu"),
-                             m["variance"].alias("v"))
-        loglik = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc - F.lit(half_log_2pi)
-                             - 0.5 * F.log(t["v"]) - (t["x"] - t["mu"]) ** 2 / (2 * t["v"]))
-        return F.struct((m["log_prior"] + loglik).alias("score"), (-m["label"]).alias("neg_label"))
+                             m["precision"].alias("p"))
+        spread = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + (t["x"] - t["mu"])
+                             * (t["x"] - t["mu"]) * t["p"])
+        return F.struct((m["constant"] - spread).alias("score"), (-m["label"]).alias("neg_label"))
 
     best = F.array_max(F.transform("models", score))
     return rows.join(packed, list(keys)).withColumn(
