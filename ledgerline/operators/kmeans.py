@@ -14,6 +14,8 @@ by a seeded hash.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -190,8 +192,7 @@ def fit_single_ml(points: DataFrame, path: str, k: int = K, rounds: int = ROUNDS
                           array_to_vector("features").alias("_v"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        best = None
-        for restart in range(restarts):
+        def one(restart: int):
             model = KMeans(k=k, maxIter=rounds, initMode="random", seed=seed + restart,
                            featuresCol="_v").fit(data)
             centres = spark.createDataFrame(
@@ -199,9 +200,13 @@ def fit_single_ml(points: DataFrame, path: str, k: int = K, rounds: int = ROUNDS
                 "_g string, cluster int, center array<double>")
             cost = costs(assignments(data.select("_g", "row_id", "features"), centres, "_g"),
                          "_g").first().sum_squared_distance
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        best[1].write().save(path)
+            return cost, restart, model
+
+        # Restarts are independent distributed fits, submitted together.
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
+            fitted = list(pool.map(one, range(restarts)))
+        best = min(fitted, key=lambda f: (f[0], f[1]))
+        best[2].write().save(path)
         loaded = KMeansModel.load(path)
         centres = spark.createDataFrame(
             [("all", i, [float(v) for v in c]) for i, c in enumerate(loaded.clusterCenters())],
