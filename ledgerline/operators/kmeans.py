@@ -7,8 +7,9 @@ new centres are the means of their points; an empty cluster keeps its centre.
 All groups and restarts advance together, so the number of Spark jobs does not
 grow with the number of groups.  The centres of a ``(group, restart)`` travel
 as a grouping key through the round's single aggregation, so each round reads
-the previous one once and the rounds are cached rather than written out; the
-final centres are checkpointed.  Starting centres are distinct points chosen
+the previous one once; each round's centres are checkpointed, which keeps the
+plan the same size every round (caching instead nests the plans, and planning
+then slows down round by round).  Starting centres are distinct points chosen
 by a seeded hash.
 """
 
@@ -117,24 +118,17 @@ def fit(points: DataFrame, key: str, k: int = K, rounds: int = ROUNDS, restarts:
         seed: int = 1) -> DataFrame:
     """Final centres of every ``(key, restart)``: ``key, restart, cluster, center``.
 
-    ``points`` holds ``key, row_id, features``.  Each round is cached, and the
-    final centres are checkpointed.
+    ``points`` holds ``key, row_id, features``.  Each round's centres (one small
+    row per group and restart) are checkpointed, so every round plans the same
+    short query and a lost executor never recomputes earlier rounds.
     """
     checkpoint_dir(points.sparkSession)
     points = points.select(key, "row_id", "features").checkpoint(eager=True)
     dim = vector_width(points)
-    packed = _packed(initial_centres(points, key, k, restarts, seed), key).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    packed.count()
+    packed = _packed(initial_centres(points, key, k, restarts, seed), key).checkpoint(eager=True)
     for _ in range(rounds):
-        previous = packed
-        packed = _packed_round(points, previous, key, dim, k).persist(StorageLevel.MEMORY_AND_DISK)
-        packed.count()
-        previous.unpersist()
-    centres = packed.select(key, "restart", F.inline("cs")).select(key, "restart", "cluster", "center")
-    final = centres.checkpoint(eager=True)
-    packed.unpersist()
-    return final
+        packed = _packed_round(points, packed, key, dim, k).checkpoint(eager=True)
+    return packed.select(key, "restart", F.inline("cs")).select(key, "restart", "cluster", "center")
 
 
 def restart_costs(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerline.operators import lda
 from ledgerline.operators import mail as mail_ops
 from ledgerline.operators import vocabulary as voc
 from ledgerline.plans.mail import indexed_word_vectors
-from ledgerline.session import fresh_dir
+from ledgerline.session import checkpoint_dir, fresh_dir
 from ledgerline.sources.tables import load_stop_words, read_mail_files
 
 SEED = 1
@@ -26,7 +26,10 @@ KEY = "mailbox"
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indexed_word_vectors(spark, tables_dir)
+    """The word-feature vectors, checkpointed once: fitting, costing and
+    assigning all read them, and the mail pipeline behind them is long."""
+    checkpoint_dir(spark)
+    return indexed_word_vectors(spark, tables_dir).checkpoint(eager=True)
 
 
 def fit_mailbox_kmeans(points: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
