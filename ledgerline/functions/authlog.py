@@ -23,11 +23,6 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
-def is_failed_password(line: Column) -> Column:
-    """True when the line holds the failed-password marker anywhere; false for null."""
-    return F.coalesce(line.contains(FAILED_PASSWORD_MARKER), F.lit(False))
-
-
 def failure_record(line: Column) -> Column:
     """Text after the first marker, cut before a second marker if there is one."""
     return F.split_part(line, F.lit(FAILED_PASSWORD_MARKER), F.lit(2))
