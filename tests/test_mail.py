@@ -183,3 +183,15 @@ def test_approx_distinct_words(spark, sf001):
     assert got.keys() == exact.keys()
     for mb, (n, d) in exact.items():
         assert got[mb][0] == n and abs(got[mb][1] - d) <= 0.05 * d
+
+
+def test_path_edge_cases(spark):
+    # Made-up store paths: no folder, deep nesting, an underscore folder, spaces.
+    rows = [("maildir/ann/1.",), ("maildir/ann/projects/a/b/2.",), ("maildir/b ob/_sent_mail/3.",),
+            ("archive/maildir/cy/inbox/4.",)]
+    got = {r.path: (r.mailbox, r.folder, r.file_name)
+           for r in ops.mail_paths(spark.createDataFrame(rows, "path string")).collect()}
+    assert got == {"maildir/ann/1.": ("ann", "", "1."),
+                   "maildir/ann/projects/a/b/2.": ("ann", "projects/a/b", "2."),
+                   "maildir/b ob/_sent_mail/3.": ("b ob", "_sent_mail", "3."),
+                   "archive/maildir/cy/inbox/4.": ("cy", "inbox", "4.")}
