@@ -144,3 +144,25 @@ def test_mail_tree_reader(spark, scratch):
     folders = sorted((r.mailbox, r.folder) for r in mail_ops.messages(files).collect())
     assert folders == [("ann", "_sent_mail"), ("ann", "inbox"), ("ann", "projects/_old/deep"),
                        ("ann", "projects/plan"), ("bob", "sent")]
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_log_reports_plan_shape(spark, sf001):
+    plan = _physical(authlog.ip_profile(spark, sf001))
+    # Only the needed columns are read, copies are removed by a hash aggregate,
+    # and pair counts are aggregated partially before their shuffle.
+    assert "ReadSchema: struct<host:string,seq:bigint,line:string>" in plan
+    assert "SortAggregate" not in plan
+    assert "partial_count(1)" in plan
+
+
+def test_word_features_plan_shape(spark, sf001):
+    plan = _physical(mail.word_features(spark, sf001))
+    # The top-k cut runs per group before the shuffle, and the scan skips
+    # the modification time.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "ReadSchema: struct<path:string,raw:string>" in plan
+    assert "partial_count(1)" in plan
