@@ -8,6 +8,7 @@ side outputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -121,14 +122,23 @@ def classifier_comparison(spark: SparkSession, tables_dir: str, seed: int = SEED
     out_dir = out_dir or fresh_dir(spark, "classifiers")
     mode = "overwrite" if overwrite else "errorifexists"
     ops.row_rejects(read_pixel_rows(spark, tables_dir)).write.mode(mode).parquet(f"{out_dir}/rejects")
-    fitted = fit_tree_holdout(spark, tables_dir, seed)
-    holdout = ops.accuracy_by(fitted.predictions, "split")
-    holdout.write.mode(mode).parquet(f"{out_dir}/tree_accuracy")
-    (ops.confusion_matrix(fitted.predictions.where(F.col("split") == "test"))
-     .write.mode(mode).parquet(f"{out_dir}/confusion_matrix"))
-    (ops.tree_nodes(spark, fitted.model, fitted.labels, f"{out_dir}/tree_model")
-     .write.mode(mode).parquet(f"{out_dir}/tree_nodes"))
-    _cv_scores(spark, tables_dir, seed).write.mode(mode).parquet(f"{out_dir}/fold_scores")
+
+    def holdout_branch() -> None:
+        fitted = fit_tree_holdout(spark, tables_dir, seed)
+        ops.accuracy_by(fitted.predictions, "split").write.mode(mode).parquet(f"{out_dir}/tree_accuracy")
+        (ops.confusion_matrix(fitted.predictions.where(F.col("split") == "test"))
+         .write.mode(mode).parquet(f"{out_dir}/confusion_matrix"))
+        (ops.tree_nodes(spark, fitted.model, fitted.labels, f"{out_dir}/tree_model")
+         .write.mode(mode).parquet(f"{out_dir}/tree_nodes"))
+
+    def cv_branch() -> None:
+        _cv_scores(spark, tables_dir, seed).write.mode(mode).parquet(f"{out_dir}/fold_scores")
+
+    # The holdout tree and the cross-validation are independent; submitting
+    # them together lets their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(holdout_branch), pool.submit(cv_branch)]:
+            done.result()
     scores = spark.read.parquet(f"{out_dir}/fold_scores")
     ops.two_sample_ttest(scores, "random_forest", "gaussian_nb").write.mode(mode).parquet(f"{out_dir}/ttest")
     tree_row = (spark.read.parquet(f"{out_dir}/tree_accuracy").where(F.col("split") == "test")
