@@ -107,10 +107,12 @@ def test_missing_input_fails_early(spark, scratch):
         plans.auth_failure_reports(spark, f"{scratch}/nowhere")
 
 
-def test_approx_distinct_users(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_users(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
     approx = {r.remote_ip: (r.attempts, r.distinct_users)
-              for r in plans.approx_distinct_users_by_ip(spark, sf001).collect()}
-    exact = {r.remote_ip: (r.attempts, len(r.usernames)) for r in plans.ip_user_sets(spark, sf001).collect()}
+              for r in plans.approx_distinct_users_by_ip(spark, tables).collect()}
+    exact = {r.remote_ip: (r.attempts, len(r.usernames)) for r in plans.ip_user_sets(spark, tables).collect()}
     assert approx.keys() == exact.keys()
     for ip, (attempts, n) in exact.items():
         assert approx[ip][0] == attempts

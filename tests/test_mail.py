@@ -174,12 +174,14 @@ def test_shares_sum_to_one_and_top_cut(spark, sf001):
         assert abs(r.s - 1) < 1e-9 and r.k <= 300
 
 
-def test_approx_distinct_words(spark, sf001):
-    counts = plans.word_counts(spark, sf001).groupBy("mailbox").agg(
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_words(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    counts = plans.word_counts(spark, tables).groupBy("mailbox").agg(
         F.count(F.lit(1)).alias("d"), F.sum("word_count").alias("n"))
     exact = {r.mailbox: (r.n, r.d) for r in counts.collect()}
     got = {r.mailbox: (r.long_words, r.distinct_words)
-           for r in plans.approx_distinct_words_by_mailbox(spark, sf001).collect()}
+           for r in plans.approx_distinct_words_by_mailbox(spark, tables).collect()}
     assert got.keys() == exact.keys()
     for mb, (n, d) in exact.items():
         assert got[mb][0] == n and abs(got[mb][1] - d) <= 0.05 * d
