@@ -10,13 +10,14 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.authlog import (
     FAILED_PASSWORD_MARKER,
     normalize_username,
     parse_failure,
+    syslog_event_time,
 )
 
 FAILURE_KEY = ["host", "seq"]
@@ -212,3 +213,70 @@ def report_totals(reports: dict[str, DataFrame]) -> DataFrame:
                          .alias("attempts_total")).select(F.lit(name).alias("report"), "*")
         rows = row if rows is None else rows.unionByName(row)
     return rows
+
+
+def failures_by_host(failures: DataFrame) -> DataFrame:
+    """Failed attempts per reporting host and remote address, busiest pair of
+    each host first: which machines an address targets."""
+    return (failures.groupBy("host", "remote_ip").agg(F.count(F.lit(1)).alias("attempts"))
+            .orderBy(F.asc("host"), F.desc("attempts"), F.asc("remote_ip")))
+
+
+def timed_failures(log: DataFrame) -> DataFrame:
+    """Parsed failed logins with the event time of their syslog stamp."""
+    return (failed_logins(log)
+            .select("remote_ip", "username",
+                    syslog_event_time(F.col("raw_line"), F.col("received_at")).alias("event_time")))
+
+
+def _join_by_chunk(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Attach per-chunk columns, matching a null address to itself."""
+    right = chunks.withColumnRenamed("remote_ip", "_ip").withColumnRenamed("chunk", "_chunk")
+    joined = rows.join(right, rows["remote_ip"].eqNullSafe(right["_ip"])
+                       & (rows["chunk"] == right["_chunk"]))
+    return joined.drop("_ip", "_chunk")
+
+
+def attack_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Group each address's failures into sessions split by idle gaps.
+
+    A session ends when an address stays silent for more than ``gap_seconds``
+    of event time.  Rows without an event time are left out.  Columns:
+    ``remote_ip, session_start, session_end, duration_seconds, attempts``.
+
+    No address gathers its rows in one task: events are first counted per
+    address and second (a partial aggregation, and syslog stamps carry whole
+    seconds), then cut into one-hour chunks, so each ordered window holds at
+    most 3600 rows.  Chunks are linked by two small windows over the per-chunk
+    summaries: the last event before a chunk decides whether its first event
+    opens a session, and the latest session start before a chunk names the
+    session its leading events continue.
+    """
+    by_ip = Window.partitionBy("remote_ip").orderBy("chunk")
+    in_chunk = Window.partitionBy("remote_ip", "chunk").orderBy("event_time")
+    per_second = (events.where(F.col("event_time").isNotNull())
+                  .groupBy("remote_ip", "event_time").agg(F.count(F.lit(1)).alias("attempts"))
+                  .withColumn("chunk", F.date_trunc("hour", "event_time")))
+    chunk_ends = (per_second.groupBy("remote_ip", "chunk")
+                  .agg(F.max("event_time").alias("chunk_last"))
+                  .select("remote_ip", "chunk", F.lag("chunk_last").over(by_ip).alias("before")))
+    previous = F.coalesce(F.lag("event_time").over(in_chunk), F.col("before"))
+    gap = F.unix_seconds("event_time") - F.unix_seconds(previous)
+    flagged = (_join_by_chunk(per_second, chunk_ends)
+               .withColumn("opened", F.when(previous.isNull() | (gap > gap_seconds),
+                                            F.col("event_time"))))
+    carried = (flagged.groupBy("remote_ip", "chunk").agg(F.max("opened").alias("last_opened"))
+               .select("remote_ip", "chunk",
+                       F.max("last_opened").over(by_ip.rowsBetween(Window.unboundedPreceding, -1))
+                       .alias("carried")))
+    running = F.last("opened", ignorenulls=True).over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = (_join_by_chunk(flagged, carried)
+                .select("remote_ip", "event_time", "attempts",
+                        F.coalesce(running, F.col("carried")).alias("session_start"))
+                .groupBy("remote_ip", "session_start")
+                .agg(F.max("event_time").alias("session_end"), F.sum("attempts").alias("attempts")))
+    return (sessions.select("remote_ip", "session_start", "session_end",
+                            (F.unix_seconds("session_end") - F.unix_seconds("session_start"))
+                            .alias("duration_seconds"), "attempts")
+            .orderBy("remote_ip", "session_start"))

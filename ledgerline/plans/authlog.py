@@ -79,6 +79,16 @@ def user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.user_profile(_pairs(spark, tables_dir))
 
 
+def failures_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts per reporting host and remote address."""
+    return ops.failures_by_host(ops.failure_keys(read_auth_log(spark, tables_dir)))
+
+
+def attack_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each address's failures grouped into sessions split by 30 idle minutes."""
+    return ops.attack_sessions(ops.timed_failures(read_auth_log(spark, tables_dir)), gap_seconds)
+
+
 def approx_distinct_users_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact attempts and an HLL++ estimate of distinct account names per address."""
     failures = ops.failure_keys(read_auth_log(spark, tables_dir))

@@ -122,7 +122,7 @@ SELECT report, report_rows::BIGINT AS report_rows, attempts_total::BIGINT AS att
 
 # Event time: the syslog stamp read as UTC in the year of received_at, or the
 # year before when that would place it more than a day after receipt.
-FAILURES_HOURLY_BY_IP_SQL = _PARSED + """
+_EVENTS = _PARSED + """
 , stamped AS (
     SELECT remote_ip, received_at::TIMESTAMP AS received,
            regexp_extract(raw_line, '^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})',
@@ -145,6 +145,34 @@ FAILURES_HOURLY_BY_IP_SQL = _PARSED + """
            CASE WHEN same_year > received + INTERVAL 1 DAY THEN year_before ELSE same_year END AS event_time
     FROM candidates
 )
+"""
+
+FAILURES_HOURLY_BY_IP_SQL = _EVENTS + """
 SELECT remote_ip, date_trunc('hour', event_time) AS hour_start, count(*) AS attempts
 FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+# Sessions of each address: a failure more than 30 minutes after the one
+# before it (in event time) opens a new session; running count of openings.
+ATTACK_SESSIONS_SQL = _EVENTS + """
+, gaps AS (
+    SELECT remote_ip, event_time,
+           lag(event_time) OVER (PARTITION BY remote_ip ORDER BY event_time) AS previous
+    FROM events WHERE event_time IS NOT NULL
+), numbered AS (
+    SELECT remote_ip, event_time,
+           sum(CASE WHEN previous IS NULL OR epoch(event_time) - epoch(previous) > 1800
+                    THEN 1 ELSE 0 END)
+               OVER (PARTITION BY remote_ip ORDER BY event_time
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM gaps
+)
+SELECT remote_ip, min(event_time) AS session_start, max(event_time) AS session_end,
+       CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
+       count(*) AS attempts
+FROM numbered GROUP BY remote_ip, session_no
+"""
+
+FAILURES_BY_HOST_SQL = _PARSED + """
+SELECT host, remote_ip, count(*) AS attempts FROM failures GROUP BY host, remote_ip
+"""
