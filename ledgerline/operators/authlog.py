@@ -19,6 +19,7 @@ from ledgerline.functions.authlog import (
     parse_failure,
     syslog_event_time,
 )
+from ledgerline.session import checkpoint_dir
 
 FAILURE_KEY = ["host", "seq"]
 
@@ -250,13 +251,17 @@ def attack_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     most 3600 rows.  Chunks are linked by two small windows over the per-chunk
     summaries: the last event before a chunk decides whether its first event
     opens a session, and the latest session start before a chunk names the
-    session its leading events continue.
+    session its leading events continue.  The per-second counts feed both
+    links, so they are checkpointed once to the session's checkpoint folder
+    and the log is parsed a single time.
     """
     by_ip = Window.partitionBy("remote_ip").orderBy("chunk")
     in_chunk = Window.partitionBy("remote_ip", "chunk").orderBy("event_time")
+    checkpoint_dir(events.sparkSession)
     per_second = (events.where(F.col("event_time").isNotNull())
                   .groupBy("remote_ip", "event_time").agg(F.count(F.lit(1)).alias("attempts"))
-                  .withColumn("chunk", F.date_trunc("hour", "event_time")))
+                  .withColumn("chunk", F.date_trunc("hour", "event_time"))
+                  .checkpoint(eager=True))
     chunk_ends = (per_second.groupBy("remote_ip", "chunk")
                   .agg(F.max("event_time").alias("chunk_last"))
                   .select("remote_ip", "chunk", F.lag("chunk_last").over(by_ip).alias("before")))
