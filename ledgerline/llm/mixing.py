@@ -9,10 +9,12 @@ puts at n, with another permutation for every pass over the source.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +124,43 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     return documents.select("doc_id", "size", "source_size", "target"), spans
 
 
+def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
+    """The documents of a mix: a row of ``docs`` for each pass that takes words of it.
+
+    A pass that takes all words has the text as it is; else the words taken are
+    joined as they stand, with a space where some are left out.  ``spans`` comes
+    from :func:`mix` with the same ``id_col``, whose values must be unique.
+    """
+    ship_package(docs.sparkSession)
+    taken = spans.groupBy(F.col("doc_id").alias(id_col), "pass").agg(
+        F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"))
+    columns, at = docs.columns, docs.columns.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word = re.compile(WORD)
+        for batch in batches:
+            texts = [_words_in(word, text, spans) for text, spans in
+                     zip(batch.column(at).to_pylist(), batch.column(len(columns)).to_pylist())]
+            rows = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(columns))]
+            yield pa.RecordBatch.from_arrays(rows, columns)
+
+    return docs.join(taken, id_col).select(*columns, "spans").mapInArrow(cut, docs.schema)
+
+
+def _words_in(word: re.Pattern, text: str, spans: list[dict]) -> str:
+    places = [m.span() for m in word.finditer(text)]
+    if sum(s["n_words"] for s in spans) == len(places):
+        return text
+    runs: list[list[int]] = []
+    for span in spans:
+        first, end = span["first_word"], span["first_word"] + span["n_words"]
+        if runs and runs[-1][1] == first:
+            runs[-1][1] = end
+        else:
+            runs.append([first, end])
+    return " ".join(text[places[first][0]:places[end - 1][1]] for first, end in runs)
+
+
 def _slots(frames: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """The block behind every slot of the given draws."""
     for frame in frames:

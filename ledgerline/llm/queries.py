@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import lines, mixing, packing, simhash, token_files
+from ledgerline.llm import (lines, mixing, packing, quality, repeats, simhash, token_files, toxicity,
+                            urls, vectors)
+from ledgerline.llm.components import saved
 from ledgerline.llm.tokens import tokenizer_definition
 from ledgerline.session import fresh_dir, table_path
 
@@ -51,3 +53,51 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_documents(spark, tables_dir), tokenizer, path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeat_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages from documents with smaller ids."""
+    return repeats.remove_repeats(_documents(spark, tables_dir), length=50).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Hosts and path beginnings whose pages are always taken or always left out.
+ALLOWED_URLS = ["com/", "www.example.com/en/"]
+BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to take by their URL, and the rule behind it."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages"))
+    return urls.judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, its group, and whether it stays."""
+    found = vectors.near_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")), min_cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _fold(doc_id: str, folds: int) -> F.Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document; a third of the labels is held out for testing."""
+    documents = _documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(_fold("doc_id", 3) != 1)
+    lexicon = toxicity.learn_lexicon(documents, labels)
+    return toxicity.score_toxicity(documents, lexicon).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document; a fifth of the labels is held out for testing."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(_fold("doc_id", 5) != 0)
+    described = saved(quality.text_features(_documents(spark, tables_dir)), "features")
+    model = quality.learn_quality(described, labels)
+    return quality.score_quality(described, model).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
