@@ -78,7 +78,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     checkpoint_dir(links.sparkSession)
     edges = (links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-             .where("hi > lo").distinct())
+             .where("hi > lo").distinct().checkpoint(eager=True))
     before = None
     while True:
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
