@@ -57,7 +57,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, pivots: int = 128
     sample = (rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
               .orderBy(F.xxhash64("vec_id")).limit(pivots).collect())
     length = len(sample[0].vector) if sample else 0
-    reference = np.array([r.vector for r in sample if len(r.vector) == length]).reshape(-1, length)
+    reference = np.array([r.vector for r in sample if len(r.vector) == length]).reshape(-1, max(length, 1))
     reference /= np.maximum(np.linalg.norm(reference, axis=1, keepdims=True), 1e-300)
     entries = (rows.where(usable & (F.size("vector") == length)).groupBy("label", "vector")
                .agg(F.min("vec_id").alias("entry"), F.count("*").alias("copies")))
