@@ -212,7 +212,16 @@ def class_labels(rows: DataFrame, max_classes: int = MAX_CLASSES) -> list[float]
 
 def training_partitions(n_rows: int) -> int:
     """Partitions for tree training over ``n_rows`` rows."""
-    return max(1, math.ceil(n_rows / TREE_ROWS_PER_PARTITION))
+    return max(4, math.ceil(n_rows / TREE_ROWS_PER_PARTITION))
+
+
+def _placed(train: DataFrame, n_rows: int) -> DataFrame:
+    """Training rows dealt and ordered by ``row_no``.
+
+    Bootstrap samples depend on where rows are; this way they are the same
+    whatever partitions the session gave the input.
+    """
+    return train.repartition(training_partitions(n_rows), "row_no").sortWithinPartitions("row_no")
 
 
 def _ml_frame(rows: DataFrame, labels: Sequence[float]) -> DataFrame:
@@ -234,7 +243,7 @@ def fit_tree(train: DataFrame, labels: Sequence[float], seed: int = 1, max_depth
                                   maxDepth=max_depth, minInstancesPerNode=1, seed=seed,
                                   cacheNodeIds=True, maxMemoryInMB=512)
     n_rows = train.count() if n_rows is None else n_rows
-    return tree.fit(_ml_frame(train.coalesce(training_partitions(n_rows)), labels))
+    return tree.fit(_ml_frame(_placed(train, n_rows), labels))
 
 
 def fit_forest(train: DataFrame, labels: Sequence[float], seed: int = 1, num_trees: int = 10,
@@ -246,7 +255,7 @@ def fit_forest(train: DataFrame, labels: Sequence[float], seed: int = 1, num_tre
                                     bootstrap=True, maxDepth=max_depth, seed=seed,
                                     cacheNodeIds=True, maxMemoryInMB=512)
     n_rows = train.count() if n_rows is None else n_rows
-    return forest.fit(_ml_frame(train.coalesce(training_partitions(n_rows)), labels))
+    return forest.fit(_ml_frame(_placed(train, n_rows), labels))
 
 
 def predict(model, rows: DataFrame, labels: Sequence[float]) -> DataFrame:
@@ -263,7 +272,8 @@ def forest_cv(rows_with_folds: DataFrame, seed: int = 1, num_trees: int = 10, ma
     The folds train concurrently from driver threads; each fit is itself a
     distributed job over the persisted rows.
     """
-    data = rows_with_folds.persist(StorageLevel.MEMORY_AND_DISK)
+    own = not rows_with_folds.is_cached  # what the caller persisted stays
+    data = rows_with_folds.persist(StorageLevel.MEMORY_AND_DISK) if own else rows_with_folds
     try:
         labels = class_labels(data)
         n_rows = data.count()
@@ -279,7 +289,8 @@ def forest_cv(rows_with_folds: DataFrame, seed: int = 1, num_trees: int = 10, ma
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = [r for rows in pool.map(one, folds) for r in rows]
     finally:
-        data.unpersist()
+        if own:
+            data.unpersist()
     spark = rows_with_folds.sparkSession
     return spark.createDataFrame([(r.fold, r.rows, r.accuracy) for r in results],
                                  "fold int, rows bigint, accuracy double")

@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
@@ -92,26 +93,28 @@ def fit_grouped(vectors: DataFrame, key: str, k: int = TOPICS, iterations: int =
                                            "term int, weight double"))
 
 
-def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, vocab_size: int = 5000,
-                      min_df: float = 2.0, max_iter: int = 20, top_terms: int = 10,
+def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, max_iter: int = 20,
                       seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Topics over real term counts: each row of ``documents`` (``doc_id, words``)
     is a document of its word tokens.
 
-    Uses the distributed ``pyspark.ml`` online LDA.  Returns ``(topics,
-    doc_topics)``: the top terms of each topic with their weights, and each
-    document's topic mixture.
+    Every distinct word is a term and every iteration takes all documents.
+    Returns ``(topics, doc_topics)``: each word's rank and weight in each topic,
+    and each document's topic mixture.
     """
-    vectorizer = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size,
-                                 minDF=min_df).fit(documents)
-    tf = vectorizer.transform(documents).where(F.size(F.col("words")) > 0)
-    model = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
+    spark = documents.sparkSession
+    distinct = documents.select(F.explode("words").alias("word")).agg(F.count_distinct("word")).first()[0]
+    vectorizer = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=max(distinct, 1),
+                                 minDF=1.0).fit(documents)
+    tf = vectorizer.transform(documents).where(F.size("words") > 0).select("doc_id", "tf").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=seed,
                 featuresCol="tf").fit(tf)
-    vocab = F.array(*[F.lit(w) for w in vectorizer.vocabulary])
-    topics = (model.describeTopics(top_terms)
+    words = spark.createDataFrame(list(enumerate(vectorizer.vocabulary)), "term int, word string")
+    topics = (model.describeTopics(len(vectorizer.vocabulary))
               .select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t"))
               .select(F.col("topic").cast("int"), (F.col("rank") + 1).cast("int").alias("rank"),
-                      F.element_at(vocab, F.col("t.termIndices") + 1).alias("word"),
-                      F.col("t.termWeights").alias("weight")))
+                      F.col("t.termIndices").alias("term"), F.col("t.termWeights").alias("weight"))
+              .join(words, "term").select("topic", "rank", "word", "weight"))
     doc_topics = model.transform(tf).select("doc_id", "topicDistribution")
     return topics, doc_topics

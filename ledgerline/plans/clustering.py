@@ -168,7 +168,7 @@ def _message_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_topics(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Three topics over the messages, each a document of its cleaned long words.
 
-    Returns the ten heaviest words of each topic: ``topic, rank, word, weight``.
+    Returns every word's rank and weight in each topic: ``topic, rank, word, weight``.
     """
     topics, _ = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed)
     return topics

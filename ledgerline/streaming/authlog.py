@@ -3,9 +3,7 @@
 Repeated deliveries are removed with streaming ``dropDuplicates`` on
 ``(host, seq)``; its state (RocksDB when configured, partitioned by key) is
 the memory of every failure already counted, so a copy is dropped however
-late it arrives.  ``dedupe_within`` trades that for bounded state: copies
-share ``received_at``, so a watermark on it with that delay lets old keys
-expire.
+late it arrives, and a failure is counted however late it arrives.
 """
 
 from __future__ import annotations
@@ -43,47 +41,29 @@ class StreamPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def _dedupe(parsed: DataFrame, dedupe_within: str | None) -> DataFrame:
-    """Drop repeated deliveries of a line.
-
-    Without ``dedupe_within`` every key is remembered.  With it, rows that have
-    ``received_at`` are deduplicated within a watermark of that delay (copies
-    share ``received_at``, so a copy can only arrive while its key is still
-    remembered), and the rare rows without it keep the exact, unbounded form.
-    """
-    if not dedupe_within:
-        return parsed.dropDuplicates(ops.FAILURE_KEY)
-    timed = (parsed.where(F.col("received_at").isNotNull())
-             .withWatermark("received_at", dedupe_within)
-             .dropDuplicatesWithinWatermark(ops.FAILURE_KEY))
-    untimed = parsed.where(F.col("received_at").isNull()).dropDuplicates(ops.FAILURE_KEY)
-    return timed.unionByName(untimed)
-
-
 def run_failure_counts(spark: SparkSession, log_stream: DataFrame, key: str, paths: StreamPaths,
-                       with_rejects: bool = True, dedupe_within: str | None = None) -> DataFrame:
+                       with_rejects: bool = True) -> DataFrame:
     """Consume the available log and return the running failure count per ``key``."""
     parsed = ops.parsed_failure_lines(log_stream).select(
         "host", "seq", "received_at", "line", "remote_ip", "username", "reason")
-    failures = _dedupe(parsed.where(F.col("reason").isNull()), dedupe_within)
+    failures = parsed.where(F.col("reason").isNull()).dropDuplicates(ops.FAILURE_KEY)
     counts = failures.groupBy(key).agg(F.count(F.lit(1)).alias("attempts"))
     queries = [sinks.start_versioned_upserts(counts, paths.counts, paths.checkpoint(f"by_{key}"))]
     if with_rejects:
-        rejects = _dedupe(parsed.where(F.col("reason").isNotNull()), dedupe_within)
+        rejects = parsed.where(F.col("reason").isNotNull()).dropDuplicates(ops.FAILURE_KEY)
         queries.append(sinks.start_batches(rejects.select("host", "seq", "line", "reason"),
                                            paths.rejects, paths.checkpoint("rejects")))
     sinks.run_to_end(*queries)
     return sinks.read_latest(spark, paths.counts, [key], ["attempts"], COUNT_SCHEMA[key])
 
 
-def run_hourly_counts(spark: SparkSession, log_stream: DataFrame, paths: StreamPaths,
-                      dedupe_within: str | None = None) -> DataFrame:
+def run_hourly_counts(spark: SparkSession, log_stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """Failures per address and event hour; late lines update the hour they happened in."""
     parsed = (ops.parsed_failure_lines(log_stream)
               .where(F.col("reason").isNull() & F.col("received_at").isNotNull())
               .select("host", "seq", "received_at", "remote_ip",
                       syslog_event_time(F.col("line"), F.col("received_at")).alias("event_time")))
-    hourly = (_dedupe(parsed, dedupe_within)
+    hourly = (parsed.dropDuplicates(ops.FAILURE_KEY)
               .where(F.col("event_time").isNotNull())
               .groupBy("remote_ip", F.date_trunc("hour", "event_time").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("attempts")))
@@ -92,12 +72,11 @@ def run_hourly_counts(spark: SparkSession, log_stream: DataFrame, paths: StreamP
                              "remote_ip string, hour_start timestamp, attempts bigint")
 
 
-def stream_failures_by_ip(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                          dedupe_within: str | None = None) -> DataFrame:
+def stream_failures_by_ip(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running failed-attempt counts per address; rejects go to their own output."""
     paths = StreamPaths(state_dir or fresh_dir(spark, "stream-by-ip"))
     return run_failure_counts(spark, sinks.stream_table(spark, tables_dir, "auth_log"),
-                              "remote_ip", paths, dedupe_within=dedupe_within)
+                              "remote_ip", paths)
 
 
 def stream_failures_by_user(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 from ledgerline.operators import authlog as ops
 from ledgerline.plans import authlog as plans
 from ledgerline.plans import authlog_sql as sql

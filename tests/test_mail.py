@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 from ledgerline.functions import mailtext as mt
 from ledgerline.operators import mail as ops
 from ledgerline.operators import vocabulary as voc

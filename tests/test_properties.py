@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from ledgerline.operators import authlog as auth_ops
 from ledgerline.operators import classify as cls_ops
 from ledgerline.operators.indexing import prefix_offsets

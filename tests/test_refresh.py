@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 from ledgerline.operators import mail as ops
 from ledgerline.plans import mail_sql
 from ledgerline.plans import refresh
