@@ -103,4 +103,5 @@ def clean_message_text(raw: Column, stop_words: Sequence[str]) -> Column:
 
 def word_tokens(text: Column) -> Column:
     """Lower-cased tokens: split on runs outside ``[A-Za-z0-9_]``, empties dropped."""
-    return F.filter(F.split(F.lower(text), NON_WORD_RUN, -1), lambda t: t != "")
+    # Split first: lower-casing turns some letters outside ASCII into ASCII ones.
+    return F.transform(F.filter(F.split(text, NON_WORD_RUN, -1), lambda t: t != ""), F.lower)

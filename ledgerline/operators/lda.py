@@ -11,13 +11,14 @@ corpus goes to :func:`fit_corpus_topics`, the distributed ``pyspark.ml`` LDA.
 from __future__ import annotations
 
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import ship_package
@@ -93,28 +94,52 @@ def fit_grouped(vectors: DataFrame, key: str, k: int = TOPICS, iterations: int =
                                            "term int, weight double"))
 
 
-def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, max_iter: int = 20,
-                      seed: int = 1) -> tuple[DataFrame, DataFrame]:
+@dataclass
+class CorpusTopics:
+    """A topic model over documents of words, with the words behind its terms."""
+
+    vectorizer: CountVectorizerModel
+    model: LDAModel
+
+    def topics(self, spark: SparkSession) -> DataFrame:
+        """Each word's rank and weight in each topic: ``topic, rank, word, weight``."""
+        vocabulary = self.vectorizer.vocabulary
+        words = spark.createDataFrame(list(enumerate(vocabulary)), "term int, word string")
+        return (self.model.describeTopics(len(vocabulary))
+                .select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t"))
+                .select(F.col("topic").cast("int"), (F.col("rank") + 1).cast("int").alias("rank"),
+                        F.col("t.termIndices").alias("term"), F.col("t.termWeights").alias("weight"))
+                .join(words, "term").select("topic", "rank", "word", "weight"))
+
+    def mixtures(self, documents: DataFrame) -> DataFrame:
+        """``doc_id, topicDistribution`` of every document with words."""
+        counts = self.vectorizer.transform(documents.where(F.size("words") > 0))
+        return self.model.transform(counts).select("doc_id", "topicDistribution")
+
+    def save(self, path: str) -> None:
+        """Write the model under ``path``, which must not hold one yet."""
+        self.vectorizer.write().save(f"{path}/words")
+        self.model.write().save(f"{path}/topics")
+
+    @classmethod
+    def load(cls, path: str) -> CorpusTopics:
+        return cls(CountVectorizerModel.load(f"{path}/words"), LocalLDAModel.load(f"{path}/topics"))
+
+
+def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, max_iter: int = 20, seed: int = 1) -> CorpusTopics:
     """Topics over real term counts: each row of ``documents`` (``doc_id, words``)
     is a document of its word tokens.
 
     Every distinct word is a term and every iteration takes all documents.
-    Returns ``(topics, doc_topics)``: each word's rank and weight in each topic,
-    and each document's topic mixture.
     """
-    spark = documents.sparkSession
     distinct = documents.select(F.explode("words").alias("word")).agg(F.count_distinct("word")).first()[0]
     vectorizer = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=max(distinct, 1),
                                  minDF=1.0).fit(documents)
     tf = vectorizer.transform(documents).where(F.size("words") > 0).select("doc_id", "tf").persist(
         StorageLevel.MEMORY_AND_DISK)
-    model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=seed,
-                featuresCol="tf").fit(tf)
-    words = spark.createDataFrame(list(enumerate(vectorizer.vocabulary)), "term int, word string")
-    topics = (model.describeTopics(len(vectorizer.vocabulary))
-              .select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t"))
-              .select(F.col("topic").cast("int"), (F.col("rank") + 1).cast("int").alias("rank"),
-                      F.col("t.termIndices").alias("term"), F.col("t.termWeights").alias("weight"))
-              .join(words, "term").select("topic", "rank", "word", "weight"))
-    doc_topics = model.transform(tf).select("doc_id", "topicDistribution")
-    return topics, doc_topics
+    try:
+        model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=seed,
+                    featuresCol="tf").fit(tf)
+    finally:
+        tf.unpersist()
+    return CorpusTopics(vectorizer, model)

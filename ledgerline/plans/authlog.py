@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import authlog as ops
 from ledgerline.operators.sketches import approx_distinct, frequent_items
-from ledgerline.session import fresh_dir
+from ledgerline.session import fresh_dir, require_absent
 from ledgerline.sources.tables import read_auth_log
 
 
@@ -112,12 +112,14 @@ def write_auth_reports(spark: SparkSession, log: DataFrame, out_dir: str,
     Returns report name -> path.
     """
     mode = "overwrite" if overwrite else "errorifexists"
+    paths = {name: f"{out_dir}/{name}" for name in [*ops.REPORTS, "rejects"]}
+    if not overwrite:
+        require_absent(spark, paths.values())
     parsed = ops.drop_copies(
         ops.parsed_failure_lines(log)
         .select("host", "seq", "remote_ip", "username", "reason",
                 F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {name: f"{out_dir}/{name}" for name in [*ops.REPORTS, "rejects"]}
     try:
         (parsed.where("reason IS NOT NULL").select("host", "seq", "line", "reason")
          .write.mode(mode).parquet(paths["rejects"]))

@@ -26,8 +26,9 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.labelled_rows(read_pixel_rows(spark, tables_dir))
 
 
-def parse_pixel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid CSV lines as 36 features and a label."""
+def parse_pixel_rows(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Valid CSV lines as 36 features and a label; the others are listed in ``rejects_dir``."""
+    pixel_row_rejects(spark, tables_dir).write.parquet(rejects_dir or fresh_dir(spark, "pixel-rejects"))
     return _rows(spark, tables_dir).select("row_no", "file", "features", "label")
 
 

@@ -170,8 +170,7 @@ def message_topics(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
 
     Returns every word's rank and weight in each topic: ``topic, rank, word, weight``.
     """
-    topics, _ = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed)
-    return topics
+    return lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed).topics(spark)
 
 
 def message_topic_mixture(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -181,6 +180,7 @@ def message_topic_mixture(spark: SparkSession, tables_dir: str, seed: int = SEED
     """
     from pyspark.ml.functions import vector_to_array
 
-    _, mixtures = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed)
+    documents = _message_documents(spark, tables_dir)
+    mixtures = lda.fit_corpus_topics(documents, seed=seed).mixtures(documents)
     return mixtures.select(F.col("doc_id").alias("message_id"),
                            vector_to_array("topicDistribution").alias("mixture"))

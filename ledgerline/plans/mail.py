@@ -14,7 +14,7 @@ from ledgerline.functions import mailtext as mt
 from ledgerline.operators import mail as ops
 from ledgerline.operators import vocabulary as voc
 from ledgerline.operators.sketches import approx_distinct
-from ledgerline.session import fresh_dir
+from ledgerline.session import checkpoint_dir, fresh_dir, require_absent
 from ledgerline.sources import textfiles
 from ledgerline.sources.tables import load_stop_words, read_mail_files
 
@@ -27,8 +27,9 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.cleaned_messages(_messages(spark, tables_dir), load_stop_words(spark, tables_dir))
 
 
-def read_mail_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages as ``mailbox, folder, message_id, raw``; unreadable files left out."""
+def read_mail_store(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Messages as ``mailbox, folder, message_id, raw``; unreadable files are listed in ``rejects_dir``."""
+    unreadable_mail_files(spark, tables_dir).write.parquet(rejects_dir or fresh_dir(spark, "mail-rejects"))
     return _messages(spark, tables_dir)
 
 
@@ -86,6 +87,8 @@ def mail_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Clean the mail store, write one corpus per mailbox and the unreadable
     files, and return message count and mean size per mailbox."""
     out_dir = out_dir or fresh_dir(spark, "mail-cleaning")
+    if not overwrite:
+        require_absent(spark, [f"{out_dir}/corpora", f"{out_dir}/rejects"])
     files = read_mail_files(spark, tables_dir)
     msgs = ops.messages(files)
     stop = load_stop_words(spark, tables_dir)
@@ -150,7 +153,9 @@ def word_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      overwrite: bool = False) -> DataFrame:
     """From the mail store to per-mailbox top-word features written as CSV files."""
     out_dir = out_dir or fresh_dir(spark, "word-features")
-    features = word_features(spark, tables_dir)
+    # At most 300 rows a mailbox, needed for the files and for the result.
+    checkpoint_dir(spark)
+    features = word_features(spark, tables_dir).checkpoint()
     write_word_feature_files(features, out_dir, overwrite=overwrite)
     return features
 
@@ -159,7 +164,13 @@ def read_word_feature_files(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the word-feature files, then read them back as vectors with row ids."""
     out_dir = out_dir or fresh_dir(spark, "word-features")
     write_word_feature_files(word_features(spark, tables_dir), out_dir)
-    vectors, _ = textfiles.read_numeric_files(spark, out_dir)
+    return load_word_vectors(spark, out_dir)
+
+
+def load_word_vectors(spark: SparkSession, in_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """The vectors in a folder of word-feature files; lines that do not parse are listed in ``rejects_dir``."""
+    vectors, rejects = textfiles.read_numeric_files(spark, in_dir)
+    rejects.write.parquet(rejects_dir or fresh_dir(spark, "word-feature-rejects"))
     return vectors
 
 
@@ -189,11 +200,3 @@ def mailbox_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("long_words", F.lit(0)).cast("bigint").alias("long_words"),
                     F.coalesce("distinct_long_words", F.lit(0)).cast("bigint").alias("distinct_long_words"),
                     "top_word", "top_share"))
-
-
-def word_feature_file_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the word-feature files, read them back and list the lines that do not parse."""
-    out_dir = out_dir or fresh_dir(spark, "word-features")
-    write_word_feature_files(word_features(spark, tables_dir), out_dir)
-    _, rejects = textfiles.read_numeric_files(spark, out_dir)
-    return rejects

@@ -108,13 +108,11 @@ def stored_corpora(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def refresh_mailbox_corpora(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Refresh the corpora from the ``mail_files`` table and return them.
+    """Refresh the corpora kept in ``state_dir`` from the ``mail_files`` table and return them.
 
-    Runs twice over the table: the first run builds every mailbox, the second
-    finds nothing changed and leaves the corpora as they are.
+    Without an earlier state every mailbox is built.
     """
     state_dir = state_dir or fresh_dir(spark, "corpora-state")
     files = read_mail_files(spark, tables_dir)
     stop = load_stop_words(spark, tables_dir)
-    refresh_corpora(spark, files, stop, state_dir)
     return refresh_corpora(spark, files, stop, state_dir)

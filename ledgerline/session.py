@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def require_absent(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail if one of ``paths`` exists, so that a job with several outputs writes all or none."""
+    sc = spark.sparkContext
+    for path in paths:
+        target = sc._jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target):
+            raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of one Parquet file or folder per table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -11,22 +11,27 @@ reads each message file whole, as the ``mail_files`` table holds them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+from datetime import datetime
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, received_at: datetime | None = None) -> DataFrame:
     """Syslog files as ``host, seq, received_at, line``.
 
     ``host`` is the file the line came from and ``seq`` a per-line id, so
-    every line counts once; ``received_at`` is unknown (null).  Reading a
-    missing path fails before any work.
+    every line counts once.  ``received_at`` is the given time, by default when
+    the file was last modified.  Reading a missing path fails before any work.
     """
+    received = F.col("_metadata.file_modification_time") if received_at is None else F.lit(received_at)
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("host"),
         F.monotonically_increasing_id().alias("seq"),
-        F.lit(None).cast("timestamp").alias("received_at"),
+        received.cast("timestamp").alias("received_at"),
         F.col("value").alias("line"))
 
 
@@ -38,38 +43,47 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"))
 
 
-def read_mail_tree(spark: SparkSession, root: str, max_depth: int = 8) -> DataFrame:
+def read_mail_tree(spark: SparkSession, root: str) -> DataFrame:
     """A mail store on disk, one file per message, as ``path, modified_at, raw``.
 
     ``root`` is the ``maildir`` folder: ``<root>/<mailbox>/<folder>[/...]/<file>``.
     Files are read whole, so a message keeps its line ends, and ``path`` starts
-    at ``maildir/``.  Spark's file listing skips names starting with ``_`` or
-    ``.``, both inside a folder it lists and as a path given to it, which would
-    drop folders such as ``_sent_mail``.  So the store is read through
-    ``<root>/*/*`` (each ordinary folder listed recursively) plus, for every
-    level up to ``max_depth``, globs for the contents of such hidden folders,
-    which no other pattern reaches; no file is read twice.  Files whose own
-    names start with ``_`` or ``.`` and empty files are still skipped by
-    Spark's text source.
+    at ``maildir/``.  Spark's own readers skip empty files and names starting
+    with ``_`` or ``.``, which mail folders such as ``_sent_mail`` have.  So
+    tasks list the mailboxes, each folder by itself and to any depth, and then
+    read the files, through ``pyarrow.fs``.  ``root`` is an absolute path or a
+    URI that it knows; every executor must reach it.  Links to folders are
+    followed.
     """
-    base = root.rstrip("/")
-    candidates = [f"{base}/*/*"]
-    for depth in range(1, max_depth):
-        above = "/*" * depth
-        candidates += [f"{base}{above}/_*/*", f"{base}{above}/.*/*"]
-    globs = []
-    for pattern in candidates:
-        try:
-            spark.read.format("binaryFile").load(pattern)
-        except AnalysisException:
-            continue  # the pattern matches nothing
-        globs.append(pattern)
-    if not globs:
-        raise FileNotFoundError(f"no mail files under {root}")
-    files = spark.read.text(globs, wholetext=True, recursiveFileLookup=True)
-    full = F.col("_metadata.file_path")
-    relative = F.when(full.contains("/maildir/"),
-                      F.concat(F.lit("maildir/"), F.substring_index(full, "/maildir/", -1)))
-    return files.select(relative.otherwise(full).alias("path"),
-                        F.col("_metadata.file_modification_time").alias("modified_at"),
-                        F.col("value").alias("raw"))
+    store, base = FileSystem.from_uri(root)
+    top = store.get_file_info(FileSelector(base))  # fails if the folder is missing
+    mailboxes = [(i.base_name,) for i in top if i.type == FileType.Directory]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, start = FileSystem.from_uri(root)
+        for batch in batches:
+            folders = batch.column(0).to_pylist()
+            while folders:
+                folder = folders.pop()
+                found = fs.get_file_info(FileSelector(f"{start}/{folder}"))
+                folders += [f"{folder}/{i.base_name}" for i in found if i.type == FileType.Directory]
+                files = [i for i in found if i.type == FileType.File]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f"{folder}/{i.base_name}" for i in files], pa.string()),
+                     pa.array([i.mtime for i in files], pa.timestamp("us", "UTC"))], ["file", "modified_at"])
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, start = FileSystem.from_uri(root)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part, contents = batch.slice(at, 256), []
+                for file in part.column(0).to_pylist():
+                    with fs.open_input_stream(f"{start}/{file}") as stream:
+                        contents.append(stream.read())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())],
+                                                 ["file", "modified_at", "raw"])
+
+    files = (spark.createDataFrame(mailboxes, "folder string").repartition("folder")
+             .mapInArrow(listed, "file string, modified_at timestamp"))
+    return files.repartition("file").mapInArrow(opened, "file string, modified_at timestamp, raw binary").select(
+        F.concat(F.lit("maildir/"), "file").alias("path"), "modified_at", F.col("raw").cast("string").alias("raw"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from table_checks import rows_of
 from ledgerline.operators import kmeans as km
 from ledgerline.operators import lda
 from ledgerline.plans import clustering as plans
@@ -155,6 +156,19 @@ def test_message_topics(spark, sf001):
     assert all(len(r.word) >= 5 and r.weight > 0 for r in topics)
 
 
+def test_message_topic_model_keeps_rare_words_and_reloads(spark, scratch):
+    # Made-up documents; "lonely" is used once.
+    rows = [(i, ["budget", "meeting"] if i % 2 else ["garden", "flowers"]) for i in range(20)] + [(99, ["lonely"]), (100, [])]
+    docs = spark.createDataFrame(rows, "doc_id int, words array<string>")
+    fitted = lda.fit_corpus_topics(docs)
+    topics = rows_of(fitted.topics(spark))
+    assert sorted(r[0] for r in topics if r[2] == "lonely" and r[3] > 0) == [0, 1, 2]
+    fitted.save(f"{scratch}/model")
+    again = lda.CorpusTopics.load(f"{scratch}/model")
+    assert rows_of(again.topics(spark)) == topics
+    assert again.mixtures(docs).count() == 21
+
+
 def test_single_model_over_all_mailboxes(spark, sf001, scratch):
     rows = plans.kmeans_all_mailboxes(spark, sf001, path=f"{scratch}/all").collect()
     n_points = plans._points(spark, sf001).count()

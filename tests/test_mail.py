@@ -4,6 +4,8 @@ the word statistics."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,14 +155,26 @@ def test_feature_files_round_trip(spark, sf001, scratch):
         plans.write_word_feature_files(feats, out)
 
 
-def test_feature_file_rejects_empty_on_written_files(spark, sf001, scratch):
-    assert plans.word_feature_file_rejects(spark, sf001, out_dir=f"{scratch}/w").count() == 0
+def test_unreadable_files_are_listed(spark, odd_dir, scratch):
+    messages = plans.read_mail_store(spark, odd_dir, rejects_dir=f"{scratch}/r")
+    files = spark.read.parquet(f"{odd_dir}/mail_files.parquet")
+    assert messages.count() == files.where("raw IS NOT NULL").count()
+    assert spark.read.parquet(f"{scratch}/r").count() == files.where("raw IS NULL").count() > 0
+
+
+def test_cleaning_job_writes_nothing_if_one_output_exists(spark, sf001, scratch):
+    spark.range(1).write.parquet(f"{scratch}/rejects")
+    with pytest.raises(FileExistsError):
+        plans.mail_cleaning_job(spark, sf001, out_dir=scratch)
+    assert os.listdir(scratch) == ["rejects"]
 
 
 def test_numeric_file_rejects(spark, scratch):
     rows = [("m", 0, "1,2,0.5"), ("m", 1, "1,,0.5"), ("m", 2, "x,2,3"), ("n", 0, "4,5,6")]
     df = spark.createDataFrame(rows, "mailbox string, row_id long, line string")
     textfiles.write_ordered_lines(df, f"{scratch}/n", key="mailbox", order="row_id")
+    assert plans.load_word_vectors(spark, f"{scratch}/n", rejects_dir=f"{scratch}/r").count() == 2
+    assert spark.read.parquet(f"{scratch}/r").count() == 2
     vectors, rejects = textfiles.read_numeric_files(spark, f"{scratch}/n")
     assert sorted((r.mailbox, r.row_id, r.features) for r in vectors.collect()) == [
         ("m", 0, [1.0, 2.0, 0.5]), ("n", 0, [4.0, 5.0, 6.0])]

@@ -115,6 +115,9 @@ def test_raw_log_and_csv_files(spark, scratch):
     log = read_log_lines(spark, f"{scratch}/auth.log")
     top = auth_ops.ip_profile(auth_ops.pair_counts(auth_ops.failure_keys(log))).first()
     assert (top.remote_ip, top.attempts) == ("192.0.2.1", 2)
+    assert log.where("received_at IS NULL").count() == 0
+    session = auth_ops.attack_sessions(auth_ops.timed_failures(log)).first()
+    assert (session.remote_ip, session.attempts) == ("192.0.2.1", 2)
     good = ",".join(["1"] * 36)
     with open(f"{scratch}/rows.csv", "w") as fh:
         fh.write(f"{good},3\n{good},7.0\nshort,row\n")
@@ -133,7 +136,10 @@ def test_mail_tree_reader(spark, scratch):
                 "maildir/ann/projects/plan/2.": "second body\n",
                 "maildir/ann/_sent_mail/4.": "sent note",
                 "maildir/ann/projects/_old/deep/5.": "deep note",
-                "maildir/bob/sent/3.": "third"}
+                "maildir/bob/sent/3.": "third",
+                "maildir/bob/sent/_draft": "hidden name",
+                "maildir/bob/sent/6.": "",
+                "maildir/cy/" + "a/" * 10 + ".kept/7.": "very deep note"}
     for rel, text in messages.items():
         os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
         with open(f"{scratch}/{rel}", "w", newline="") as fh:
@@ -143,7 +149,8 @@ def test_mail_tree_reader(spark, scratch):
     assert got == messages
     folders = sorted((r.mailbox, r.folder) for r in mail_ops.messages(files).collect())
     assert folders == [("ann", "_sent_mail"), ("ann", "inbox"), ("ann", "projects/_old/deep"),
-                       ("ann", "projects/plan"), ("bob", "sent")]
+                       ("ann", "projects/plan"), ("bob", "sent"), ("bob", "sent"), ("bob", "sent"),
+                       ("cy", "a/" * 10 + ".kept")]
 
 
 def _physical(df) -> str:
