@@ -94,33 +94,40 @@ def stratified_folds(rows: DataFrame, k: int = FOLDS) -> DataFrame:
     """
     ranked = prefix_offsets(rows, ["label"], ["row_no"], output="_rank")
     # Class sizes from the (checkpointed) ranked rows, so the input is not
-    # computed again.
+    # computed again.  There are few: the class count is checked.
+    class_labels(ranked)
     sizes = ranked.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
     q = F.expr(f"_n div {k}")
     rem = F.col("_n") % k
     big = rem * (q + 1)
     fold = F.when(F.col("_rank") < big, F.expr(f"_rank div ((_n div {k}) + 1)")).otherwise(
         rem + F.expr(f"(_rank - (_n % {k}) * ((_n div {k}) + 1)) div greatest(_n div {k}, 1)"))
-    return ranked.join(sizes, "label").withColumn("fold", fold.cast("int")).drop("_rank", "_n")
+    return ranked.join(F.broadcast(sizes), "label").withColumn("fold", fold.cast("int")).drop("_rank", "_n")
 
 
 def _moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and feature index: count, sum and sum of squares."""
+    """Per ``keys`` and feature index: count, mean and sum of squared distances from it."""
     return (rows.select(*keys, F.posexplode("features").alias("i", "x"))
-            .groupBy(*keys, "i").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"),
-                                     F.sum(F.col("x") * F.col("x")).alias("ss")))
+            .groupBy(*keys, "i").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
+                                     (F.var_pop("x") * F.count(F.lit(1))).alias("m2")))
+
+
+def _merged(parts: str) -> list[Column]:
+    """``n, mean, m2`` of an array column of such moments, taken together."""
+    n = F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, p: total + p["n"])
+    mean = F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["n"] * p["mean"]) / n
+    m2 = F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["m2"]
+                     + p["n"] * (p["mean"] - mean) * (p["mean"] - mean))
+    return [n.alias("n"), mean.alias("mean"), m2.alias("m2")]
 
 
 def _nb_model(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gaussian naive Bayes per ``keys`` from per-(key, label, feature) moments."""
-    mean = F.col("s") / F.col("n")
-    var_pop = F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0))
-    per_feature = moments.withColumn("mean", mean).withColumn("var", var_pop)
-    overall = (moments.groupBy(*keys, "i").agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
-                                                F.sum("ss").alias("ss"))
-               .withColumn("var", F.greatest(F.col("ss") / F.col("n") - (F.col("s") / F.col("n")) ** 2,
-                                             F.lit(0.0)))
-               .groupBy(*keys).agg((F.max("var") * VAR_SMOOTHING).alias("eps")))
+    per_feature = moments.withColumn("var", F.col("m2") / F.col("n"))
+    overall = (moments.groupBy(*keys, "i")
+               .agg(F.sort_array(F.collect_list(F.struct("label", "n", "mean", "m2"))).alias("parts"))
+               .select(*keys, *_merged("parts"))
+               .groupBy(*keys).agg((F.max(F.col("m2") / F.col("n")) * VAR_SMOOTHING).alias("eps")))
     per_class = per_feature.groupBy(*keys, "label").agg(
         F.first("n").alias("rows"),
         F.sort_array(F.collect_list(F.struct("i", "mean", "var"))).alias("stats"))
@@ -172,26 +179,20 @@ def nb_predict(rows: DataFrame, packed: DataFrame, keys: Sequence[str]) -> DataF
 def gaussian_nb_cv(rows_with_folds: DataFrame, k: int = FOLDS) -> DataFrame:
     """Per fold: rows and accuracy of a model fitted on the other folds.
 
-    One aggregation gives per-(fold, label, feature) moments; each fold's
-    training moments are the totals minus its own, so the ten models cost one
-    pass over the data.
+    One aggregation gives per-(fold, label, feature) moments; a fold's training
+    moments are those of the other folds merged, so the models of all folds cost
+    one pass over the data.  They are small (the class count is checked first)
+    and are sent to the rows.
     """
-    per_fold = _moments(rows_with_folds, ["fold", "label"])
-    totals = per_fold.groupBy("label", "i").agg(F.sum("n").alias("tn"), F.sum("s").alias("ts"),
-                                                F.sum("ss").alias("tss"))
-    own = per_fold.select("fold", "label", "i", F.col("n").alias("fn"), F.col("s").alias("fs"),
-                          F.col("ss").alias("fss"))
-    # Training moments of fold f: totals minus the fold's own (nothing to
-    # subtract when the fold has no rows of that label).
-    train = (totals.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-             .join(own, ["fold", "label", "i"], "left")
-             .select("fold", "label", "i",
-                     (F.col("tn") - F.coalesce("fn", F.lit(0))).alias("n"),
-                     (F.col("ts") - F.coalesce("fs", F.lit(0.0))).alias("s"),
-                     (F.col("tss") - F.coalesce("fss", F.lit(0.0))).alias("ss"))
-             .where(F.col("n") > 0))
+    class_labels(rows_with_folds)
+    train = (_moments(rows_with_folds, ["fold", "label"]).groupBy("label", "i")
+             .agg(F.sort_array(F.collect_list(F.struct("fold", "n", "mean", "m2"))).alias("folds"))
+             .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+             .withColumn("parts", F.filter("folds", lambda p: p["fold"] != F.col("fold")))
+             .where(F.size("parts") > 0)
+             .select("fold", "label", "i", *_merged("parts")))
     packed = _nb_scores(_nb_model(train, ["fold"]), ["fold"])
-    predicted = nb_predict(rows_with_folds, packed, ["fold"])
+    predicted = nb_predict(rows_with_folds, F.broadcast(packed), ["fold"])
     return accuracy_by(predicted, "fold")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +40,13 @@ def holdout_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Dat
     return ops.holdout_split(_rows(spark, tables_dir), seed).select("row_no", "split")
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows that several steps read, so that they are made once."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stratified_folds(_rows(spark, tables_dir))
 
@@ -54,11 +60,11 @@ def gaussian_nb_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gaussian_nb_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.gaussian_nb_cv(_folds(spark, tables_dir))
+    return ops.gaussian_nb_cv(_stored(_folds(spark, tables_dir), "folds"))
 
 
 def random_forest_cv(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    return ops.forest_cv(_folds(spark, tables_dir), seed=seed)
+    return ops.forest_cv(_stored(_folds(spark, tables_dir), "folds"), seed=seed)
 
 
 @dataclass
@@ -71,7 +77,7 @@ class TreeHoldout:
 
 
 def fit_tree_holdout(spark: SparkSession, tables_dir: str, seed: int = SEED) -> TreeHoldout:
-    rows = ops.holdout_split(_rows(spark, tables_dir), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _stored(ops.holdout_split(_rows(spark, tables_dir), seed), "holdout")
     labels = ops.class_labels(rows)
     model = ops.fit_tree(rows.where(F.col("split") == "train"), labels, seed=seed)
     predictions = ops.predict(model, rows, labels).select("row_no", "split", "label", "prediction")
@@ -98,7 +104,7 @@ def tree_nodes(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir:
 
 
 def _cv_scores(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    folds = _folds(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = _stored(_folds(spark, tables_dir), "folds")
     forest = ops.forest_cv(folds, seed=seed).withColumn("model", F.lit("random_forest"))
     bayes = ops.gaussian_nb_cv(folds).withColumn("model", F.lit("gaussian_nb"))
     return forest.unionByName(bayes).select("model", "fold", "rows", "accuracy")
