@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # The phrase that opens a failed password record, with its trailing space.
 FAILED_PASSWORD_MARKER = "Failed password for "
+# The same for a login by password that succeeded.
+ACCEPTED_PASSWORD_MARKER = "Accepted password for "
 # Literal delimiters of the record: "<user> from <address> port <port> <version>".
 FROM_DELIMITER = " from "
 PORT_DELIMITER = " port "
@@ -23,20 +25,20 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
-def failure_record(line: Column) -> Column:
+def password_record(line: Column, marker: str) -> Column:
     """Text after the first marker, cut before a second marker if there is one."""
-    return F.split_part(line, F.lit(FAILED_PASSWORD_MARKER), F.lit(2))
+    return F.split_part(line, F.lit(marker), F.lit(2))
 
 
-def parse_failure(line: Column) -> Column:
-    """Parse a failed-password line into a struct.
+def parse_failure(line: Column, marker: str = FAILED_PASSWORD_MARKER) -> Column:
+    """Parse a failed-password line, or one with another ``marker``, into a struct.
 
     Fields: ``user_field`` (raw user text), ``remote_ip``, ``remote_port``,
     ``version`` and ``reason``, which is null for a well-formed line and
     otherwise names the first missing delimiter: ``no_from``, ``no_port`` or
     ``no_version``.
     """
-    record = failure_record(line)
+    record = password_record(line, marker)
     rest = F.split_part(record, F.lit(FROM_DELIMITER), F.lit(2))
     tail = F.split_part(rest, F.lit(PORT_DELIMITER), F.lit(2))
     reason = (F.when(~record.contains(FROM_DELIMITER), F.lit("no_from"))

@@ -105,3 +105,30 @@ def word_tokens(text: Column) -> Column:
     """Lower-cased tokens: split on runs outside ``[A-Za-z0-9_]``, empties dropped."""
     # Split first: lower-casing turns some letters outside ASCII into ASCII ones.
     return F.transform(F.filter(F.split(text, NON_WORD_RUN, -1), lambda t: t != ""), F.lower)
+
+
+def header_lines(raw: Column) -> Column:
+    """The headers of a message file, each with its continuation lines joined to it.
+
+    Headers end at the first empty line.
+    """
+    text = F.concat(F.lit("\n"), F.replace(raw, F.lit("\r\n"), F.lit("\n")))
+    head = F.substring_index(text, "\n\n", 1)
+    return F.split(F.regexp_replace(head, r"\n(?=[ \t])", ""), "\n")
+
+
+def header_values(headers: Column, names: str) -> Column:
+    """The trimmed values of the headers with one of ``names`` (``to|cc``), whatever their case."""
+    pattern = f"(?is)^(?:{names}):"
+    return F.transform(F.filter(headers, lambda h: h.rlike(pattern)),
+                       lambda h: F.regexp_replace(h, pattern + r"\s*|\s+$", ""))
+
+
+def addresses(values: Column) -> Column:
+    """The distinct lower-case addresses in comma-separated header values."""
+    def address(piece: Column) -> Column:
+        inner = F.when(piece.rlike("<[^>]*>"), F.regexp_extract(piece, "<([^>]*)>", 1)).otherwise(piece)
+        return F.lower(F.regexp_replace(inner, r"^\s+|\s+$", ""))
+
+    pieces = F.split(F.array_join(values, ","), ",")
+    return F.array_distinct(F.filter(F.transform(pieces, address), lambda a: a.contains("@")))

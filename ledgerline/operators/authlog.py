@@ -19,6 +19,7 @@ from ledgerline.functions.authlog import (
     parse_failure,
     syslog_event_time,
 )
+from ledgerline.operators.indexing import prefix_offsets
 from ledgerline.session import checkpoint_dir
 
 FAILURE_KEY = ["host", "seq"]
@@ -42,15 +43,15 @@ def failed_password_lines(log: DataFrame) -> DataFrame:
                        .select("host", "seq", "line"))
 
 
-def parsed_failure_lines(log: DataFrame) -> DataFrame:
-    """Every failed-password line parsed, repeats not yet removed.
+def parsed_failure_lines(log: DataFrame, marker: str = FAILED_PASSWORD_MARKER) -> DataFrame:
+    """Every line with ``marker`` (failed passwords) parsed, repeats not yet removed.
 
     Columns: ``host, seq, received_at, line, user_field, username, remote_ip,
     remote_port, version, reason`` (reason null when the line parses).
     """
-    parsed = (log.where(F.col("line").contains(FAILED_PASSWORD_MARKER))
+    parsed = (log.where(F.col("line").contains(marker))
               .select("host", "seq", "received_at", "line",
-                      parse_failure(F.col("line")).alias("p")))
+                      parse_failure(F.col("line"), marker).alias("p")))
     return parsed.select(
         "host", "seq", "received_at", "line",
         F.col("p.user_field").alias("user_field"),
@@ -223,11 +224,14 @@ def failures_by_host(failures: DataFrame) -> DataFrame:
             .orderBy(F.asc("host"), F.desc("attempts"), F.asc("remote_ip")))
 
 
-def timed_failures(log: DataFrame) -> DataFrame:
-    """Parsed failed logins with the event time of their syslog stamp."""
-    return (failed_logins(log)
-            .select("remote_ip", "username",
-                    syslog_event_time(F.col("raw_line"), F.col("received_at")).alias("event_time")))
+def timed_attempts(log: DataFrame, marker: str = FAILED_PASSWORD_MARKER) -> DataFrame:
+    """Parsed password attempts with the event time of their syslog stamp, once per ``(host, seq)``.
+
+    ``marker`` opens the attempts to take, failed ones by default.
+    """
+    event_time = syslog_event_time(F.col("line"), F.col("received_at"))
+    return drop_copies(parsed_failure_lines(log, marker).where(F.col("reason").isNull())
+                       .select("host", "seq", "remote_ip", "username", event_time.alias("event_time")))
 
 
 def _join_by_chunk(rows: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -238,15 +242,20 @@ def _join_by_chunk(rows: DataFrame, chunks: DataFrame) -> DataFrame:
     return joined.drop("_ip", "_chunk")
 
 
-def attack_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Group each address's failures into sessions split by idle gaps.
+def attempts_per_second(events: DataFrame) -> DataFrame:
+    """``remote_ip, event_time, attempts``; rows without an event time are left out."""
+    return (events.where(F.col("event_time").isNotNull())
+            .groupBy("remote_ip", "event_time").agg(F.count(F.lit(1)).alias("attempts")))
+
+
+def session_starts(per_second: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Add ``session_start`` to counts from :func:`attempts_per_second`.
 
     A session ends when an address stays silent for more than ``gap_seconds``
-    of event time.  Rows without an event time are left out.  Columns:
-    ``remote_ip, session_start, session_end, duration_seconds, attempts``.
+    of event time.
 
-    No address gathers its rows in one task: events are first counted per
-    address and second (a partial aggregation, and syslog stamps carry whole
+    No address gathers its rows in one task: events are counted per address and
+    second before (a partial aggregation, and syslog stamps carry whole
     seconds), then cut into one-hour chunks, so each ordered window holds at
     most 3600 rows.  Chunks are linked by two small windows over the per-chunk
     summaries: the last event before a chunk decides whether its first event
@@ -257,11 +266,8 @@ def attack_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """
     by_ip = Window.partitionBy("remote_ip").orderBy("chunk")
     in_chunk = Window.partitionBy("remote_ip", "chunk").orderBy("event_time")
-    checkpoint_dir(events.sparkSession)
-    per_second = (events.where(F.col("event_time").isNotNull())
-                  .groupBy("remote_ip", "event_time").agg(F.count(F.lit(1)).alias("attempts"))
-                  .withColumn("chunk", F.date_trunc("hour", "event_time"))
-                  .checkpoint(eager=True))
+    checkpoint_dir(per_second.sparkSession)
+    per_second = per_second.withColumn("chunk", F.date_trunc("hour", "event_time")).checkpoint(eager=True)
     chunk_ends = (per_second.groupBy("remote_ip", "chunk")
                   .agg(F.max("event_time").alias("chunk_last"))
                   .select("remote_ip", "chunk", F.lag("chunk_last").over(by_ip).alias("before")))
@@ -276,12 +282,88 @@ def attack_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                        .alias("carried")))
     running = F.last("opened", ignorenulls=True).over(
         in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sessions = (_join_by_chunk(flagged, carried)
-                .select("remote_ip", "event_time", "attempts",
-                        F.coalesce(running, F.col("carried")).alias("session_start"))
-                .groupBy("remote_ip", "session_start")
+    return (_join_by_chunk(flagged, carried)
+            .select("remote_ip", "event_time", "attempts",
+                    F.coalesce(running, F.col("carried")).alias("session_start")))
+
+
+def sessions_of(starts: DataFrame) -> DataFrame:
+    """One row per session of :func:`session_starts`.
+
+    Columns: ``remote_ip, session_start, session_end, duration_seconds, attempts``.
+    """
+    sessions = (starts.groupBy("remote_ip", "session_start")
                 .agg(F.max("event_time").alias("session_end"), F.sum("attempts").alias("attempts")))
-    return (sessions.select("remote_ip", "session_start", "session_end",
-                            (F.unix_seconds("session_end") - F.unix_seconds("session_start"))
-                            .alias("duration_seconds"), "attempts")
+    return sessions.select("remote_ip", "session_start", "session_end",
+                           (F.unix_seconds("session_end") - F.unix_seconds("session_start"))
+                           .alias("duration_seconds"), "attempts")
+
+
+def attack_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each address's failures as sessions split by idle gaps, see :func:`session_starts`."""
+    return (sessions_of(session_starts(attempts_per_second(events), gap_seconds))
             .orderBy("remote_ip", "session_start"))
+
+
+def session_accounts(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """How many account names each attack session tried, and the most tried one.
+
+    One account with all attempts is guessing at a password, many with few
+    each are spraying.  Of names tried equally often the first in byte order is
+    reported.  Columns: ``remote_ip, session_start, attempts, accounts,
+    top_account, top_attempts``.
+    """
+    checkpoint_dir(events.sparkSession)
+    tried = (events.where(F.col("event_time").isNotNull())
+             .groupBy("remote_ip", "event_time", "username").agg(F.count(F.lit(1)).alias("n"))
+             .checkpoint(eager=True))
+    starts = session_starts(tried.groupBy("remote_ip", "event_time").agg(F.sum("n").alias("attempts")),
+                            gap_seconds).select(F.col("remote_ip").alias("_ip"),
+                                                F.col("event_time").alias("_time"), "session_start")
+    per_account = (tried.join(starts, F.col("remote_ip").eqNullSafe(F.col("_ip"))
+                              & (F.col("event_time") == F.col("_time")))
+                   .groupBy("remote_ip", "session_start", "username").agg(F.sum("n").alias("n")))
+    top = F.min(F.struct((-F.col("n")).alias("rank"), "username"))
+    return (per_account.groupBy("remote_ip", "session_start")
+            .agg(F.sum("n").alias("attempts"), F.count(F.lit(1)).alias("accounts"), top.alias("top"))
+            .select("remote_ip", "session_start", "attempts", "accounts",
+                    F.col("top.username").alias("top_account"), (-F.col("top.rank")).alias("top_attempts")))
+
+
+def logins_after_failures(failures: DataFrame, logins: DataFrame) -> DataFrame:
+    """Logins from addresses that had failed before: possible break-ins.
+
+    Both inputs come from :func:`timed_attempts`; rows without an event time are
+    left out.  One row per login with an earlier failure of its address:
+    ``host, seq, event_time, username, remote_ip, failures_before,
+    account_failures_before`` (those with the login's name) and ``last_failure_at``.
+
+    Failures before a login are a running sum over the address's attempts in
+    time order, taken in blocks, so a busy address is spread over tasks.  The
+    sum also names the last failure: the one at which it was reached.
+    """
+    logins = logins.where(F.col("event_time").isNotNull())
+    nobody = F.lit(None)
+
+    def with_failures_before(keys: list[str]) -> DataFrame:
+        counted = (failures.where(F.col("event_time").isNotNull())
+                   .groupBy(*keys, "event_time").agg(F.count(F.lit(1)).alias("attempts"))
+                   .select(*keys, "event_time", "attempts", F.lit(True).alias("failed"),
+                           nobody.cast("string").alias("host"), nobody.cast("bigint").alias("seq")))
+        rows = counted.unionByName(logins.select(
+            *keys, "event_time", F.lit(0).cast("bigint").alias("attempts"), F.lit(False).alias("failed"),
+            "host", "seq"))
+        # At the same second a login comes first, so only earlier failures count.
+        return prefix_offsets(rows, keys, ["event_time", "failed", "host", "seq"], F.col("attempts"), "before")
+
+    by_ip = with_failures_before(["remote_ip"])
+    reached = by_ip.where("failed").select("remote_ip", (F.col("before") + F.col("attempts")).alias("before"),
+                                           F.col("event_time").alias("last_failure_at"))
+    found = (by_ip.where("NOT failed AND before > 0").join(reached, ["remote_ip", "before"])
+             .select("host", "seq", "event_time", "remote_ip", F.col("before").alias("failures_before"),
+                     "last_failure_at"))
+    by_account = with_failures_before(["remote_ip", "username"]).where("NOT failed").select(
+        "host", "seq", "username", F.col("before").alias("account_failures_before"))
+    return found.join(by_account, ["host", "seq"]).select(
+        "host", "seq", "event_time", "username", "remote_ip", "failures_before",
+        "account_failures_before", "last_failure_at")

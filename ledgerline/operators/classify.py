@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,10 +260,24 @@ def fit_forest(train: DataFrame, labels: Sequence[float], seed: int = 1, num_tre
 
 
 def predict(model, rows: DataFrame, labels: Sequence[float]) -> DataFrame:
-    """Adds ``prediction`` as an original label value."""
-    scored = model.transform(_ml_frame(rows, labels))
+    """Adds ``prediction`` as an original label value; ``rows`` need no label."""
+    scored = model.transform(rows.withColumn("_vec", array_to_vector("features")))
     return scored.withColumn("prediction", _original_label(labels)).drop(
-        "_vec", "_label_index", "_prediction_index", "rawPrediction", "probability")
+        "_vec", "_prediction_index", "rawPrediction", "probability")
+
+
+def save_forest(model, labels: Sequence[float], path: str) -> None:
+    """Write a forest with the label values behind its classes under ``path``, which must be new."""
+    spark = SparkSession.active()
+    model.write().save(f"{path}/forest")
+    (spark.createDataFrame(list(enumerate(labels)), "class int, label double").coalesce(1)
+     .write.parquet(f"{path}/labels"))
+
+
+def load_forest(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel, list[float]]:
+    """A forest from :func:`save_forest` and its label values."""
+    labels = [r.label for r in spark.read.parquet(f"{path}/labels").orderBy("class").collect()]
+    return RandomForestClassificationModel.load(f"{path}/forest"), labels
 
 
 def forest_cv(rows_with_folds: DataFrame, seed: int = 1, num_trees: int = 10, max_depth: int = 30,

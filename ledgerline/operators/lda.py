@@ -16,12 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel, LocalLDAModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import ship_package
+from ledgerline.session import checkpoint_dir, ship_package
 
 TOPICS = 3
 ITERATIONS = 20
@@ -111,6 +111,20 @@ class CorpusTopics:
                         F.col("t.termIndices").alias("term"), F.col("t.termWeights").alias("weight"))
                 .join(words, "term").select("topic", "rank", "word", "weight"))
 
+    def occurrences(self, spark: SparkSession) -> DataFrame:
+        """How often each word belongs to each topic: ``topic, word, vocab_size, occurrences, weight``.
+
+        For models fitted by expectation maximisation.  A word's expected
+        occurrences add up to its count, its weight is its share of the topic.
+        """
+        counts = self.model.topicsMatrix().toArray()
+        shares = counts / counts.sum(axis=0)
+        words = self.vectorizer.vocabulary
+        rows = [(topic, word, len(words), float(counts[i, topic]), float(shares[i, topic]))
+                for topic in range(counts.shape[1]) for i, word in enumerate(words)]
+        return spark.createDataFrame(
+            rows, "topic int, word string, vocab_size int, occurrences double, weight double")
+
     def mixtures(self, documents: DataFrame) -> DataFrame:
         """``doc_id, topicDistribution`` of every document with words."""
         counts = self.vectorizer.transform(documents.where(F.size("words") > 0))
@@ -125,21 +139,32 @@ class CorpusTopics:
     def load(cls, path: str) -> CorpusTopics:
         return cls(CountVectorizerModel.load(f"{path}/words"), LocalLDAModel.load(f"{path}/topics"))
 
+    @classmethod
+    def load_em(cls, path: str) -> CorpusTopics:
+        """A model that was fitted with ``optimizer="em"``."""
+        return cls(CountVectorizerModel.load(f"{path}/words"), DistributedLDAModel.load(f"{path}/topics"))
+
 
-def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, max_iter: int = 20, seed: int = 1) -> CorpusTopics:
+def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = 1,
+                      optimizer: str = "online") -> CorpusTopics:
     """Topics over real term counts: each row of ``documents`` (``doc_id, words``)
     is a document of its word tokens.
 
     Every distinct word is a term and every iteration takes all documents.
+    ``optimizer`` is ``online`` (variational Bayes) or ``em`` (expectation
+    maximisation, which tells how many occurrences belong to each topic).
     """
-    distinct = documents.select(F.explode("words").alias("word")).agg(F.count_distinct("word")).first()[0]
-    vectorizer = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=max(distinct, 1),
-                                 minDF=1.0).fit(documents)
+    # Terms in the order of the words, so that equal input gives equal models.
+    words = sorted(r.word for r in documents.select(F.explode("words").alias("word")).distinct().collect())
+    vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="tf")
     tf = vectorizer.transform(documents).where(F.size("words") > 0).select("doc_id", "tf").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=seed,
-                    featuresCol="tf").fit(tf)
+        lda = LDA(k=k, maxIter=max_iter, optimizer=optimizer, subsamplingRate=1.0, seed=seed, featuresCol="tf")
+        if optimizer == "em":
+            checkpoint_dir(documents.sparkSession)
+            lda.setDocConcentration([default_doc_concentration(k)]).setTopicConcentration(TOPIC_CONCENTRATION)
+        model = lda.fit(tf)
     finally:
         tf.unpersist()
     return CorpusTopics(vectorizer, model)

@@ -99,3 +99,21 @@ def mailbox_corpus_from_lines(clean: DataFrame) -> DataFrame:
             F.when(F.col("text") != "", F.struct("line_no", "text")))), lambda x: x["text"]),
             " ").alias("text"))
     return mailbox_corpus(per_message)
+
+
+def exchanges(msgs: DataFrame) -> DataFrame:
+    """Messages from each sender to each recipient: ``sender, recipient, messages``.
+
+    Addresses come from the From, To, Cc and Bcc headers.  Copies of a message
+    in several folders or mailboxes have the same Message-ID and count once.
+    """
+    headers = mt.header_lines(F.col("raw"))
+    parsed = msgs.select(
+        "message_id", F.get(mt.header_values(headers, "message-id"), F.lit(0)).alias("id"),
+        mt.addresses(mt.header_values(headers, "from")).alias("senders"),
+        mt.addresses(mt.header_values(headers, "to|cc|bcc")).alias("recipients"))
+    message = F.when(F.col("id") != "", F.concat(F.lit("id "), "id")).otherwise(F.concat(F.lit("file "), "message_id"))
+    return (parsed.withColumn("message", message)
+            .withColumn("sender", F.explode("senders")).withColumn("recipient", F.explode("recipients"))
+            .select("sender", "recipient", "message").distinct()
+            .groupBy("sender", "recipient").agg(F.count(F.lit(1)).alias("messages")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.mailtext import word_tokens
 from ledgerline.operators.indexing import prefix_offsets
+from ledgerline.session import checkpoint_dir
 
 MIN_WORD_LENGTH = 5
 TOP_WORDS = 300
@@ -90,3 +91,20 @@ def features_from_messages(cleaned: DataFrame, k: int = TOP_WORDS,
     """Cleaned messages -> word features, the whole featurising chain."""
     counts = word_counts(long_words(tokens(cleaned), min_length))
     return word_features(word_share(top_words(counts, k)))
+
+
+def distinctive_words(counts: DataFrame) -> DataFrame:
+    """How much each word sets its mailbox apart: ``mailbox, word, word_count, mailboxes, score``.
+
+    ``mailboxes`` is the number of mailboxes that use the word.  The score is
+    the word's share of its mailbox's words times the logarithm of all mailboxes
+    over those: 0 for a word that all use.
+    """
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    totals = counts.groupBy("mailbox").agg(F.sum("word_count").alias("total"))
+    usage = counts.groupBy("word").agg(F.count(F.lit(1)).alias("mailboxes"))
+    rarity = F.ln(F.lit(totals.count()) / F.col("mailboxes"))
+    return (counts.join(usage, "word").join(totals, "mailbox")
+            .select("mailbox", "word", "word_count", "mailboxes",
+                    (F.col("word_count") / F.col("total") * rarity).alias("score")))

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.authlog import ACCEPTED_PASSWORD_MARKER
 from ledgerline.operators import authlog as ops
 from ledgerline.operators.sketches import approx_distinct, frequent_items
 from ledgerline.session import fresh_dir, require_absent
@@ -86,7 +87,19 @@ def failures_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attack_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each address's failures grouped into sessions split by 30 idle minutes."""
-    return ops.attack_sessions(ops.timed_failures(read_auth_log(spark, tables_dir)), gap_seconds)
+    return ops.attack_sessions(ops.timed_attempts(read_auth_log(spark, tables_dir)), gap_seconds)
+
+
+def session_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account names tried in each attack session, to tell spraying from guessing."""
+    return ops.session_accounts(ops.timed_attempts(read_auth_log(spark, tables_dir)))
+
+
+def logins_after_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Password logins from addresses that had failed to log in before."""
+    log = read_auth_log(spark, tables_dir)
+    return ops.logins_after_failures(ops.timed_attempts(log),
+                                     ops.timed_attempts(log, ACCEPTED_PASSWORD_MARKER))
 
 
 def approx_distinct_users_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,24 +124,24 @@ SELECT report, report_rows::BIGINT AS report_rows, attempts_total::BIGINT AS att
 # year before when that would place it more than a day after receipt.
 _EVENTS = _PARSED + """
 , stamped AS (
-    SELECT remote_ip, received_at::TIMESTAMP AS received,
+    SELECT host, seq, username, remote_ip, received_at::TIMESTAMP AS received,
            regexp_extract(raw_line, '^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})',
                           ['mon', 'd', 'h', 'mi', 's']) AS p
     FROM failures WHERE received_at IS NOT NULL
 ), timed AS (
-    SELECT remote_ip, received,
+    SELECT host, seq, username, remote_ip, received,
            list_position(['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct',
                           'Nov', 'Dec'], p.mon) AS mon,
            TRY_CAST(p.d AS INTEGER) AS d, TRY_CAST(p.h AS INTEGER) AS h,
            TRY_CAST(p.mi AS INTEGER) AS mi, TRY_CAST(p.s AS INTEGER) AS s
     FROM stamped
 ), candidates AS (
-    SELECT remote_ip, received,
+    SELECT host, seq, username, remote_ip, received,
            try(make_timestamp(year(received), mon, d, h, mi, s)) AS same_year,
            try(make_timestamp(year(received) - 1, mon, d, h, mi, s)) AS year_before
     FROM timed WHERE mon > 0
 ), events AS (
-    SELECT remote_ip,
+    SELECT host, seq, username, remote_ip,
            CASE WHEN same_year > received + INTERVAL 1 DAY THEN year_before ELSE same_year END AS event_time
     FROM candidates
 )
@@ -154,23 +154,59 @@ FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 # Sessions of each address: a failure more than 30 minutes after the one
 # before it (in event time) opens a new session; running count of openings.
-ATTACK_SESSIONS_SQL = _EVENTS + """
+# Failures numbered by session: a gap of over 30 minutes opens a new one.
+_SESSIONS = _EVENTS + """
 , gaps AS (
-    SELECT remote_ip, event_time,
+    SELECT remote_ip, username, event_time,
            lag(event_time) OVER (PARTITION BY remote_ip ORDER BY event_time) AS previous
     FROM events WHERE event_time IS NOT NULL
 ), numbered AS (
-    SELECT remote_ip, event_time,
+    SELECT remote_ip, username, event_time,
            sum(CASE WHEN previous IS NULL OR epoch(event_time) - epoch(previous) > 1800
                     THEN 1 ELSE 0 END)
-               OVER (PARTITION BY remote_ip ORDER BY event_time
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+               OVER (PARTITION BY remote_ip ORDER BY event_time) AS session_no
     FROM gaps
+), sessions AS (
+    SELECT remote_ip, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
+           CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
+           count(*) AS attempts
+    FROM numbered GROUP BY remote_ip, session_no
 )
-SELECT remote_ip, min(event_time) AS session_start, max(event_time) AS session_end,
-       CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
-       count(*) AS attempts
-FROM numbered GROUP BY remote_ip, session_no
+"""
+
+ATTACK_SESSIONS_SQL = _SESSIONS + """
+SELECT remote_ip, session_start, session_end, duration_seconds, attempts FROM sessions
+"""
+
+ATTACK_SESSIONS_STREAM_SQL = _SESSIONS + """
+SELECT remote_ip, session_start, session_end, duration_seconds, attempts,
+       session_end + INTERVAL 30 MINUTE < (SELECT max(event_time) FROM events) - INTERVAL 3 DAY AS closed
+FROM sessions
+"""
+
+SESSION_ACCOUNTS_SQL = _SESSIONS + """
+, tried AS (
+    SELECT remote_ip, session_no, username, count(*) AS n
+    FROM numbered GROUP BY remote_ip, session_no, username
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY remote_ip, session_no ORDER BY n DESC, username) AS place,
+           count(*) OVER (PARTITION BY remote_ip, session_no) AS accounts
+    FROM tried
+)
+SELECT s.remote_ip, s.session_start, s.attempts, r.accounts, r.username AS top_account, r.n AS top_attempts
+FROM sessions s JOIN ranked r USING (remote_ip, session_no) WHERE r.place = 1
+"""
+
+_EVENT_ROWS = _EVENTS + "SELECT * FROM events WHERE event_time IS NOT NULL"
+
+LOGINS_AFTER_FAILURES_SQL = f"""
+WITH failed AS ({_EVENT_ROWS}),
+     accepted AS ({_EVENT_ROWS.replace('Failed password for ', 'Accepted password for ')})
+SELECT a.host, a.seq, a.event_time, a.username, a.remote_ip, count(*) AS failures_before,
+       count(*) FILTER (f.username = a.username) AS account_failures_before,
+       max(f.event_time) AS last_failure_at
+FROM accepted a JOIN failed f ON f.remote_ip = a.remote_ip AND f.event_time < a.event_time
+GROUP BY ALL
 """
 
 FAILURES_BY_HOST_SQL = _PARSED + """

@@ -93,6 +93,23 @@ def decision_tree_predictions(spark: SparkSession, tables_dir: str, seed: int =
     return fit_tree_holdout(spark, tables_dir, seed).predictions
 
 
+def pixel_scoring_job(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                      model_dir: str | None = None) -> DataFrame:
+    """Train a forest on the training split, save it, and classify the other rows
+    with the reloaded model: ``row_no, file, prediction``.
+
+    The rows to classify are used without their label, as new data would be.
+    """
+    model_dir = model_dir or fresh_dir(spark, "pixel-forest")
+    rows = _stored(ops.holdout_split(_rows(spark, tables_dir), seed), "scoring")
+    train = rows.where("split = 'train'")
+    labels = ops.class_labels(train)
+    ops.save_forest(ops.fit_forest(train, labels, seed=seed), labels, model_dir)
+    forest, labels = ops.load_forest(spark, model_dir)
+    unlabelled = rows.where("split = 'test'").select("row_no", "file", "features")
+    return ops.predict(forest, unlabelled, labels).select("row_no", "file", "prediction")
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     preds = fit_tree_holdout(spark, tables_dir, seed).predictions
     return ops.confusion_matrix(preds.where(F.col("split") == "test"))

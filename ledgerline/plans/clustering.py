@@ -9,6 +9,7 @@ after it, and loading reads them back unchanged.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,6 +174,19 @@ def message_topics(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
     return lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed).topics(spark)
 
 
+def message_lda_job(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                    out_dir: str | None = None) -> DataFrame:
+    """The whole topic job over messages: fit three topics by expectation maximisation,
+    save the model, reload and check it, and return every word's occurrences in each topic."""
+    path = out_dir or fresh_dir(spark, "message-lda")
+    fitted = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed, optimizer="em")
+    fitted.save(path)
+    loaded = lda.CorpusTopics.load_em(path)
+    if not np.allclose(loaded.model.topicsMatrix().toArray(), fitted.model.topicsMatrix().toArray()):
+        raise RuntimeError("the reloaded topic model differs from the saved one")
+    return loaded.occurrences(spark)
+
+
 def message_topic_mixture(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Each message's mixture of the three message-level topics: ``message_id, mixture``.
 

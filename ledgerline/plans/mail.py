@@ -131,6 +131,16 @@ def word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return voc.word_share(voc.top_words(_counts(spark, tables_dir)))
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each word sets its mailbox apart from the others."""
+    return voc.distinctive_words(_counts(spark, tables_dir))
+
+
+def mail_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who writes to whom, and how many messages."""
+    return ops.exchanges(_messages(spark, tables_dir))
+
+
 def word_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return voc.features_from_messages(_cleaned(spark, tables_dir))
 

@@ -128,6 +128,13 @@ WORD_COUNTS_SQL = _LINES + """
 SELECT mailbox, word, word_count FROM counts
 """
 
+DISTINCTIVE_WORDS_SQL = _LINES + """
+SELECT mailbox, word, word_count, count(*) OVER (PARTITION BY word) AS mailboxes,
+       word_count / sum(word_count) OVER (PARTITION BY mailbox)
+       * ln((SELECT count(DISTINCT mailbox) FROM counts) / count(*) OVER (PARTITION BY word)) AS score
+FROM counts
+"""
+
 TOP_WORDS_SQL = _LINES + """
 SELECT mailbox, word, word_rank::BIGINT AS word_rank, word_count FROM ranked WHERE word_rank <= 300
 """

@@ -93,6 +93,36 @@ def failures_hourly_by_ip_stream(spark: SparkSession, tables_dir: str,
     return run_hourly_counts(spark, sinks.stream_table(spark, tables_dir, "auth_log"), paths)
 
 
+def run_attack_sessions(spark: SparkSession, log_stream: DataFrame, paths: StreamPaths,
+                        gap_seconds: int = 1800, late_days: int = 3) -> DataFrame:
+    """Consume the available log and return each address's attack sessions so far.
+
+    The stream keeps failures per address and second; sessions are cut from
+    those counts when read.  So a late failure still counts and may extend or
+    join sessions, and the rows do not depend on the order of arrival.
+    ``closed`` marks sessions that ended over ``gap_seconds`` before the
+    watermark, which is ``late_days`` behind the latest failure.
+    """
+    event_time = syslog_event_time(F.col("line"), F.col("received_at"))
+    failures = (ops.parsed_failure_lines(log_stream).where(F.col("reason").isNull())
+                .select("host", "seq", "remote_ip", event_time.alias("event_time"))
+                .where(F.col("event_time").isNotNull()).dropDuplicates(ops.FAILURE_KEY))
+    sinks.run_to_end(sinks.start_versioned_upserts(
+        ops.attempts_per_second(failures), paths.counts, paths.checkpoint("seconds")))
+    per_second = sinks.read_latest(spark, paths.counts, ["remote_ip", "event_time"], ["attempts"],
+                                   "remote_ip string, event_time timestamp, attempts bigint")
+    sessions = ops.sessions_of(ops.session_starts(per_second, gap_seconds))
+    latest = F.lit(per_second.agg(F.unix_seconds(F.max("event_time"))).first()[0])
+    return sessions.withColumn(
+        "closed", F.unix_seconds("session_end") + gap_seconds < latest - late_days * 86400)
+
+
+def attack_sessions_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Attack sessions per address, kept current over the log stream."""
+    paths = StreamPaths(state_dir or fresh_dir(spark, "stream-sessions"))
+    return run_attack_sessions(spark, sinks.stream_table(spark, tables_dir, "auth_log"), paths)
+
+
 def run_incremental_load(spark: SparkSession, log_stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """Load newly arrived failed logins into the failed-login table; returns its contents.
 

@@ -184,3 +184,15 @@ def test_message_topic_mixture(spark, sf001):
     mixtures = plans.message_topic_mixture(spark, sf001).collect()
     assert mixtures and all(len(r.mixture) == 3 and abs(sum(r.mixture) - 1) < 1e-6 for r in mixtures)
     assert len({r.message_id for r in mixtures}) == len(mixtures)
+
+
+def test_message_lda_job_counts_every_word(spark, sf001):
+    from ledgerline.plans import mail
+
+    counts = {r.word: r.n for r in mail.word_counts(spark, sf001).groupBy("word").agg(F.sum("word_count").alias("n")).collect()}
+    topics = plans.message_lda_job(spark, sf001)
+    assert topics.select("vocab_size").distinct().first()[0] == len(counts)
+    per_word = topics.groupBy("word").agg(F.sum("occurrences").alias("n"), F.count("*").alias("topics")).collect()
+    assert len(per_word) == len(counts)
+    assert all(r.topics == 3 and abs(r.n - counts[r.word]) < 1e-6 * counts[r.word] for r in per_word)
+    assert all(abs(r.s - 1) < 1e-9 for r in topics.groupBy("topic").agg(F.sum("weight").alias("s")).collect())

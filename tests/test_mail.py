@@ -92,7 +92,7 @@ def test_word_feature_case(spark):
     "strip_subject_tag", "scrub_mail_lines", "remove_stop_words", "clean_message_lines",
     "mailbox_corpus", "tokenize_words", "long_words", "word_counts", "top_words",
     "word_share", "word_features", "word_feature_lines", "indexed_word_vectors", "mailbox_profile",
-    "unreadable_mail_files",
+    "unreadable_mail_files", "distinctive_words",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
@@ -211,3 +211,14 @@ def test_path_edge_cases(spark):
                    "maildir/ann/projects/a/b/2.": ("ann", "projects/a/b", "2."),
                    "maildir/b ob/_sent_mail/3.": ("b ob", "_sent_mail", "3."),
                    "archive/maildir/cy/inbox/4.": ("cy", "inbox", "4.")}
+
+
+def test_mail_exchanges_case(spark):
+    # Made-up messages: two copies of one, folded and repeated headers, a name with an angle bracket, no id.
+    first = "Message-ID: <1>\r\nFrom: Ann <ANN@x.org>\r\nTo: bob@x.org,\r\n\tcy@x.org, bob@x.org\r\n\r\nTo: no@x.org"
+    raws = [first, first, "from: ann@x.org\nCC: \"Bob\" <bob@x.org>, nobody\nSubject: x\nTo:\n\nbody",
+            "From: ann@x.org\nBcc: bob@x.org", "\nFrom: ann@x.org\nTo: bob@x.org", "", "From: ann@x.org\n\nTo: bob@x.org",
+            "Message-ID: \nFrom : ann@x.org\nFrom: cy@x.org\nTo: cy@x.org"]
+    msgs = spark.createDataFrame([(f"f{i}", r) for i, r in enumerate(raws)], "message_id string, raw string")
+    assert rows_of(ops.exchanges(msgs)) == [
+        ("ann@x.org", "bob@x.org", 3), ("ann@x.org", "cy@x.org", 1), ("cy@x.org", "cy@x.org", 1)]

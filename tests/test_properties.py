@@ -116,7 +116,7 @@ def test_raw_log_and_csv_files(spark, scratch):
     top = auth_ops.ip_profile(auth_ops.pair_counts(auth_ops.failure_keys(log))).first()
     assert (top.remote_ip, top.attempts) == ("192.0.2.1", 2)
     assert log.where("received_at IS NULL").count() == 0
-    session = auth_ops.attack_sessions(auth_ops.timed_failures(log)).first()
+    session = auth_ops.attack_sessions(auth_ops.timed_attempts(log)).first()
     assert (session.remote_ip, session.attempts) == ("192.0.2.1", 2)
     good = ",".join(["1"] * 36)
     with open(f"{scratch}/rows.csv", "w") as fh:

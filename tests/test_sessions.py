@@ -78,9 +78,29 @@ def test_sessions_keep_every_attempt(spark):
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
-def test_attack_sessions_sql(spark, request, tables):
+@pytest.mark.parametrize("name", ["attack_sessions", "session_accounts", "logins_after_failures"])
+def test_attempts_in_time_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
-    assert_same_rows(plans.attack_sessions(spark, tables_dir), sql.ATTACK_SESSIONS_SQL, tables_dir)
+    assert_same_rows(getattr(plans, name)(spark, tables_dir), getattr(sql, f"{name.upper()}_SQL"), tables_dir)
+
+
+def test_session_accounts_case(spark):
+    tries = [("a", _at(0), "root"), ("a", _at(5), "bob"), ("a", _at(9), "bob"), ("a", _at(9000), "root"),
+             ("b", _at(0), "x"), ("b", _at(1), "X"), ("b", None, "x")]
+    events = spark.createDataFrame(tries, "remote_ip string, event_time timestamp, username string")
+    assert rows_of(ops.session_accounts(events)) == [
+        ("a", _at(0), 3, 2, "bob", 2), ("a", _at(9000), 1, 1, "root", 1), ("b", _at(0), 2, 2, "X", 1)]
+
+
+def test_logins_after_failures_case(spark):
+    columns = "host string, seq bigint, remote_ip string, username string, event_time timestamp"
+    failures = spark.createDataFrame([("h", 1, "a", "root", _at(0)), ("g", 1, "a", "bob", _at(5)),
+                                      ("h", 2, "a", "bob", _at(5)), ("h", 3, "a", "bob", _at(9))], columns)
+    logins = spark.createDataFrame([("h", 4, "a", "bob", _at(9)), ("h", 5, "a", "root", _at(0)),
+                                    ("h", 6, "b", "bob", _at(99))], columns)
+    # The failure in the second of the login is not before it.
+    assert rows_of(ops.logins_after_failures(failures, logins)) == [
+        ("h", 4, _at(9), "bob", "a", 3, 2, _at(5))]
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])

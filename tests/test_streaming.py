@@ -30,6 +30,8 @@ def test_streams_equal_batch_results(spark, data_root, folder, scratch):
                      authlog_sql.FAILURES_HOURLY_BY_IP_SQL, tables)
     assert_same_rows(stream.failed_logins_incremental_load(spark, tables, f"{scratch}/load"),
                      authlog_sql.PARSE_FAILED_LOGINS_SQL, tables)
+    assert_same_rows(stream.attack_sessions_stream(spark, tables, f"{scratch}/sessions"),
+                     authlog_sql.ATTACK_SESSIONS_STREAM_SQL, tables)
     assert_same_rows(mail_stream.stream_word_counts(spark, tables, f"{scratch}/words"),
                      mail_sql.WORD_COUNTS_SQL, tables)
 
