@@ -2,10 +2,10 @@
 
 Two fingerprints that differ in at most four bits differ in at most two bits of
 one half.  The anchors of a half are the code words of the (31, 26) Hamming code
-next to its last bit: no 32-bit half is further than one bit from an anchor.
+with either last bit: no 32-bit half is further than one bit from an anchor.
 Halves two bits apart have one between them that is at most one bit from both,
 so both are within two bits of that one's anchor: each half goes to every anchor
-within the covering radius plus half its threshold, 15.5 on average out of 2^27,
+within the covering radius plus half its threshold, 16.5 on average out of 2^27,
 and fingerprints are compared where they meet.
 """
 
@@ -70,13 +70,14 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id",
 
 def _flips() -> list[list[int]]:
     """For each syndrome, what turns a half into the anchors within two bits of it."""
-    bit = [1 << (i - 1) for i in range(1, 32)]
-    return [[0]] + [[bit[s - 1]] + [bit[i - 1] | bit[(i ^ s) - 1] for i in range(1, 32)
-                                    if i < i ^ s] for s in range(1, 32)]
+    bit, last = [1 << (i - 1) for i in range(1, 32)], 1 << 31
+    return [[0, last]] + [[bit[s - 1], bit[s - 1] | last]
+                          + [bit[i - 1] | bit[(i ^ s) - 1] for i in range(1, 32) if i < i ^ s]
+                          for s in range(1, 32)]
 
 
 def _anchors(half: F.Column) -> F.Column:
-    """The anchors within two bits of a 32-bit half: the code words, next to its last bit."""
+    """The anchors within two bits of a 32-bit half: the code words, with either last bit."""
     syndrome = F.lit(0)
     for k in range(5):
         mask = sum(1 << (i - 1) for i in range(1, 32) if i >> k & 1)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import lines, mixing, packing, repeats, simhash, token_files
@@ -138,6 +139,14 @@ def test_anchors_find_every_pair_within_four_bits(spark):
     assert links == {frozenset(map(signed, pair)) for pair in pairs}
 
 
+def test_halves_up_to_two_bits_apart_share_an_anchor(spark):
+    halves = [0, *(1 << i for i in range(31))]  # one for each syndrome of the code
+    apart = sorted({1 << i | 1 << j for i in range(32) for j in range(32)})
+    pairs = spark.createDataFrame([(h, h ^ d) for h in halves for d in apart], "a bigint, b bigint")
+    met = F.arrays_overlap(simhash._anchors(F.col("a")), simhash._anchors(F.col("b")))
+    assert len(apart) == 32 + 496 and pairs.where(~met).count() == 0
+
+
 def test_repeats_equal_removing_every_known_window(docs, texts, empty):
     known: set[bytes] = set()
     want = {}
