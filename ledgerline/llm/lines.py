@@ -76,8 +76,9 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20
     have it, and more than ``max_line_share`` of all.  A document is depleted
     with fewer than ``min_words`` words left, or less than ``min_left_share``.
 
-    Copies aren't boilerplate: documents count as distinct by the lowest hash
-    among their other lines, which copies and near copies of a page share.
+    Documents with the same words in the same order are one.  The first document
+    with a line, and its copies, keep it when it is judged what is left of them:
+    of a page with many near copies one stays.
 
     A null text is empty, a null host is a host.  Rows that repeat an id are
     judged each on its own.  An empty table gives no rows.
@@ -89,40 +90,39 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20
             texts = [t or "" for t in batch.column(1).to_pylist()]
             hosts = batch.column(2).to_pylist()
             lines = [host_lines(t, h & (1 << 64) - 1) for t, h in zip(texts, hosts)]
+            pages = [xxhash.xxh3_64_intdigest(b" ".join(t.lower().encode().split())) - (1 << 63) for t in texts]
             counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *map(pa.array, counts.T.copy()),
+                [batch.column(0), batch.column(2), pa.array(pages, pa.int64()), *map(pa.array, counts.T.copy()),
                  pa.array([list(x) for x in lines], pa.list_(pa.int64())),
                  pa.array([list(x.values()) for x in lines], pa.list_(pa.int64()))],
-                ["doc_id", "host", *COUNTS, "lines", "line_words"])
+                ["doc_id", "host", "page", *COUNTS, "lines", "line_words"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     counted = saved(
         docs.select(id_col, text_col, F.xxhash64(host_col)).mapInArrow(
-            run, f"doc_id {kind}, host bigint, {', '.join(f'{c} bigint' for c in COUNTS)}, "
+            run, f"doc_id {kind}, host bigint, page bigint, {', '.join(f'{c} bigint' for c in COUNTS)}, "
                  "lines array<bigint>, line_words array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "lines")
 
-    lowest = F.array_min("lines")
-    next_lowest = F.array_min(F.array_remove("lines", lowest))
-    lines = (counted.select("host", lowest.alias("low"), next_lowest.alias("next"),
-                            F.explode("lines").alias("line"))
-             .select("host", "line", F.when(F.col("line") == F.col("low"), F.col("next"))
-                     .otherwise(F.col("low")).alias("page")))
-    pages = (lines.distinct().groupBy("host", "line").agg(F.count("*").alias("pages"))
+    pages = (counted.select("host", "page", "row", F.explode("lines").alias("line"))
+             .groupBy("host", "line", "page").agg(F.min("row").alias("row"))
+             .groupBy("host", "line").agg(F.count("*").alias("pages"), F.min_by("page", "row").alias("first"))
              .where(F.col("pages") >= min_line_docs))
     hosts = counted.groupBy("host").agg(F.count("*").alias("docs"))
     common = (pages.join(hosts, "host").where(F.col("pages") > max_line_share * F.col("docs"))
-              .select("line"))
-    words = counted.select("row", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
-    boilerplate = (words.select("row", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n"))
-                   .join(common, "line").groupBy("row").agg(F.sum("n").alias("boilerplate_words")))
-
-    left = F.col("n_words") - F.col("boilerplate_words")
+              .select("line", "first"))
+    words = counted.select("row", "page", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
+    boilerplate = (words.select("row", "page", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n"))
+                   .join(common, "line").groupBy("row")
+                   .agg(F.sum("n").alias("boilerplate_words"),
+                        F.sum(F.when(F.col("page") != F.col("first"), F.col("n")).otherwise(0)).alias("taken")))
+
+    left = F.col("n_words") - F.col("taken")
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
     return (counted.select("row", "doc_id", *COUNTS).join(boilerplate, "row", "left")
-            .fillna(0, ["boilerplate_words"])
+            .fillna(0, ["boilerplate_words", "taken"])
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= min_words)
                         & (left >= min_left_share * F.col("n_words")))

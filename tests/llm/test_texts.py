@@ -207,6 +207,21 @@ def test_boilerplate_is_taken_out_but_copies_are_not(spark):
     assert all(found[200 + i].kept and found[200 + i].boilerplate_words == 0 for i in range(40))
 
 
+def test_several_boilerplate_lines_on_a_page_are_all_taken_out(spark):
+    rnd = random.Random(4)
+    own = lambda n: " ".join(str(rnd.random()) for _ in range(n))
+    shared = [own(8) for _ in range(4)]
+    rows = [(i, "\n".join([*shared, own(20)]), "host") for i in range(60)]
+    rows += [(100 + i, "\n".join([*shared, own(2)]), "host") for i in range(30)]
+    rows += [(200, "\n".join(shared), "host")]
+    near = [own(8) for _ in range(6)]
+    rows += [(300 + i, "\n".join([*near, own(1)]), "host") for i in range(40)]
+    found = {r.doc_id: r for r in lines.quality_rules(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string").coalesce(1)).collect()}
+    assert all(found[i].boilerplate_words == 32 and found[i].kept == (i < 100) for i, *_ in rows if i < 300)
+    assert [i for i in range(300, 340) if found[i].kept] == [300]
+
+
 def test_mix_meets_targets_and_repeats(docs, texts, empty):
     documents, spans = mixing.mix(docs, block_words=16)
     taken = {r.doc_id: r.n for r in spans.groupBy("doc_id").agg({"n_words": "sum"}).toDF("doc_id", "n").collect()}
