@@ -1,7 +1,7 @@
 """Quality rules: counts over one text, and how often its lines recur on its host.
 
 Lines are normalised and hashed; for each host and line the distinct documents
-are counted.  Lines in too many documents of their host are boilerplate.  They
+are counted.  Lines in many documents of their host are boilerplate.  They
 are taken out, and a document of which too little is left is rejected.
 """
 
@@ -65,16 +65,15 @@ def host_lines(text: str, host: int) -> dict[int, int]:
 
 
 def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20,
-                  min_line_docs: int = 20, max_line_share: float = 0.1,
-                  min_left_share: float = 0.3, id_col: str = "doc_id", text_col: str = "text",
-                  host_col: str = "source") -> DataFrame:
+                  min_line_docs: int = 20, min_left_share: float = 0.3, id_col: str = "doc_id",
+                  text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Judge every document; returns its counts, ``base_failed``, ``boilerplate_words`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_pct`` percent of them in repeated windows.  A line is
     boilerplate if at least ``min_line_docs`` distinct documents of its host
-    have it, and more than ``max_line_share`` of all.  A document is depleted
-    with fewer than ``min_words`` words left, or less than ``min_left_share``.
+    have it, however many the host has.  A document is depleted with fewer than
+    ``min_words`` words left, or less than ``min_left_share``.
 
     Documents with the same words in the same order are one.  The first document
     with a line, and its copies, keep it when it is judged what is left of them:
@@ -105,13 +104,10 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20
                  "lines array<bigint>, line_words array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "lines")
 
-    pages = (counted.select("host", "page", "row", F.explode("lines").alias("line"))
-             .groupBy("host", "line", "page").agg(F.min("row").alias("row"))
-             .groupBy("host", "line").agg(F.count("*").alias("pages"), F.min_by("page", "row").alias("first"))
-             .where(F.col("pages") >= min_line_docs))
-    hosts = counted.groupBy("host").agg(F.count("*").alias("docs"))
-    common = (pages.join(hosts, "host").where(F.col("pages") > max_line_share * F.col("docs"))
-              .select("line", "first"))
+    common = (counted.select("host", "page", "row", F.explode("lines").alias("line"))
+              .groupBy("host", "line", "page").agg(F.min("row").alias("row"))
+              .groupBy("host", "line").agg(F.count("*").alias("pages"), F.min_by("page", "row").alias("first"))
+              .where(F.col("pages") >= min_line_docs).select("line", "first"))
     words = counted.select("row", "page", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
     boilerplate = (words.select("row", "page", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n"))
                    .join(common, "line").groupBy("row")

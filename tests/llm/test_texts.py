@@ -222,6 +222,16 @@ def test_several_boilerplate_lines_on_a_page_are_all_taken_out(spark):
     assert [i for i in range(300, 340) if found[i].kept] == [300]
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    rnd = random.Random(6)
+    own = lambda n: " ".join(str(rnd.random()) for _ in range(n))
+    shared = own(9)
+    rows = [(1000 * size + i, f"{shared}\n{own(20)}" if i < 25 else own(20), str(size))
+            for size in (50, 600) for i in range(size)]
+    found = lines.quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert found.where("boilerplate_words = 9").count() == 50
+
+
 def test_mix_meets_targets_and_repeats(docs, texts, empty):
     documents, spans = mixing.mix(docs, block_words=16)
     taken = {r.doc_id: r.n for r in spans.groupBy("doc_id").agg({"n_words": "sum"}).toDF("doc_id", "n").collect()}
