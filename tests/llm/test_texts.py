@@ -168,6 +168,13 @@ def test_repeats_equal_removing_every_known_window(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_at_the_start_of_a_block_after_an_empty_text():
+    text = np.frombuffer(bytes(range(60)), np.uint8)
+    for ends in ([60], [0, 60], [0, 0, 60]):
+        assert repeats.named_grams(text, np.array(ends), 50)["runs"].sum() == 11
+    assert repeats.named_grams(text, np.array([0, 5, 60]), 50)["start"].min() == 5
+
+
 def test_suffix_array_sorts_and_compares():
     rnd = random.Random(2)
     for _ in range(300):
