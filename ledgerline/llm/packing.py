@@ -1,7 +1,10 @@
 """Packs documents into training sequences next to lexically similar ones.
 
+The documents with each token id are counted over all data.  Documents are then
+ordered by their rarest ids that others have too, so that related ones meet
+wherever they are in the input; an id that very many have is split by the next.
 Each task cuts its documents into shards and builds a BM25 inverted index over
-the token ids of each shard.  The document that opens a sequence is the query;
+the token ids of each shard, with the counts of all data.  The document that opens a sequence is the query;
 its best-scoring unused neighbours fill the rest of the window, and what does
 not fit any more opens the next one.  Only the last window of a task can stay
 short; it is cut into sequences whose lengths are powers of two, so no sequence
@@ -11,12 +14,16 @@ needs padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerline.llm.components import saved
 from ledgerline.llm.tokens import encoder
 from ledgerline.session import ship_package
 
@@ -26,14 +33,45 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens"
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
 
+#: By how many of its rarest shared ids a document is ordered.
+KEY_TERMS = 8
+
+
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents."""
+
+    docs: int
+    mean_length: float
+    frequency: np.ndarray  # the number of documents with each token id
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> Corpus:
+        return cls(len(docs), sum(map(len, docs)) / max(len(docs), 1), document_frequency(docs))
+
+
+def document_frequency(docs: list[np.ndarray]) -> np.ndarray:
+    """In how many of the documents each token id is."""
+    return np.bincount(np.concatenate([np.unique(d) for d in docs] or [np.empty(0, np.int64)]))
+
+
+def rarity(corpus: Corpus) -> np.ndarray:
+    """The place of each token id among all, the rarest first; -1 if no or most documents share it."""
+    places = np.full(len(corpus.frequency), -1, np.int64)
+    shared = np.flatnonzero((corpus.frequency > 1) & (corpus.frequency < corpus.docs / 2))
+    places[shared[np.argsort(corpus.frequency[shared], kind="stable")]] = np.arange(len(shared))
+    return places
+
+
 class InvertedIndex:
     """BM25 postings of one shard of documents, given as arrays of token ids.
 
-    Terms in half of the documents or more have no positive weight in BM25, so
-    their postings are left out.
+    Terms in half of the ``corpus`` or more have no positive weight in BM25, so
+    their postings are left out.  By default the shard is the whole corpus.
     """
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None, k1: float = 1.2,
+                 b: float = 0.75) -> None:
+        corpus = corpus or Corpus.of(docs)
         n = self.size = len(docs)
         lengths = np.array([len(d) for d in docs], np.int64)
         owner = np.repeat(np.arange(n), lengths)
@@ -42,13 +80,14 @@ class InvertedIndex:
         term, doc = np.divmod(cells, n)
         first = np.flatnonzero(np.diff(term, prepend=-1))
         df = np.diff(first, append=len(term))
-        idf = np.repeat(np.log((n - df + 0.5) / (df + 0.5)), df)
-        useful = idf > 0
+        known = corpus.frequency[term[first]]
+        rare = known < corpus.docs / 2
+        idf = np.repeat(np.log((corpus.docs - known + 0.5) / (known + 0.5)), df)
+        useful = np.repeat(rare, df)
         self._doc = doc[useful]
-        long = 1 - b + b * lengths / max(lengths.mean(), 1)
+        long = 1 - b + b * lengths / max(corpus.mean_length, 1)
         tf = tf[useful]
         self._weight = idf[useful] * tf * (k1 + 1) / (tf + k1 * long[self._doc])
-        rare = df < n / 2
         self._df = df[rare]
         self._first = np.cumsum(self._df) - self._df
         self._term = np.repeat(np.arange(len(self._df)), self._df)
@@ -65,13 +104,14 @@ class InvertedIndex:
         return np.argsort(-scores, kind="stable")
 
 
-def fill_order(docs: list[np.ndarray], window: int, filled: int) -> Iterator[int]:
+def fill_order(docs: list[np.ndarray], window: int, filled: int,
+               corpus: Corpus | None = None) -> Iterator[int]:
     """The order in which a shard's documents enter the windows.
 
     ``filled`` ids of the current window are taken already.  Whichever document
     opens a window is the query for the neighbours that fill the rest of it.
     """
-    index = InvertedIndex(docs)
+    index = InvertedIndex(docs, corpus)
     unused = np.ones(len(docs), bool)
     neighbours: Iterator[int] = iter(())
     for _ in docs:
@@ -104,15 +144,49 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
     A null text is an empty one, and an empty document still has its end id.
     Rows that repeat an id are packed each on their own.  An empty table gives
     no rows.  Other columns are ignored.  A task holds one shard of
-    ``shard_docs`` documents at a time; nothing is shuffled.
+    ``shard_docs`` documents at a time.
     """
     if window & (window - 1):
         raise ValueError("window must be a power of two")
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, compress = encoder(tokenizer), zstandard.ZstdCompressor(level=1).compress
         end = np.array([end_id], np.uint32)
+        for batch in batches:
+            ids = [np.concatenate((encode(t), end)) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).cast(pa.int64()), pa.array(map(len, ids), pa.int64()),
+                 pa.array([compress(i.tobytes()) for i in ids], pa.binary())], ["doc_id", "n", "ids"])
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            part = document_frequency(_unpacked(batch.column(0)))
+            total, part = (total, part) if len(total) >= len(part) else (part, total)
+            total[:len(part)] += part
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["term", "docs"])
+
+    stored = (saved(docs.select(id_col, text_col).mapInArrow(encoded, "doc_id bigint, n bigint, ids binary"), "ids")
+              .withColumn("row", F.monotonically_increasing_id()))
+    size = stored.agg(F.count("*").alias("docs"), F.avg("n").alias("mean")).first()
+    counts = (stored.select("ids").mapInArrow(frequencies, "term bigint, docs bigint")
+              .groupBy("term").agg(F.sum("docs").alias("docs")).collect())
+    frequency = np.zeros(max((r.term for r in counts), default=0) + 1, np.int64)
+    for r in counts:
+        frequency[r.term] = r.docs
+    corpus = Corpus(size.docs, size.mean or 0.0, frequency)
+    places = rarity(corpus)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(places[i]) for i in _unpacked(batch.column(2))]
+            keys = [f[f >= 0][:KEY_TERMS].astype(">u4").tobytes() for f in found]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())],
+                                             ["doc_id", "row", "ids", "key"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, filled = TaskContext.get().partitionId() << 33, 0
         open_pieces: list[tuple] = []
 
@@ -122,12 +196,11 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
             return piece, start + len(piece[-1]), ids[room:]
 
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1)
+            keys, ids = batch.column(0).to_pylist(), batch.column(1)
             for at in range(0, len(keys), shard_docs):
-                shard = [np.concatenate((encode(t), end))
-                         for t in texts.slice(at, shard_docs).to_pylist()]
+                shard = _unpacked(ids.slice(at, shard_docs))
                 done: list[tuple] = []
-                for d in fill_order(shard, window, filled):
+                for d in fill_order(shard, window, filled, corpus):
                     start, rest = 0, shard[d]
                     while len(rest):
                         piece, start, rest = cut(keys[at + d], start, rest, len(shard[d]),
@@ -148,7 +221,16 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
                     sizes, filled, sequence = sizes[1:], 0, sequence + 1
         yield _rows(done)
 
-    return docs.select(id_col, text_col).mapInArrow(run, PIECES)
+    # Documents with equal keys, such as copies, can be split between tasks by their row.
+    return (stored.select("doc_id", "row", "ids")
+            .mapInArrow(keyed, "doc_id bigint, row bigint, ids binary, key binary")
+            .repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+            .select("doc_id", "ids").mapInArrow(run, PIECES))
+
+
+def _unpacked(ids: pa.Array) -> list[np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(decompress(i), np.uint32) for i in ids.to_pylist()]
 
 
 def _rows(pieces: list[tuple]) -> pa.RecordBatch:

@@ -90,6 +90,19 @@ def test_neighbours_share_words_with_the_seed():
     assert packing.InvertedIndex(docs).ranked(0)[:2].tolist() == [0, 3]
 
 
+def test_related_documents_meet_from_anywhere_in_the_input(spark):
+    rnd = random.Random(8)
+    common = ["the", "and", "of", "to", "in", "is"]
+    topics = ["volcano", "penguin", "guitar", "tractor", "cathedral", "mushroom", "satellite", "dentist"]
+    rows = [(i, " ".join([*rnd.choices(common, k=20), *[f" {topics[i % 8]}"] * 4])) for i in range(128)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1),
+                          tokenizer_definition(name="byte_bpe_50k.json"), window=128, shard_docs=4).collect()
+    found = defaultdict(set)
+    for p in pieces:
+        found[p.sequence_id].add(p.doc_id % 8)
+    assert sum(map(len, found.values())) < 2 * len(found)
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     tokenizer = tokenizer_definition(name="word_bpe_49k.json")
     token_files.write_token_files(docs, tokenizer, f"{scratch}/ids", block_bytes=5000)
