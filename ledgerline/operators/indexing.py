@@ -27,8 +27,9 @@ def prefix_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     """Add ``output``: the sum of ``weight`` over the rows before this one in its group.
 
     Rows are ordered by ``order_cols`` within each group of ``group_cols``; the
-    order must be total (ties would make "before" ambiguous).  With the default
-    weight of 1 the result is the 0-based row number within the group.
+    order must be total (ties would make "before" ambiguous).  Null is a group
+    like others.  With the default weight of 1 the result is the 0-based row
+    number within the group.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -45,9 +46,12 @@ def prefix_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     local = Window.partitionBy("_block", *group_cols).orderBy(*order_cols).rowsBetween(*before)
     block_totals = ranged.groupBy("_block", *group_cols).agg(F.sum("_w").alias("_bt"))
     across = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(*before)
+    keys = ["_block", *group_cols]
     block_start = block_totals.select(
-        "_block", *group_cols, F.coalesce(F.sum("_bt").over(across), F.lit(0)).alias("_start"))
+        *[F.col(c).alias(f"_of{i}") for i, c in enumerate(keys)],
+        F.coalesce(F.sum("_bt").over(across), F.lit(0)).alias("_start"))
+    same_group = [F.col(c).eqNullSafe(F.col(f"_of{i}")) for i, c in enumerate(keys)]
     return (ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
-            .join(block_start, ["_block", *group_cols], "inner")
+            .join(block_start, same_group)
             .withColumn(output, (F.col("_start") + F.col("_local")).cast("bigint"))
-            .drop("_w", "_block", "_local", "_start"))
+            .drop("_w", "_local", "_start", "_block", *[f"_of{i}" for i in range(len(keys))]))
