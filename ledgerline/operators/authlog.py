@@ -76,6 +76,19 @@ def failure_rejects(log: DataFrame) -> DataFrame:
                        .select("host", "seq", "line", "reason"))
 
 
+def dated_failures(log: DataFrame) -> DataFrame:
+    """Every failed-password line with the time it happened and why it is rejected, if it is.
+
+    Columns: ``host, event_time, username, remote_ip, remote_port, line,
+    reason``.  ``reason`` is as in :func:`failure_rejects`, or ``no_time`` for a
+    line without a valid stamp.  Copies are kept: plain files have each line once.
+    """
+    event_time = syslog_event_time(F.col("line"), F.col("received_at"))
+    return parsed_failure_lines(log).withColumn("event_time", event_time).select(
+        "host", "event_time", "username", "remote_ip", "remote_port", "line",
+        F.coalesce("reason", F.when(F.col("event_time").isNull(), F.lit("no_time"))).alias("reason"))
+
+
 def failure_keys(log: DataFrame) -> DataFrame:
     """The narrow form the reports need: ``host, seq, remote_ip, username``, deduplicated.
 

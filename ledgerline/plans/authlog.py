@@ -8,6 +8,7 @@ all eight reports plus the rejected lines.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from ledgerline.functions.authlog import ACCEPTED_PASSWORD_MARKER
 from ledgerline.operators import authlog as ops
 from ledgerline.operators.sketches import approx_distinct, frequent_items
 from ledgerline.session import fresh_dir, require_absent
+from ledgerline.sources.logs import read_log_lines
 from ledgerline.sources.tables import read_auth_log
 
 
@@ -102,6 +104,22 @@ def logins_after_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      ops.timed_attempts(log, ACCEPTED_PASSWORD_MARKER))
 
 
+def text_log_failures(spark: SparkSession, logs: str, file_time: datetime | None = None,
+                      rejects_dir: str | None = None) -> DataFrame:
+    """Failed logins in plain syslog files, one file per host and named after it.
+
+    ``logs`` is a file, a folder or a pattern.  Lines carry neither a year nor a
+    time of receipt: both follow from ``file_time``, by default each file's
+    modification time.  Returns ``host, event_time, username, remote_ip,
+    remote_port``.  Failure lines that do not parse or have no valid stamp are
+    listed with the reason in ``rejects_dir``, which must not exist.
+    """
+    rejects_dir = rejects_dir or fresh_dir(spark, "text-log-rejects")
+    failures = ops.dated_failures(read_log_lines(spark, logs, file_time))
+    failures.where("reason IS NOT NULL").select("host", "line", "reason").write.parquet(rejects_dir)
+    return failures.where("reason IS NULL").drop("line", "reason")
+
+
 def approx_distinct_users_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact attempts and an HLL++ estimate of distinct account names per address."""
     failures = ops.failure_keys(read_auth_log(spark, tables_dir))

@@ -92,8 +92,7 @@ def mail_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     files = read_mail_files(spark, tables_dir)
     msgs = ops.messages(files)
     stop = load_stop_words(spark, tables_dir)
-    textfiles.write_texts(ops.mailbox_corpus(ops.cleaned_messages(msgs, stop)),
-                          f"{out_dir}/corpora", overwrite=overwrite)
+    textfiles.write_joined_texts(ops.cleaned_messages(msgs, stop), f"{out_dir}/corpora", overwrite=overwrite)
     (ops.unreadable_files(files).write.mode("overwrite" if overwrite else "errorifexists")
      .parquet(f"{out_dir}/rejects"))
     return ops.mailbox_stats(msgs).drop("total_bytes")
@@ -102,8 +101,8 @@ def mail_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def read_mailbox_corpora(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each mailbox corpus to its own file, then read the files back whole."""
     out_dir = out_dir or fresh_dir(spark, "corpora")
-    textfiles.write_texts(mailbox_corpus(spark, tables_dir), out_dir)
-    return textfiles.read_texts(spark, out_dir)
+    textfiles.write_joined_texts(_cleaned(spark, tables_dir), out_dir)
+    return textfiles.read_texts(spark, out_dir, separator=" ")
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 def read_log_lines(spark: SparkSession, path: str, received_at: datetime | None = None) -> DataFrame:
     """Syslog files as ``host, seq, received_at, line``.
 
-    ``host`` is the file the line came from and ``seq`` a per-line id, so
-    every line counts once.  ``received_at`` is the given time, by default when
+    ``host`` is the name of the file the line came from and ``seq`` a per-line
+    id, so every line counts once.  ``received_at`` is the given time, by default when
     the file was last modified.  Only a line feed ends a line.  Reading a missing
     path fails before any work.
     """
     received = F.col("_metadata.file_modification_time") if received_at is None else F.lit(received_at)
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("host"),
+        F.col("_metadata.file_name").alias("host"),
         F.monotonically_increasing_id().alias("seq"),
         received.cast("timestamp").alias("received_at"),
         F.col("value").alias("line"))

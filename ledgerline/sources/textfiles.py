@@ -8,7 +8,7 @@ can never double a file by appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import numeric
@@ -24,16 +24,31 @@ def write_texts(texts: DataFrame, out_dir: str, key: str = "mailbox", text: str
     texts.select(key, text).write.mode(_mode(overwrite)).partitionBy(key).text(out_dir)
 
 
+def write_joined_texts(texts: DataFrame, out_dir: str, key: str = "mailbox", order: str = "message_id",
+                       text: str = "text", separator: str = " ", overwrite: bool = False) -> None:
+    """Write one file per group holding its texts in ``order``, each followed by ``separator``.
+
+    Rows are sorted and streamed into the files, so no group's text is ever one
+    value.  Empty texts are left out; a group with no other still gets a file.
+    """
+    empty = F.col(text) == ""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(empty, order))
+    # The key as a column without nulls: else the writer sorts once more, by key alone.
+    (texts.select(F.coalesce(key, F.lit("")).alias(key), order, text).withColumn("place", place)
+     .where(~empty | (F.col("place") == 1)).select(key, text)
+     .write.mode(_mode(overwrite)).partitionBy(key).option("lineSep", separator).text(out_dir))
+
+
 def read_texts(spark: SparkSession, in_dir: str, key: str = "mailbox",
-               text: str = "text") -> DataFrame:
-    """Read each file whole as ``key, text``, removing the newline the writer added.
+               text: str = "text", separator: str = "\n") -> DataFrame:
+    """Read each file whole as ``key, text``, removing the last separator the writer added.
 
     Files are never split into lines, so a text containing newlines comes back
     unchanged.
     """
     raw = spark.read.schema(f"value string, {key} string").text(in_dir, wholetext=True)
     value = F.col("value")
-    unterminated = F.when(value.endswith("\n"), F.expr("substr(value, 1, char_length(value) - 1)"))
+    unterminated = F.when(value.endswith(separator), F.left(value, F.char_length(value) - len(separator)))
     return raw.select(key, unterminated.otherwise(value).alias(text))
 
 

@@ -3,7 +3,11 @@ report on the test tables, and the laws that tie the reports together."""
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, rows_of
@@ -142,3 +146,28 @@ def test_heavy_hitters_small_capacity_bound(spark):
     got = {r.item: r.estimate for r in frequent_items(df, "item", 0.04, 0.02, 0.01).collect()}
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 3000) <= 30 and abs(got["warm"] - 500) <= 5
+
+
+def test_failures_in_plain_log_files(spark, scratch):
+    # Made-up syslog lines around a new year, some of them damaged.
+    line = lambda stamp, rest: f"{stamp} h sshd[1]: Failed password for {rest}"
+    web = [line("Dec 31 23:59:58", "root from 192.0.2.1 port 1 ssh2"), line("Jan  2 00:00:01", "ann from 192.0.2.1 port 2 ssh2"),
+           line("Jan  3 00:00:00", "early from 192.0.2.1 port 2 ssh2"), line("Feb 30 00:00:00", "root from 192.0.2.1 port 3 ssh2"),
+           line("Jan  1 00:00:00", "nobody"), "", "Jan  1 00:00:02 h CRON[2]: session opened"]
+    db = [line("Jan  1 10:00:00", "invalid user x\ry from 192.0.2.9 port 4 ssh2")] * 2
+    os.mkdir(f"{scratch}/logs")
+    for name, lines in {"web.example": web, "db.example": db}.items():
+        with open(f"{scratch}/logs/{name}", "w", newline="") as file:
+            file.write("".join(f"{text}\n" for text in lines))
+    found = plans.text_log_failures(spark, f"{scratch}/logs", datetime(2026, 1, 1, 12), f"{scratch}/rejects")
+    utc = found.withColumn("event_time", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"))
+    assert sorted(map(tuple, utc.collect())) == [
+        ("db.example", "2026-01-01 10:00:00", "x\ry", "192.0.2.9", "4")] * 2 + [
+        ("web.example", "2025-01-03 00:00:00", "early", "192.0.2.1", "2"),
+        ("web.example", "2025-12-31 23:59:58", "root", "192.0.2.1", "1"),
+        ("web.example", "2026-01-02 00:00:01", "ann", "192.0.2.1", "2")]
+    rejects = spark.read.parquet(f"{scratch}/rejects").select("host", "reason").collect()
+    assert sorted(map(tuple, rejects)) == [("web.example", "no_from"), ("web.example", "no_time")]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        plans.text_log_failures(spark, f"{scratch}/missing", rejects_dir=f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")

@@ -120,7 +120,7 @@ def test_cleaning_job_writes_corpora(spark, sf001, scratch):
     out = f"{scratch}/job"
     stats = plans.mail_cleaning_job(spark, sf001, out_dir=out)
     assert_same_rows(stats, sql.MAILBOX_STATS_SQL, sf001)
-    assert_same_rows(textfiles.read_texts(spark, f"{out}/corpora"), sql.MAILBOX_CORPUS_SQL, sf001)
+    assert_same_rows(textfiles.read_texts(spark, f"{out}/corpora", separator=" "), sql.MAILBOX_CORPUS_SQL, sf001)
     with pytest.raises(Exception):
         plans.mail_cleaning_job(spark, sf001, out_dir=out)
 
@@ -140,6 +140,16 @@ def test_text_round_trip_edge_values(spark, scratch):
     assert sorted(textfiles.read_texts(spark, f"{scratch}/t").collect()) == sorted(df.collect())
 
 
+def test_texts_stream_into_one_file_per_group_in_order(spark, scratch):
+    # Made-up messages: some empty, a group with nothing else, and lines inside a text.
+    rows = [("a", i, f"m{i}" if i % 3 else "") for i in range(200)] + [("b", 1, ""), ("b", 2, ""), ("c", 1, "x\ny ")]
+    df = spark.createDataFrame(rows, "mailbox string, message_id int, text string").repartition(7, "message_id")
+    textfiles.write_joined_texts(df, f"{scratch}/t")
+    found = dict(textfiles.read_texts(spark, f"{scratch}/t", separator=" ").collect())
+    assert found == {"a": " ".join(f"m{i}" for i in range(200) if i % 3), "b": "", "c": "x\ny "}
+    assert spark.read.text(f"{scratch}/t").select("_metadata.file_path").distinct().count() == 3
+
+
 def test_feature_files_round_trip(spark, sf001, scratch):
     out = f"{scratch}/f"
     feats = plans.word_feature_job(spark, sf001, out_dir=out)
