@@ -171,7 +171,7 @@ def message_topics(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
 
     Returns every word's rank and weight in each topic: ``topic, rank, word, weight``.
     """
-    return lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed).topics(spark)
+    return lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed).topics()
 
 
 def message_lda_job(spark: SparkSession, tables_dir: str, seed: int = SEED,
@@ -179,12 +179,12 @@ def message_lda_job(spark: SparkSession, tables_dir: str, seed: int = SEED,
     """The whole topic job over messages: fit three topics by expectation maximisation,
     save the model, reload and check it, and return every word's occurrences in each topic."""
     path = out_dir or fresh_dir(spark, "message-lda")
-    fitted = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed, optimizer="em")
+    fitted = lda.fit_corpus_topics(_message_documents(spark, tables_dir), seed=seed)
     fitted.save(path)
-    loaded = lda.CorpusTopics.load_em(path)
-    if not np.allclose(loaded.model.topicsMatrix().toArray(), fitted.model.topicsMatrix().toArray()):
+    loaded = lda.CorpusTopics.load(spark, path)
+    if not fitted.terms.exceptAll(loaded.terms).isEmpty() or fitted.terms.count() != loaded.terms.count():
         raise RuntimeError("the reloaded topic model differs from the saved one")
-    return loaded.occurrences(spark)
+    return loaded.occurrences()
 
 
 def message_topic_mixture(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -192,9 +192,5 @@ def message_topic_mixture(spark: SparkSession, tables_dir: str, seed: int = SEED
 
     Messages without long words have no mixture and no row.
     """
-    from pyspark.ml.functions import vector_to_array
-
     documents = _message_documents(spark, tables_dir)
-    mixtures = lda.fit_corpus_topics(documents, seed=seed).mixtures(documents)
-    return mixtures.select(F.col("doc_id").alias("message_id"),
-                           vector_to_array("topicDistribution").alias("mixture"))
+    return lda.fit_corpus_topics(documents, seed=seed).mixtures(documents).withColumnRenamed("doc_id", "message_id")

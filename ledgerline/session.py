@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a session running these jobs should carry.  AQE re-plans joins and
 #: coalesces small shuffle partitions at run time, and splits skewed join
@@ -69,6 +69,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the checkpoint folder and read back: made once, with no lineage behind it."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def require_absent(spark: SparkSession, paths: Iterable[str]) -> None:
     """Fail if one of ``paths`` exists, so that a job with several outputs writes all or none."""
     sc = spark.sparkContext

@@ -161,14 +161,38 @@ def test_message_topic_model_keeps_rare_words_and_reloads(spark, scratch):
     rows = [(i, ["budget", "meeting"] if i % 2 else ["garden", "flowers"]) for i in range(20)] + [(99, ["lonely"]), (100, [])]
     docs = spark.createDataFrame(rows, "doc_id int, words array<string>")
     fitted = lda.fit_corpus_topics(docs)
-    topics = rows_of(fitted.topics(spark))
+    topics = rows_of(fitted.topics())
     assert sorted(r[0] for r in topics if r[2] == "lonely" and r[3] > 0) == [0, 1, 2]
+    assert sorted(r[:2] for r in topics) == [(t, rank) for t in range(3) for rank in range(1, 6)]
     fitted.save(f"{scratch}/model")
-    again = lda.CorpusTopics.load(f"{scratch}/model")
-    assert rows_of(again.topics(spark)) == topics
+    again = lda.CorpusTopics.load(spark, f"{scratch}/model")
+    assert rows_of(again.topics()) == topics
     assert again.mixtures(docs).count() == 21
 
 
+def test_topic_rounds_equal_one_matrix_however_documents_are_partitioned(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    words = [f"word{i}" for i in range(12)]
+    rows = [(d, rng.choice(words[4 * (d % 3):4 * (d % 3) + 5] if d % 3 < 2 else words, 30).tolist()) for d in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id int, words array<string>")
+    models = [lda.fit_corpus_topics(docs.repartition(n), iterations=5, alpha=1.5, block_words=60) for n in (2, 3)]
+    two, three = ({r.word: r.counts for r in m.terms.collect()} for m in models)
+    assert two.keys() == three.keys()
+    assert all(np.allclose(two[w], three[w], atol=1e-9) for w in two)
+    assert all(abs(sum(two[w]) - sum(ws.count(w) for _, ws in rows)) < 1e-6 for w in two)
+
+    # In a single block the start is that of the whole matrix, whose cells come in the same order.
+    counts = np.array([[ws.count(w) for w in sorted(words)] for _, ws in rows], float)
+    start = np.random.default_rng([1, 0])
+    with monkeypatch.context() as patched:
+        patched.setattr(np.random, "default_rng", lambda _: start)
+        want = lda.em_topics(counts, 3, 5, 1.5, 1.1, seed=0)
+    found = {r.word: r.counts for r in lda.fit_corpus_topics(docs, iterations=5, alpha=1.5).terms.collect()}
+    assert np.allclose([found[w] for w in sorted(words)], want)
+    empty = lda.fit_corpus_topics(docs.limit(0))
+    assert empty.topics().count() == empty.mixtures(docs).count() == 0
+
+
 def test_single_model_over_all_mailboxes(spark, sf001, scratch):
     rows = plans.kmeans_all_mailboxes(spark, sf001, path=f"{scratch}/all").collect()
     n_points = plans._points(spark, sf001).count()
