@@ -48,7 +48,7 @@ def run_failure_counts(spark: SparkSession, log_stream: DataFrame, key: str, pat
         "host", "seq", "received_at", "line", "remote_ip", "username", "reason")
     failures = parsed.where(F.col("reason").isNull()).dropDuplicates(ops.FAILURE_KEY)
     counts = failures.groupBy(key).agg(F.count(F.lit(1)).alias("attempts"))
-    queries = [sinks.start_versioned_upserts(counts, paths.counts, paths.checkpoint(f"by_{key}"))]
+    queries = [sinks.start_versioned_upserts(counts, paths.counts, paths.checkpoint(f"by_{key}"), [key])]
     if with_rejects:
         rejects = parsed.where(F.col("reason").isNotNull()).dropDuplicates(ops.FAILURE_KEY)
         queries.append(sinks.start_batches(rejects.select("host", "seq", "line", "reason"),
@@ -67,7 +67,8 @@ def run_hourly_counts(spark: SparkSession, log_stream: DataFrame, paths: StreamP
               .where(F.col("event_time").isNotNull())
               .groupBy("remote_ip", F.date_trunc("hour", "event_time").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("attempts")))
-    sinks.run_to_end(sinks.start_versioned_upserts(hourly, paths.counts, paths.checkpoint("hourly")))
+    sinks.run_to_end(sinks.start_versioned_upserts(hourly, paths.counts, paths.checkpoint("hourly"),
+                                                   ["remote_ip", "hour_start"]))
     return sinks.read_latest(spark, paths.counts, ["remote_ip", "hour_start"], ["attempts"],
                              "remote_ip string, hour_start timestamp, attempts bigint")
 
@@ -108,7 +109,7 @@ def run_attack_sessions(spark: SparkSession, log_stream: DataFrame, paths: Strea
                 .select("host", "seq", "remote_ip", event_time.alias("event_time"))
                 .where(F.col("event_time").isNotNull()).dropDuplicates(ops.FAILURE_KEY))
     sinks.run_to_end(sinks.start_versioned_upserts(
-        ops.attempts_per_second(failures), paths.counts, paths.checkpoint("seconds")))
+        ops.attempts_per_second(failures), paths.counts, paths.checkpoint("seconds"), ["remote_ip", "event_time"]))
     per_second = sinks.read_latest(spark, paths.counts, ["remote_ip", "event_time"], ["attempts"],
                                    "remote_ip string, event_time timestamp, attempts bigint")
     sessions = ops.sessions_of(ops.session_starts(per_second, gap_seconds))

@@ -27,7 +27,8 @@ def run_word_counts(spark: SparkSession, files_stream: DataFrame, stop_words: Se
     """Consume the available files and return ``mailbox, word, word_count``."""
     cleaned = mail_ops.cleaned_messages(mail_ops.messages(files_stream), stop_words)
     counts = voc.word_counts(voc.long_words(voc.tokens(cleaned)))
-    sinks.run_to_end(sinks.start_versioned_upserts(counts, paths.counts, paths.checkpoint("words")))
+    sinks.run_to_end(sinks.start_versioned_upserts(counts, paths.counts, paths.checkpoint("words"),
+                                                   ["mailbox", "word"]))
     return sinks.read_latest(spark, paths.counts, ["mailbox", "word"], ["word_count"],
                              "mailbox string, word string, word_count bigint")
 

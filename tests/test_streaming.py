@@ -102,3 +102,40 @@ def test_incremental_load_runs(spark, sf001, scratch):
     assert_same_rows(table, authlog_sql.PARSE_FAILED_LOGINS_SQL, sf001)
     again = stream.run_incremental_load(spark, sinks.stream_folder(spark, landing, schema, 1), paths)
     assert again.count() == table.count()
+
+
+def test_snapshots_replace_old_batches_in_reads(spark, scratch):
+    # Made-up counts: every batch raises the count of one of three keys.
+    sink, schema = f"{scratch}/counts", "k string, n bigint"
+    read = lambda: dict(sinks.read_latest(spark, sink, ["k"], ["n"], schema).collect())
+    opened = lambda: {f.rsplit("/", 2)[1] for f in sinks._versions(spark, sink).inputFiles()}
+    assert read() == {}
+    want = {}
+    for batch in range(8):
+        want["abc"[batch % 3]] = batch
+        rows = spark.createDataFrame([("abc"[batch % 3], batch)], schema)
+        sinks._batch_writer(sink)(rows, batch)
+        if batch == 2:
+            sinks.write_snapshot(spark, sink, ["k"], batch)
+        assert read() == want
+    assert opened() == {"upto=2", *(f"batch={b}" for b in range(3, 8))}
+    sinks.write_snapshot(spark, sink, ["k"], 7)
+    assert opened() == {"upto=7"} and read() == want
+    os.remove(f"{sink}-snapshots/upto=7/_SUCCESS")  # as if the job had stopped while writing it
+    assert "upto=2" in opened() and read() == want
+    sinks.write_snapshot(spark, sink, ["k"], 7)
+    assert opened() == {"upto=7"} and read() == want
+
+
+def test_streams_take_snapshots_as_they_go(spark, scratch):
+    # Made-up log rows, one file and so one batch at a time.
+    line = "Jan  1 00:00:00 h sshd[1]: Failed password for root from 192.0.2.{} port 1 ssh2"
+    schema = "host string, seq bigint, received_at timestamp, line string"
+    for i in range(7):
+        spark.createDataFrame([("h", i, None, line.format(i % 2))], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    rows = sinks.stream_folder(spark, f"{scratch}/in", schema, 1)
+    counts = stream.ops.parsed_failure_lines(rows).groupBy("remote_ip").count()
+    sinks.run_to_end(sinks.start_versioned_upserts(counts, f"{scratch}/out", f"{scratch}/ck", ["remote_ip"], snapshot_every=3))
+    assert sinks._complete(spark, f"{scratch}/out-snapshots", "upto") == [2, 5]
+    found = sinks.read_latest(spark, f"{scratch}/out", ["remote_ip"], ["count"], "remote_ip string, count bigint")
+    assert dict(found.collect()) == {"192.0.2.0": 4, "192.0.2.1": 3}
