@@ -19,6 +19,17 @@ def saved(df: DataFrame, label: str = "step") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def lowest_hashes(rows: DataFrame, key: str, size: int, of: int) -> DataFrame:
+    """The ``size`` rows with the lowest hash of ``key``, out of a table of about ``of`` rows.
+
+    Only rows below a threshold four times as high as needed are sorted, so
+    what reaches the sorting task does not grow with the input or its tasks.
+    """
+    value, share = F.xxhash64(key), min(4 * size / max(of, 1), 1.0)
+    limit = min(int(-(1 << 63) + share * (1 << 64)), (1 << 63) - 1)
+    return rows.where(value <= limit).orderBy(value, key).limit(size)
+
+
 def in_blocks(members: DataFrame, key: str, member: str, size: int) -> DataFrame:
     """Deal the members of each ``key`` to comparisons of two blocks of about ``size``.
 

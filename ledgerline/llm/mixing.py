@@ -4,7 +4,9 @@ Every source's words, in document order, are packed into blocks of fixed length.
 The mix is a list of output shards with a fixed number of slots.  Per shard, a
 multinomial draw says how many slots each source fills; a source's n-th slot
 over all shards takes the block that a pseudorandom permutation of the source's blocks
-puts at n, with another permutation for every pass over the source.
+puts at n, with another permutation for every pass over the source.  What is
+left of a source behind its last whole block ends every pass, and the last slot
+takes only as many words as the target still needs.
 """
 
 from __future__ import annotations
@@ -27,9 +29,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Sources are a setting of the mix: their totals are gathered, up to this many.
 MAX_SOURCES = 10_000
 
-#: Larger mixes get larger shards, not more.
-MAX_SHARDS = 2_000
-
 #: Slots whose blocks are looked up at once.
 STEP = 1 << 18
 
@@ -53,19 +52,31 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats:
     return targets
 
 
-def shard_counts(quotas: np.ndarray, slots: int, seed: int) -> Iterator[np.ndarray]:
-    """Multinomial draws of source counts, one per output shard of ``slots`` slots.
+def drawn(left: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """A multinomial draw of ``size`` slots with the odds of what is ``left``, and no more than that."""
+    counts = np.zeros_like(left)
+    while missing := size - int(counts.sum()):
+        rest = left - counts
+        counts += np.minimum(rng.multinomial(missing, rest / rest.sum()), rest)
+    return counts
+
 
-    Each draw has the odds of what is left of the quotas, so all are used up.
+def shard_draw(quotas: np.ndarray, slots: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many slots of each source are in earlier shards, and how many in this one.
+
+    Draws halve the range of shards until one is left, so that any task can work
+    out any shard, and all shards together use up the quotas.
     """
-    rng, left = np.random.default_rng(seed), quotas.copy()
-    while total := int(left.sum()):
-        counts, size = np.zeros_like(left), min(slots, total)
-        while missing := size - int(counts.sum()):
-            rest = left - counts
-            counts += np.minimum(rng.multinomial(missing, rest / rest.sum()), rest)
-        left -= counts
-        yield counts
+    before, left = np.zeros_like(quotas), quotas
+    low, high = 0, -(-int(quotas.sum()) // slots)
+    while high - low > 1:
+        middle = (low + high) // 2
+        part = drawn(left, (middle - low) * slots, np.random.default_rng([seed, low, high]))
+        if shard < middle:
+            left, high = part, middle
+        else:
+            before, left, low = before + part, left - part, middle
+    return before, left
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3,
@@ -78,7 +89,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     for every row.  ``spans`` lists what the mix takes: ``shard, slot, doc_id,
     pass, first_word, n_words``.  A document without words has no spans; an
     empty table gives two empty ones.  Ids name documents: where rows repeat an
-    id, their order within the source is by size.
+    id, their order within the source is by size.  A shard has ``shard_slots``
+    slots of ``block_words`` words, the last one fewer.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -92,14 +104,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     sizes = [r.n for r in totals]
     share = [weights[i % len(weights)] for i in range(len(sizes))]
     targets = source_targets(sizes, share, max_repeats)
-    blocks = np.array([-(-n // block_words) for n in sizes], np.int64)
-    quotas = np.array([min(round(t / block_words), max_repeats * int(b))
-                       for t, b in zip(targets, blocks)], np.int64)
-    names = spark.createDataFrame(
-        [(r.source, i, r.n, t, int(b)) for i, (r, t, b) in enumerate(zip(totals, targets, blocks))],
-        "source string, k int, source_size bigint, target double, blocks bigint")
+    names = spark.createDataFrame([(r.source, i, r.n, t) for i, (r, t) in enumerate(zip(totals, targets))],
+                                  "source string, k int, source_size bigint, target double")
     documents = (sized.join(F.broadcast(names), sized.source.eqNullSafe(names.source))
-                 .select("doc_id", "k", "size", "source_size", "target", "blocks"))
+                 .select("doc_id", "k", "size", "source_size", "target"))
 
     placed = prefix_offsets(documents.where("size > 0").select("doc_id", "k", "size"),
                             ["k"], ["doc_id", "size"], F.col("size"))
@@ -108,19 +116,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
               .withColumn("from", F.greatest(F.col("block") * block_words, "offset"))
               .withColumn("to", F.least((F.col("block") + 1) * block_words, F.col("offset") + F.col("size")))
               .select("k", "block", "doc_id", (F.col("from") - F.col("offset")).alias("first_word"),
-                      (F.col("to") - F.col("from")).alias("n_words")))
-
-    taken, rows = np.zeros(len(sizes), np.int64), []
-    shard_slots = max(shard_slots, -(-int(quotas.sum()) // MAX_SHARDS))
-    for shard, counts in enumerate(shard_counts(quotas, shard_slots, seed)):
-        rows += [(shard, k, int(taken[k]), int(c), int(blocks[k])) for k, c in enumerate(counts) if c]
-        taken += counts
-    draws = spark.createDataFrame(rows, "shard int, k int, first bigint, n bigint, blocks bigint")
-    slots = draws.repartition(F.col("shard"), F.col("k")).mapInPandas(
-        lambda frames: _slots(frames, seed),
-        "shard int, slot bigint, k int, pass int, block bigint")
-    spans = slots.join(pieces, ["k", "block"]).select(
-        "shard", "slot", "doc_id", "pass", "first_word", "n_words")
+                      (F.col("to") - F.col("from")).alias("n_words"),
+                      (F.col("from") - F.col("block") * block_words).alias("at")))
+
+    plan = _Plan(np.array(sizes, np.int64), np.array([round(t) for t in targets], np.int64), block_words, seed)
+    shards = -(-int(plan.quotas.sum()) // shard_slots)
+    slots = spark.range(shards).repartition("id").mapInPandas(
+        lambda frames: plan.slots(frames, shard_slots), "shard bigint, slot bigint, k int, pass int, block bigint, words int")
+    # Spark takes the slots for as small as the list of shards: without the hint it broadcasts them.
+    spans = slots.hint("merge").join(pieces, ["k", "block"]).where("at < words").select(
+        "shard", "slot", "doc_id", "pass", "first_word", F.least("n_words", F.col("words") - F.col("at")).alias("n_words"))
     return documents.select("doc_id", "size", "source_size", "target"), spans
 
 
@@ -132,9 +137,10 @@ def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str =
     from :func:`mix` with the same ``id_col``, whose values must be unique.
     """
     ship_package(docs.sparkSession)
-    taken = spans.groupBy(F.col("doc_id").alias(id_col), "pass").agg(
+    taken = spans.groupBy("doc_id", "pass").agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"))
     columns, at = docs.columns, docs.columns.index(text_col)
+    numbered = [f"_{i}" for i in range(len(columns))]  # no name of a column of ``docs`` matters
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = re.compile(WORD)
@@ -144,7 +150,8 @@ def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str =
             rows = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays(rows, columns)
 
-    return docs.join(taken, id_col).select(*columns, "spans").mapInArrow(cut, docs.schema)
+    return (docs.toDF(*numbered).join(taken, F.col(numbered[columns.index(id_col)]) == F.col("doc_id"))
+            .select(*numbered, "spans").mapInArrow(cut, docs.schema))
 
 
 def _words_in(word: re.Pattern, text: str, spans: list[dict]) -> str:
@@ -161,16 +168,34 @@ def _words_in(word: re.Pattern, text: str, spans: list[dict]) -> str:
     return " ".join(text[places[first][0]:places[end - 1][1]] for first, end in runs)
 
 
-def _slots(frames: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """The block behind every slot of the given draws."""
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            for first in range(row.first, row.first + row.n, STEP):
-                nth = np.arange(first, min(first + STEP, row.first + row.n))
-                passes = nth // row.blocks
-                key = seed + 1000 * row.k + passes
-                yield pd.DataFrame({"shard": row.shard, "slot": nth, "k": row.k, "pass": passes,
-                                    "block": permuted(nth % row.blocks, row.blocks, key)})
+class _Plan:
+    """Which words of each source every slot takes."""
+
+    def __init__(self, sizes: np.ndarray, targets: np.ndarray, block_words: int, seed: int) -> None:
+        self.block_words, self.seed = block_words, seed
+        self.whole, self.rest = sizes // block_words, sizes % block_words
+        self.per_pass = self.whole + (self.rest > 0)
+        passes, self.last_pass = np.divmod(targets, np.maximum(sizes, 1))  # whole passes, and words after them
+        self.quotas = passes * self.per_pass + -(-self.last_pass // block_words)
+
+    def slots(self, frames: Iterator[pd.DataFrame], shard_slots: int) -> Iterator[pd.DataFrame]:
+        """The slots of the given shards."""
+        for shard in (int(s) for f in frames for s in f["id"]):
+            before, counts = shard_draw(self.quotas, shard_slots, shard, self.seed)
+            for k in np.flatnonzero(counts).tolist():
+                for first in range(before[k], before[k] + counts[k], STEP):
+                    yield self._rows(shard, k, np.arange(first, min(first + STEP, before[k] + counts[k])))
+
+    def _rows(self, shard: int, k: int, nth: np.ndarray) -> pd.DataFrame:
+        passes, place = np.divmod(nth, self.per_pass[k])
+        block = np.full(len(nth), self.whole[k])
+        inner = place < self.whole[k]
+        block[inner] = permuted(place[inner], int(self.whole[k]), self.seed + 1000 * k + passes[inner])
+        words = np.where(inner, self.block_words, self.rest[k])
+        if self.last_pass[k]:
+            last = nth == self.quotas[k] - 1
+            words[last] = self.last_pass[k] - self.block_words * place[last]
+        return pd.DataFrame({"shard": shard, "slot": nth, "k": k, "pass": passes, "block": block, "words": words})
 
 
 def permuted(index: np.ndarray, n: int, key: np.ndarray) -> np.ndarray:

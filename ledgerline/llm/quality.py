@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import lowest_hashes
 from ledgerline.session import ship_package
 
 FEATURES = ["log_words", "word_bytes", "distinct_words", "repeated_pairs", "symbols", "bars",
@@ -115,12 +116,13 @@ def learn_quality(described: DataFrame, labels: DataFrame, sample_docs: int = 10
     if not prior:
         return None
 
-    def sample(rows: DataFrame) -> np.ndarray:
-        lowest = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    def sample(rows: DataFrame, of: int) -> np.ndarray:
+        lowest = lowest_hashes(rows, "doc_id", sample_docs, of)
         return np.array([r.features for r in lowest.select("features").collect()]).reshape(-1, len(FEATURES))
 
-    positive = sample(described.join(known.where("quality = 1"), "doc_id"))
-    return fit(positive, sample(described), min(prior, 0.99)) if len(positive) else None
+    good = known.where("quality = 1")
+    positive = sample(described.join(good, "doc_id"), good.count())
+    return fit(positive, sample(described, described.count()), min(prior, 0.99)) if len(positive) else None
 
 
 def score_quality(described: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -37,7 +37,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     documents, spans = mixing.mix(_documents(spark, tables_dir))
-    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("shard").alias("first_shard"))
     return documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
 
 

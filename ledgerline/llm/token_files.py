@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import lowest_hashes
 from ledgerline.llm.tokens import encoder
 from ledgerline.session import ship_package
 
@@ -61,9 +62,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 2000,
             trained = b""
         yield pa.RecordBatch.from_pydict({"dictionary": pa.array([trained], pa.binary())})
 
-    sample = (docs.select("doc_id", "text").where(F.length("text").between(1, 20_000))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-              .select("text").coalesce(1))
+    texts = docs.select("doc_id", "text").where(F.length("text").between(1, 20_000))
+    sample = lowest_hashes(texts, "doc_id", sample_docs, of=docs.count()).select("text").coalesce(1)
     rows = sample.mapInArrow(train, "dictionary binary").collect()
     return bytes(rows[0].dictionary) if rows else b""
 
@@ -85,7 +85,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         compress = _compressor(trained, level)
-        shard, shard_start = TaskContext.get().partitionId(), 0
+        shard, shard_start, held = TaskContext.get().partitionId(), 0, 0
         keys: list = []
         lengths: list[int] = []
         ids: list[np.ndarray] = []
@@ -93,7 +93,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         def block() -> pa.RecordBatch:
             kind = np.dtype("<u2" if max(int(i.max()) for i in ids) < 1 << 16 else "<u4")
             frames = [compress(i.astype(kind).tobytes()) for i in ids]
-            row = [shard, shard_start, sum(lengths), keys[0], keys[-1], digest, kind.itemsize,
+            row = [shard, shard_start, held, keys[0], keys[-1], digest, kind.itemsize,
                    keys, lengths, np.cumsum([len(f) for f in frames]), b"".join(frames)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], f.type) for v, f in zip(row, _BLOCKS)], schema=_BLOCKS)
@@ -103,10 +103,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                 ids.append(np.append(encode(text.as_py()), np.uint32(end_id)))
                 keys.append(key)
                 lengths.append(len(ids[-1]))
-                if 2 * sum(lengths[-1:]) + 2 * (held := sum(lengths)) > block_bytes:
+                held += lengths[-1]
+                if 2 * lengths[-1] + 2 * held > block_bytes:
                     yield block()
                     shard_start += held
-                    keys, lengths, ids = [], [], []
+                    keys, lengths, ids, held = [], [], [], 0
         if ids:
             yield block()
 

@@ -46,13 +46,26 @@ def tokenizer_definition(path: str | None = None, name: str = "") -> str:
 def encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     """A function from a text (null: empty) to its ids as unsigned 32-bit integers.
 
-    Strings that look like special tokens are ordinary text.
+    The ids are those of the ``tokenizers`` library's ``encode`` without added
+    special tokens: a string in the text that is one itself gets its id.
     """
     parts = json.loads(definition)
+    special = {token["content"] for token in parts["added_tokens"]}
+    fast, library = _fast_encoder(definition, parts, special), Tokenizer.from_str(definition)
+
+    def encode(text: str | None) -> np.ndarray:
+        if text and any(token in text for token in special):
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast(text)
+
+    return encode
+
+
+def _fast_encoder(definition: str, parts: dict, special: set[str]) -> Callable[[str | None], np.ndarray]:
+    """The same ids for texts without special tokens, in less time."""
     if parts["model"].get("end_of_word_suffix"):
         ids_of = _Words(definition).__getitem__
         return lambda text: np.frombuffer(b"".join(map(ids_of, _words(text or ""))), np.uint32)
-    special = {token["content"] for token in parts["added_tokens"]}
     to_byte = {char: byte for byte, char in _byte_characters().items()}
     ranks = {bytes(map(to_byte.__getitem__, map(ord, token))): rank
              for token, rank in parts["model"]["vocab"].items() if token not in special}

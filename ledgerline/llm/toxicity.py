@@ -103,12 +103,28 @@ def _distinct(texts: list[str]) -> list[str]:
     return kept
 
 
+def harmless_phrases(weights: dict[str, float], bad: list[str], good: list[str]) -> list[str]:
+    """Two-word phrases around listed terms that clean texts use and toxic ones never do.
+
+    ``bad`` and ``good`` are folded texts; a phrase needs two clean ones.
+    """
+    def phrases(text: str) -> set[str]:
+        words = text.split()
+        listed = [any(f" {w} "[:n] in weights for n in range(4, len(w) + 3)) for w in words]
+        return {f"{a} {b}" for a, b, x, y in zip(words, words[1:], listed, listed[1:]) if x or y}
+
+    counts = Counter(phrase for text in good for phrase in phrases(text))
+    known = {phrase for text in bad for phrase in phrases(text)}
+    return sorted(phrase for phrase, n in counts.items() if n > 1 and phrase not in known)
+
+
 def learn(toxic: list[str], clean: list[str], exceptions: tuple[str, ...] = (),
           min_share: float = 0.01, min_ratio: float = 20.0) -> Lexicon:
     """A lexicon of what is ``min_ratio`` times as frequent in toxic texts as in clean ones.
 
     A term needs ``min_share`` of the toxic texts, and at least five.  Of terms
     that begin with each other the shortest that is telling stands for all.
+    Phrases from :func:`harmless_phrases` are exempt, beside the given ones.
     Without examples of both kinds the lexicon is empty and scores are low.
     """
     bad, good = _distinct([folded(t) for t in toxic]), _distinct([folded(t) for t in clean])
@@ -123,7 +139,7 @@ def learn(toxic: list[str], clean: list[str], exceptions: tuple[str, ...] = (),
         ratio = (counts[term] / len(bad)) / ((others[term] + 0.5) / len(good))
         if ratio >= min_ratio and not any(term[:n] in weights for n in range(3, len(term))):
             weights[term] = math.log(ratio)
-    lexicon = Lexicon(weights, list(exceptions))
+    lexicon = Lexicon(weights, [*exceptions, *harmless_phrases(weights, bad, good)])
     density = lexicon.matcher()
     x = np.array([density(t) for t in bad + good])
     y = np.array([1.0] * len(bad) + [0.0] * len(good))
@@ -160,14 +176,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000,
             if (frames := list(frames)) else pd.DataFrame({"toxic": [], "text": []})
         texts = rows["text"].fillna("")
         found = learn(list(texts[rows["toxic"] == 1]), list(texts[rows["toxic"] == 0]), exceptions)
-        yield pd.DataFrame({"term": [*found.weights, ""], "weight": [*found.weights.values(), found.slope],
-                            "offset": found.offset})
+        yield pd.DataFrame({"weights": [list(found.weights.items())], "exceptions": [found.exceptions],
+                            "slope": found.slope, "offset": found.offset})
 
-    rows = sample.repartition(1).mapInPandas(run, "term string, weight double, offset double").collect()
-    scale = next((r for r in rows if not r.term), None)
-    if scale is None:
+    found = sample.repartition(1).mapInPandas(
+        run, "weights array<struct<term: string, weight: double>>, exceptions array<string>, slope double, "
+             "offset double").first()
+    if found is None:
         return Lexicon({}, list(exceptions), offset=-5.0)
-    return Lexicon({r.term: r.weight for r in rows if r.term}, list(exceptions), scale.weight, scale.offset)
+    return Lexicon(dict(map(tuple, found.weights)), list(found.exceptions), found.slope, found.offset)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id",

@@ -4,16 +4,17 @@ A few reference vectors, the pivots, describe every vector by the order of those
 nearest to it.  The index has an inverted list for each pair of pivots; a vector
 is in the lists of all pairs among its first few.  Members of a list that share
 enough of their longer permutations are candidates, and only those are verified
-with their exact cosine.
+with their exact cosine.  More vectors get more pivots, so that lists stay short.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import (connected_components, in_blocks, saved, spanning_links,
@@ -23,6 +24,12 @@ from ledgerline.session import ship_package
 #: About half as many vectors as are compared in one piece of work.
 BLOCK = 1024
 
+#: Up to so many vectors of a length, the given number of pivots is used.
+PIVOTS_FOR = 50_000
+
+#: Pivots are less similar to each other than this.
+PIVOT_COSINE = 0.9
+
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     """The numbers of the ``depth`` nearest pivots of each unit vector, nearest first."""
@@ -37,15 +44,17 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, pivots: int = 128
     Two vectors of one label are linked if the index finds them and their cosine
     is at least ``min_cosine``.  ``n_links`` counts the other rows linked
     directly, ``component_id`` is the smallest id reachable, the row's own
-    without links.  The pivots are ``pivots`` of the vectors, those with the
-    lowest hash of their id; every vector is indexed.  A vector is listed under
+    without links.  Vectors of each length have pivots of their own: ``pivots``
+    of the vectors, those with the lowest hash that are not close to each other.  Beyond :data:`PIVOTS_FOR`
+    vectors their number grows with the square root of the vectors, which keeps
+    the average list as long as before.  Every vector is indexed.  A vector is listed under
     the pairs of its ``listed`` nearest pivots and must share ``min_shared`` of
     its ``depth`` nearest to be verified.
 
     Rows link with nothing if their label or vector is null, the vector is empty
-    or zero, holds null, infinite or undefined numbers, or has another length
-    than the pivots.  Equal vectors are one entry that counts for all its rows.
-    Ids must not be null; rows that repeat an id count as rows.
+    or zero, or holds null, infinite or undefined numbers.  Only vectors of one
+    length link.  Equal vectors are one entry that counts for all its rows.
+    Ids must not be null; rows that repeat an id count as rows of their own.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -54,35 +63,34 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, pivots: int = 128
               & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists("vector", lambda x: x != 0))
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), values.alias("vector"))
-    sample = (rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-              .orderBy(F.xxhash64("vec_id")).limit(pivots).collect())
-    length = len(sample[0].vector) if sample else 0
-    reference = np.array([r.vector for r in sample if len(r.vector) == length]).reshape(-1, max(length, 1))
-    reference /= np.maximum(np.linalg.norm(reference, axis=1, keepdims=True), 1e-300)
-    entries = (rows.where(usable & (F.size("vector") == length)).groupBy("label", "vector")
-               .agg(F.min("vec_id").alias("entry"), F.count("*").alias("copies")))
+    entries = saved(rows.where(usable).groupBy("label", "vector")
+                    .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+                    .withColumn("entry", F.monotonically_increasing_id()), "entries")
+    reference = _pivots(entries, pivots)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            unit = _unit(np.array(frame["vector"].tolist()))
-            order = nearest_pivots(unit, reference, depth)
-            head = np.sort(order[:, :listed], axis=1).astype(np.int64)
-            a, b = np.triu_indices(head.shape[1], 1)
-            pairs = head[:, a] * len(reference) + head[:, b] if len(a) else np.zeros((len(head), 1), np.int64)
-            yield pd.DataFrame({"entry": frame["entry"], "label": frame["label"], "copies": frame["copies"],
-                                "unit": [u.tobytes() for u in unit], "near": [o.astype(np.int16).tobytes() for o in order],
-                                "pairs": list(pairs)})
+            for width, part in frame.groupby(frame["vector"].map(len)):
+                unit, own = _unit(np.array(part["vector"].tolist())), reference[width]
+                order = nearest_pivots(unit, own, depth)
+                head = np.sort(order[:, :listed], axis=1).astype(np.int64)
+                a, b = np.triu_indices(head.shape[1], 1)
+                pairs = head[:, a] * len(own) + head[:, b] if len(a) else np.zeros((len(head), 1), np.int64)
+                yield pd.DataFrame({"entry": part["entry"], "label": part["label"], "copies": part["copies"],
+                                    "width": width, "unit": [u.tobytes() for u in unit],
+                                    "near": [o.astype(np.int32).tobytes() for o in order], "pairs": list(pairs)})
 
     kind = dict(rows.dtypes)
-    members = (entries.mapInPandas(describe, f"entry {kind['vec_id']}, label {kind['label']}, copies bigint, "
-                                             "unit binary, near binary, pairs array<bigint>")
-               .withColumn("pair", F.explode("pairs")).drop("pairs")
-               .withColumn("list", F.xxhash64("label", "pair")))
+    # The low bits of a list's key are the length of its vectors: lengths never meet.
+    key = F.shiftleft(F.xxhash64("label", "width", "pair"), 16).bitwiseOR(F.col("width") % (1 << 16))
+    members = (entries.drop("first_id").mapInPandas(describe, f"entry bigint, label {kind['label']}, copies bigint, "
+                                                              "width bigint, unit binary, near binary, pairs array<bigint>")
+               .withColumn("pair", F.explode("pairs")).drop("pairs").withColumn("list", key))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(frames, "list"):
-            near = np.array([np.frombuffer(n, np.int16) for n in group["near"]])
-            marks = np.zeros((len(group), len(reference)), np.float32)
+            near, n_pivots = np.array([np.frombuffer(n, np.int32) for n in group["near"]]), len(reference[group["width"].iloc[0]])
+            marks = np.zeros((len(group), n_pivots), np.float32)
             np.put_along_axis(marks, near.astype(np.int64), 1, axis=1)
             a, b = np.nonzero(np.triu(marks @ marks.T >= min(min_shared, near.shape[1]), 1))
             label, pair = group["label"].to_numpy(), group["pair"].to_numpy()
@@ -104,25 +112,53 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, pivots: int = 128
             block, head = group["block"].to_numpy(), np.sort(near[:, :listed], axis=1).astype(np.int64)
             once = (block[a] != block[b]) | (group["i"].iloc[0] == group["j"].iloc[0])
             a, b = a[once], b[once]
-            shared = np.where((head[a][:, :, None] == head[b][:, None, :]).any(axis=2), head[a], len(reference))
+            shared = np.where((head[a][:, :, None] == head[b][:, None, :]).any(axis=2), head[a], n_pivots)
             shared.sort(axis=1)
-            counts = (shared[:, 0] * len(reference) + shared[:, 1] == pair[a]) if shared.shape[1] > 1 else np.ones(len(a), bool)
+            counts = (shared[:, 0] * n_pivots + shared[:, 1] == pair[a]) if shared.shape[1] > 1 else np.ones(len(a), bool)
             a, b = a[counts], b[counts]
             n = np.bincount(a, copies[b], len(group)) + np.bincount(b, copies[a], len(group))
             yield pd.DataFrame({"a": entry, "b": entry, "n": n.astype(np.int64)})[n > 0]
 
     found = saved(in_blocks(members, "list", "entry", BLOCK).mapInPandas(
-        verify, f"a {kind['vec_id']}, b {kind['vec_id']}, n bigint"), "links")
+        verify, "a bigint, b bigint, n bigint"), "links")
     counts = found.groupBy(F.col("a").alias("entry")).agg(F.sum("n").alias("n"))
-    groups = connected_components(found.where("a != b")).withColumnRenamed("node", "entry")
+    groups = saved(connected_components(found.where("a != b")).withColumnRenamed("node", "entry")
+                   .join(entries.select("entry", "first_id"), "entry"), "groups")
+    smallest = groups.groupBy("component_id").agg(F.min("first_id").alias("smallest"))
+    groups = groups.join(smallest, "component_id").select("entry", "smallest")
     described = (entries.join(counts, "entry", "left").join(groups, "entry", "left")
                  .select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                         F.coalesce("component_id", "entry").alias("component_id")))
+                         F.coalesce("smallest", "first_id").alias("component_id")))
     return (rows.join(described, ["label", "vector"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id")))
 
 
+def _pivots(entries: DataFrame, pivots: int) -> dict[int, np.ndarray]:
+    """Unit vectors to describe the others by, for each length of vectors."""
+    known = entries.select("vector", F.size("vector").alias("width")).distinct()
+    wanted = {r.width: math.ceil(pivots * max(1.0, math.sqrt(r.n / PIVOTS_FOR)))
+              for r in known.groupBy("width").agg(F.count("*").alias("n")).collect()}
+    place = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("vector"), "vector"))
+    found: dict[int, list] = {width: [] for width in wanted}
+    for row in known.withColumn("place", place).where(F.col("place") <= 4 * max(wanted.values(), default=0)).collect():
+        found[row.width].append((row.place, row.vector))
+    return {width: _apart(_unit(np.array([v for _, v in sorted(rows)])), wanted[width]) for width, rows in found.items()}
+
+
+def _apart(unit: np.ndarray, wanted: int) -> np.ndarray:
+    """The first ``wanted`` vectors that are not close to one before them.
+
+    Pivots in a large group of near copies would describe its members by noise.
+    """
+    kept, n = np.empty((min(wanted, len(unit)), unit.shape[1])), 0
+    for vector in unit:
+        if n < len(kept) and (kept[:n] @ vector < PIVOT_COSINE).all():
+            kept[n] = vector
+            n += 1
+    return kept[:n]
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length one; scaled first, so that very large numbers don't overflow."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)

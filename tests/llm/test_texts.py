@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import lines, mixing, packing, repeats, simhash, token_files
+from ledgerline.llm.components import lowest_hashes
 from ledgerline.llm.suffixes import same_prefix, suffix_array
 from ledgerline.llm.tokens import encoder, tokenizer_definition
 
@@ -56,7 +57,6 @@ def empty(spark):
 def test_ids_equal_the_tokenizers_library(name, texts):
     definition = tokenizer_definition(name=name)
     plain, encode = Tokenizer.from_str(definition), encoder(definition)
-    plain.encode_special_tokens = True
     rnd = random.Random(5)
     parts = ["a", "é", "\u0301", " ", "  ", "\n", "\x1c", "\x85", "'s", "1", "٣", "$", "Σ", "İ", "<|endoftext|>", "北京", "ab.", "The"]
     odd = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(3000)]
@@ -103,6 +103,15 @@ def test_related_documents_meet_from_anywhere_in_the_input(spark):
     assert sum(map(len, found.values())) < 2 * len(found)
 
 
+def test_samples_hold_the_lowest_hashes_and_sort_few_rows(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id")).repartition(50)
+    lowest = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(200).collect()]
+    found = lowest_hashes(rows, "doc_id", 200, of=100_000)
+    assert [r.doc_id for r in found.collect()] == lowest
+    assert lowest_hashes(rows.limit(0), "doc_id", 200, of=0).count() == 0
+    assert lowest_hashes(rows.limit(50), "doc_id", 200, of=50).count() == 50
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     tokenizer = tokenizer_definition(name="word_bpe_49k.json")
     token_files.write_token_files(docs, tokenizer, f"{scratch}/ids", block_bytes=5000)
@@ -181,6 +190,16 @@ def test_repeats_equal_removing_every_known_window(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_of_long_passages_between_rows_without_id(spark):
+    rnd = random.Random(9)
+    text = lambda n: "".join(rnd.choices("abcdefgh ", k=n))  # invented letters
+    long, short = text(700), text(299)
+    rows = [(1, f"{text(50)}1{long}2{short}3{text(40)}"), (2, f"{text(80)}4{long}"), (None, f"{short}5{text(99)}"),
+            (None, f"{text(10)}6{long}"), (None, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), length=300).collect()
+    assert sorted((r.doc_id or 9, r.n_bytes - len(r.kept)) for r in found) == [(1, 0), (2, 700), (9, 0), (9, 0), (9, 700)]
+
+
 def test_repeats_at_the_start_of_a_block_after_an_empty_text():
     text = np.frombuffer(bytes(range(60)), np.uint8)
     for ends in ([60], [0, 60], [0, 0, 60]):
@@ -273,6 +292,32 @@ def test_mix_meets_targets_and_repeats(docs, texts, empty):
     assert documents.count() == spans.count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": 10, "b": 65, "c": 100, "d": 64, "e": 1, "f": 20_000, None: 30}
+    rows = [(10 * i + part, " ".join(["w"] * n), source) for i, (source, size) in enumerate(sizes.items())
+            for part, n in enumerate([size // 3, size - size // 3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    documents, spans = mixing.mix(docs, shard_slots=50)
+    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    found = documents.join(taken, "doc_id", "left").fillna(0).groupBy("source_size", "target").agg(F.sum("taken")).collect()
+    assert len(found) == len(sizes) and all(abs(t - n) <= 0.5 for _, t, n in found)
+    assert documents.join(taken, "doc_id").where("taken > 3 * size").count() == 0
+    counts = [r["count"] for r in spans.select("shard", "slot", F.floor(F.col("doc_id") / 10)).distinct().groupBy("shard").count().collect()]
+    assert len(counts) > 3 and sorted(counts)[1:] == [50] * (len(counts) - 1)
+    plan = spans._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan
+
+
+def test_shards_use_up_the_quotas():
+    quotas = np.array([5, 0, 1000, 333], np.int64)
+    ends = np.zeros_like(quotas)
+    for shard in range(14):
+        before, counts = mixing.shard_draw(quotas, 100, shard, seed=3)
+        assert (before == ends).all() and counts.sum() == (100 if shard < 13 else 38)
+        ends = ends + counts
+    assert (ends == quotas).all()
+
+
 def test_targets_stop_at_three_times_the_source():
     assert mixing.source_targets([10, 10, 10], [1, 2, 3], 3) == [5, 10, 15]
     assert mixing.source_targets([100, 1, 19], [1, 2, 3], 3) == [60, 3, 57]
