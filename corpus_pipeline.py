@@ -19,45 +19,55 @@ from ledgerline.llm.tokens import tokenizer_definition
 from ledgerline.session import table_path
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """Number the rows; a written table is always read in the same order."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Number the rows in a new column; a written table is always read in the same order."""
+    name, taken = "row", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
+def _without(rows: DataFrame, row: str, left_out: DataFrame) -> DataFrame:
+    """The rows whose number is no ``doc_id`` of ``left_out``, without their numbers."""
+    return rows.join(left_out.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules or are little but boilerplate lines."""
-    rows = _with_row(docs)
-    rejected = lines.quality_rules(rows, id_col="_row").where("NOT kept")
-    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+    rows, row = _with_row(docs)
+    return _without(rows, row, lines.quality_rules(rows, id_col=row).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group with nearly the same SimHash."""
-    rows = _with_row(docs)
-    others = simhash.near_duplicates(rows, shingle=4, max_bits=4, id_col="_row").where("doc_id != component_id")
-    return rows.join(others.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+    rows, row = _with_row(docs)
+    found = simhash.near_duplicates(rows, shingle=4, max_bits=4, id_col=row)
+    return _without(rows, row, found.where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that a document with a smaller id has too.
+    """Cut passages of 50 bytes or more that an earlier document has too.
 
     A document of which nothing is left stays with an empty text.  Bytes left
     over from a character that a passage cuts in two go as well.
     """
-    along = [c for c in docs.columns if c != "text"]
-    found = repeats.remove_repeats(docs, length=50, along=along)
-    valid = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    rows, row = _with_row(docs)
+    found = repeats.remove_repeats(rows, length=50, id_col=row, along=[c for c in docs.columns if c != "text"])
+    valid = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     text = F.when(F.size("starts") > 0, valid).otherwise(F.col("kept").cast("string"))
     columns = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return found.select(*[columns.get(c, F.col(f"others.{c}") if c != "text" else text).alias(c)
-                          for c in docs.columns])
+    return found.select(*[(columns[c] if c in columns else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw the sources to their target shares; a document appears once for each pass over it."""
-    rows = _with_row(docs)
-    _, spans = mixing.mix(rows, id_col="_row")
-    mixed = mixing.mixed_texts(rows, spans, "_row").drop("_row")
+    """Draw the sources to their target shares.
+
+    A document appears once for each pass over its source that takes words of
+    it, with those words.  Documents without words are left out.
+    """
+    rows, row = _with_row(docs)
+    _, spans = mixing.mix(rows, id_col=row)
+    mixed = mixing.mixed_texts(rows, spans, row).drop(row)
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
