@@ -169,7 +169,8 @@ def test_halves_up_to_two_bits_apart_share_an_anchor(spark):
     assert len(apart) == 32 + 496 and pairs.where(~met).count() == 0
 
 
-def test_repeats_equal_removing_every_known_window(docs, texts, empty):
+@pytest.mark.parametrize("common_from", [256, 2])
+def test_repeats_equal_removing_every_known_window(docs, texts, empty, common_from):
     known: set[bytes] = set()
     want = {}
     for doc_id in sorted(texts):
@@ -181,7 +182,7 @@ def test_repeats_equal_removing_every_known_window(docs, texts, empty):
                 gone[i:i + 50] = True
         known.update(windows)
         want[doc_id] = (len(data), np.frombuffer(data, np.uint8)[~gone].tobytes())
-    found = repeats.remove_repeats(docs, 50, block_bytes=3000, along=["source"]).collect()
+    found = repeats.remove_repeats(docs, 50, block_bytes=3000, along=["source"], common_from=common_from).collect()
     assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == want
     for r in found:
         assert sum(e - s for s, e in zip(r.starts, r.ends)) == r.n_bytes - len(r.kept)
@@ -190,6 +191,22 @@ def test_repeats_equal_removing_every_known_window(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_common_gram_in_many_surroundings_is_spread_over_buckets():
+    rnd = random.Random(4)
+    text = lambda n: "".join(rnd.choices("abcdefgh", k=n))  # invented letters
+    hashed = lambda gram: repeats._hashes(np.frombuffer(gram.encode(), np.uint8))[0]
+    gram = min((text(repeats.GRAM) for _ in range(5000)), key=hashed)
+    payload = "".join(f"{text(40)}{gram}{text(40)}" for _ in range(500)).encode()
+    ends, ids = np.array([len(payload)]), np.array([1])
+    whole = repeats._strings_of(payload, ends, ids, 50, np.empty(0, np.uint64), 64)
+    of_gram = whole.groupby("gram").size()
+    hot = of_gram[of_gram > 100].index.to_numpy()
+    split = repeats._strings_of(payload, ends, ids, 50, np.sort(repeats._named(hot, 64)), 64)
+    assert len(hot) > 0 and split["runs"].sum() == whole["runs"].sum()
+    used = lambda found: len(set(repeats._bucket(found[found["gram"].isin(hot)]["route"].to_numpy(), 64)))
+    assert used(whole) == len(hot) < 10 and used(split) > 50
+
+
 def test_repeats_of_long_passages_between_rows_without_id(spark):
     rnd = random.Random(9)
     text = lambda n: "".join(rnd.choices("abcdefgh ", k=n))  # invented letters
