@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerline.llm.components import saved
-from ledgerline.session import ship_package
+from ledgerline.session import fresh_dir, ship_package
 
 #: Numbers in a block: 2 MB of doubles.
 BLOCK_VALUES = 1 << 18
@@ -84,22 +86,25 @@ def whiten(vectors: DataFrame, components: int = 8, id_col: str = "vec_id",
                 Whitening(0, [], [], 0.0, 0.0))
     width, n = common.width, common.n
     rows = rows.where(F.size("vector") == width)
-    blocks = _packed(rows, kind, max(BLOCK_VALUES // width, 1))
+    height = max(BLOCK_VALUES // width, 1)
+    blocks = _packed(rows, kind, height)
     sums = [r.total for r in rows.select(F.posexplode("vector").alias("i", "x")).groupBy("i")
             .agg(F.sum("x").alias("total")).orderBy("i").collect()]
 
-    scatter = _scatter(_rows_matrix(blocks, np.array([s / n for s in sums]))) / n
+    centred = _centred(blocks, np.array([s / n for s in sums]))
+    scatter = _scatter(centred, height, width) / n
     variance, vector = np.linalg.eigh(scatter)
     order = [i for i in np.argsort(-variance)[:components] if variance[i] > LEAST_VARIANCE * variance[-1]]
     if not order:
         return (rows.select("vec_id", F.col("vector").cast("array<double>"),
                             F.array().cast("array<double>").alias("whitened")),
                 Whitening(n, sums, [], float(np.trace(scatter)), 0.0))
-    projected = _projected(blocks, np.array([s / n for s in sums]), vector[:, order] / np.sqrt(variance[order]))
+    projected = _projected(centred, blocks.select("block", "size", "height"), height,
+                           vector[:, order] / np.sqrt(variance[order]))
 
     sums_of = projected.mapInPandas(lambda frames: _block_sums(frames, len(order)), "sums array<double>")
     mean = np.array(sums_of.agg(*[F.sum(F.col("sums")[i]) for i in range(len(order))]).first()) / n
-    again = _scatter(_rows_matrix(projected, mean)) / n
+    again = _scatter(_centred(projected, mean), height, len(order)) / n
     fitted = Whitening(n, sums, variance[order].tolist(), float(np.trace(scatter)),
                        float(np.abs(again - np.eye(len(order))).max()))
     found = blocks.join(projected.select("block", F.col("values").alias("projected")), "block").mapInPandas(
@@ -123,50 +128,77 @@ def _packed(rows: DataFrame, kind: str, size: int) -> DataFrame:
     return packed.join(numbers, "key").drop("key").withColumn("height", F.lit(size))
 
 
-def _block(row, mean: np.ndarray) -> DenseMatrix:
-    """The centred rows of one block, filled up with rows of zeros."""
-    full = np.zeros((row["height"], len(mean)))
-    full[:row["size"]] = np.frombuffer(row["values"]).reshape(-1, len(mean))[:row["size"]] - mean
-    return DenseMatrix(*full.shape, full.ravel(), isTransposed=True)
+def _centred(blocks: DataFrame, mean: np.ndarray) -> DataFrame:
+    """The centred rows of every block as a matrix, filled up with rows of zeros: ``block, matrix``.
 
+    Matrices pass through a written table, which Spark reads as MLlib's type;
+    from Python every number would become an object first.
+    """
+    spark, path, width = blocks.sparkSession, fresh_dir(blocks.sparkSession, "centred"), len(mean)
+
+    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (r for f in frames for r in f.itertuples(index=False)):
+            full = np.zeros((row.height, width))
+            full[:row.size] = np.frombuffer(row.values).reshape(-1, width)[:row.size] - mean
+            yield pd.DataFrame({"block": [row.block], "height": row.height, "values": [full.ravel()]})
+
+    none = F.lit(None).cast("array<int>")
+    matrix = F.struct(F.lit(1).cast("tinyint").alias("type"), F.col("height").alias("numRows"),
+                      F.lit(width).alias("numCols"), none.alias("colPtrs"), none.alias("rowIndices"), "values",
+                      F.lit(True).alias("isTransposed"))
+    (blocks.select("block", "size", "height", "values").mapInPandas(fill, "block int, height int, values array<double>")
+     .select("block", matrix.alias("matrix")).write.parquet(path))
+    columns = [StructField("block", IntegerType()), StructField("matrix", MatrixUDT())]
+    return spark.read.schema(StructType(columns)).parquet(path)
 
-def _rows_matrix(blocks: DataFrame, mean: np.ndarray) -> BlockMatrix:
-    """All blocks below each other, as one tall matrix of centred rows."""
-    height = blocks.select("height").first()[0]
-    return BlockMatrix(blocks.rdd.map(lambda row: ((row["block"], 0), _block(row, mean))), height, len(mean))
 
+def _matrix(centred: DataFrame, row: Column, column: Column, height: int, width: int,
+            side: int = 0) -> BlockMatrix:
+    """The blocks as one matrix, each at its ``row`` and ``column``, of ``side`` blocks each way if given."""
+    at = F.struct(row.cast("bigint").alias("_1"), column.cast("bigint").alias("_2"))
+    matrix = callMLlibFunc("createBlockMatrix", centred.select(at, "matrix"), height, width, side * height, side * width)
+    return BlockMatrix(matrix, height, width)
 
-def _scatter(matrix: BlockMatrix) -> np.ndarray:
-    """The transpose of a tall matrix times the matrix.
+
+def _scatter(centred: DataFrame, height: int, width: int) -> np.ndarray:
+    """The transpose of all rows, as one tall matrix, times that matrix.
 
     The product is a single block, for which ``BlockMatrix.multiply`` would bring
     everything to one task.  Its Scala form can also cut the long side into
     parts that are multiplied apart and then added up.
     """
+    matrix = _matrix(centred, F.col("block"), F.lit(0), height, width)
     parts = -(-matrix.numRowBlocks // BLOCKS_PER_TASK)
     product = matrix.transpose()._java_matrix_wrapper.call(
         "multiply", matrix._java_matrix_wrapper._java_model, parts)
-    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
+    return BlockMatrix(product, width, width).toLocalMatrix().toArray()
 
 
-def _projected(blocks: DataFrame, mean: np.ndarray, onto: np.ndarray) -> DataFrame:
-    """The centred rows of every block times ``onto``: ``block, values``, with ``size`` and ``height``.
+def _projected(centred: DataFrame, sizes: DataFrame, height: int, onto: np.ndarray) -> DataFrame:
+    """The centred rows of every block times ``onto``: ``block, size, height, values``.
 
     MLlib deals a grid of blocks to tasks by squares, and a tall matrix to few
     of them.  So the blocks are laid out as a square grid, and the other factor
     is a diagonal of copies: each block still meets ``onto`` once.
     """
-    spark = blocks.sparkSession
-    sizes = blocks.select("block", "size", "height")
-    head = sizes.agg(F.max("block").alias("last"), F.max("height").alias("height")).first()
-    side, height = math.isqrt(head.last) + 1, head.height
-    grid = BlockMatrix(blocks.rdd.map(lambda row: ((row["block"] % side, row["block"] // side), _block(row, mean))),
-                       height, len(mean), side * height, side * len(mean))
+    spark, path = centred.sparkSession, fresh_dir(centred.sparkSession, "products")
+    side = math.isqrt(sizes.agg(F.max("block")).first()[0]) + 1
+    grid = _matrix(centred, F.col("block") % side, F.floor(F.col("block") / side), height, len(onto), side)
     factor = DenseMatrix(*onto.shape, onto.ravel(order="F"))
     diagonal = BlockMatrix(spark.sparkContext.parallelize(range(side)).map(lambda i: ((i, i), factor)), *onto.shape)
-    product = grid.multiply(diagonal).blocks.map(
-        lambda b: (b[0][0] + side * b[0][1], bytearray(np.ascontiguousarray(b[1].toArray()).tobytes())))
-    return saved(spark.createDataFrame(product, "block int, values binary").join(sizes, "block"), "projected")
+    product = grid.multiply(diagonal)
+    callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("at", "matrix").write.parquet(path)
+
+    def unfold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            values = [np.reshape(v, (height, -1), order="C" if by_row else "F").tobytes()
+                      for v, by_row in zip(frame["values"], frame["by_row"])]
+            yield pd.DataFrame({"block": frame["block"], "values": values})
+
+    plain = "at struct<_1: bigint, _2: bigint>, matrix struct<values: array<double>, isTransposed: boolean>"
+    found = spark.read.schema(plain).parquet(path).select(
+        (F.col("at._1") + side * F.col("at._2")).alias("block"), "matrix.values", F.col("matrix.isTransposed").alias("by_row"))
+    return saved(found.mapInPandas(unfold, "block int, values binary").join(sizes, "block"), "projected")
 
 
 def _block_sums(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
