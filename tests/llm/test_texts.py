@@ -169,7 +169,7 @@ def test_halves_up_to_two_bits_apart_share_an_anchor(spark):
     assert len(apart) == 32 + 496 and pairs.where(~met).count() == 0
 
 
-@pytest.mark.parametrize("common_from", [256, 2])
+@pytest.mark.parametrize("common_from", [2048, 2])
 def test_repeats_equal_removing_every_known_window(docs, texts, empty, common_from):
     known: set[bytes] = set()
     want = {}
