@@ -15,6 +15,7 @@ by a seeded hash.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -168,6 +169,14 @@ def model_with_sizes(model: DataFrame, assigned: DataFrame, key: str) -> DataFra
             .select(key, "cluster", "center", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")))
 
 
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The nearest of a few given centres, as ``d2, cluster``; they are part of the expression, so no join."""
+    return F.array_min(F.array(*[
+        F.struct(squared_distance(F.col("features"), F.array(*[F.lit(float(v)) for v in c]), len(c)).alias("d2"),
+                 F.lit(i).alias("cluster"))
+        for i, c in enumerate(centres)]))
+
+
 def fit_single_ml(points: DataFrame, path: str, k: int = K, rounds: int = ROUNDS,
                   restarts: int = RESTARTS, seed: int = 1) -> DataFrame:
     """One k-means model over all ``points`` with ``pyspark.ml``, best of ``restarts``.
@@ -181,19 +190,13 @@ def fit_single_ml(points: DataFrame, path: str, k: int = K, rounds: int = ROUNDS
     from pyspark.ml.clustering import KMeans, KMeansModel
     from pyspark.ml.functions import array_to_vector
 
-    spark = points.sparkSession
-    data = (points.select(F.lit("all").alias("_g"), "row_id", "features",
-                          array_to_vector("features").alias("_v"))
+    data = (points.select("features", array_to_vector("features").alias("_v"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         def one(restart: int):
             model = KMeans(k=k, maxIter=rounds, initMode="random", seed=seed + restart,
                            featuresCol="_v").fit(data)
-            centres = spark.createDataFrame(
-                [("all", i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
-                "_g string, cluster int, center array<double>")
-            cost = costs(assignments(data.select("_g", "row_id", "features"), centres, "_g"),
-                         "_g").first().sum_squared_distance
+            cost = data.agg(F.sum(_nearest(model.clusterCenters())["d2"])).first()[0]
             return cost, restart, model
 
         # Restarts are independent distributed fits, submitted together.
@@ -201,11 +204,10 @@ def fit_single_ml(points: DataFrame, path: str, k: int = K, rounds: int = ROUNDS
             fitted = list(pool.map(one, range(restarts)))
         best = min(fitted, key=lambda f: (f[0], f[1]))
         best[2].write().save(path)
-        loaded = KMeansModel.load(path)
-        centres = spark.createDataFrame(
-            [("all", i, [float(v) for v in c]) for i, c in enumerate(loaded.clusterCenters())],
-            "_g string, cluster int, center array<double>")
-        assigned = assignments(data.select("_g", "row_id", "features"), centres, "_g")
-        return model_with_sizes(centres, assigned, "_g").drop("_g")
+        centres = KMeansModel.load(path).clusterCenters()
+        sizes = data.groupBy(_nearest(centres)["cluster"].alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
+        model = points.sparkSession.createDataFrame(
+            [(i, [float(v) for v in c]) for i, c in enumerate(centres)], "cluster int, center array<double>")
+        return model.join(sizes, "cluster", "left").fillna(0, ["size"])
     finally:
         data.unpersist()

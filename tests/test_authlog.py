@@ -148,6 +148,14 @@ def test_heavy_hitters_small_capacity_bound(spark):
     assert abs(got["hot"] - 3000) <= 30 and abs(got["warm"] - 500) <= 5
 
 
+def test_heavy_hitters_among_more_items_than_counters(spark):
+    from ledgerline.operators.sketches import frequent_items
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 4 = 0 THEN 'hot' WHEN id % 20 = 1 THEN 'warm' ELSE concat('k', id) END item")
+    found = frequent_items(rows.repartition(9), "item", 0.2, 0.1, 0.1).collect()
+    assert [r.item for r in found] == ["hot"] and abs(found[0].estimate - 15_000) <= 1_500
+    assert frequent_items(rows.limit(0), "item").count() == 0
+
+
 def test_failures_in_plain_log_files(spark, scratch):
     # Made-up syslog lines around a new year, some of them damaged.
     line = lambda stamp, rest: f"{stamp} h sshd[1]: Failed password for {rest}"
