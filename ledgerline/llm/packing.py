@@ -1,8 +1,9 @@
 """Packs documents into training sequences next to lexically similar ones.
 
 The documents with each token id are counted over all data.  Documents are then
-ordered by their rarest ids that others have too, so that related ones meet
-wherever they are in the input; an id that very many have is split by the next.
+ordered by a few of their ids, drawn by hashes that favour rare ones: the more
+rare ids two documents share, the likelier they draw alike and meet, wherever
+they are in the input.  Those that very many draw first are split by the next.
 Each task cuts its documents into shards and builds a BM25 inverted index over
 the token ids of each shard, with the counts of all data.  The document that opens a sequence is the query;
 its best-scoring unused neighbours fill the rest of the window, and what does
@@ -33,8 +34,8 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens"
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
 
-#: By how many of its rarest shared ids a document is ordered.
-KEY_TERMS = 8
+#: By how many drawn ids a document is ordered.
+KEY_TERMS = 2
 
 
 class Corpus(NamedTuple):
@@ -54,14 +55,29 @@ def document_frequency(docs: list[np.ndarray]) -> np.ndarray:
     return np.bincount(np.concatenate([np.unique(d) for d in docs] or [np.empty(0, np.int64)]))
 
 
-def rarity(corpus: Corpus) -> np.ndarray:
-    """The place of each token id among all, the rarest first; -1 if no or most documents share it."""
-    places = np.full(len(corpus.frequency), -1, np.int64)
-    shared = np.flatnonzero((corpus.frequency > 1) & (corpus.frequency < corpus.docs / 2))
-    places[shared[np.argsort(corpus.frequency[shared], kind="stable")]] = np.arange(len(shared))
+def draws(corpus: Corpus, seed: int = 42) -> np.ndarray:
+    """The place of every token id in each of ``KEY_TERMS`` draws: a document draws its lowest.
+
+    Random places are divided by the square of an id's weight in BM25, so two
+    documents draw the same id about as often as their weighted ids overlap.
+    Ids that no other document or most have are infinitely far back.
+    """
+    known = corpus.frequency
+    shared = (known > 1) & (known < corpus.docs / 2)
+    weight = np.log((corpus.docs - known[shared] + 0.5) / (known[shared] + 0.5))
+    places = np.full((len(known), KEY_TERMS), np.inf, np.float32)
+    places[shared] = np.random.default_rng(seed).exponential(size=places.shape)[shared] / weight[:, None]**2
     return places
 
 
+def order_key(ids: np.ndarray, places: np.ndarray) -> bytes:
+    """The ids that a document draws, likelier those it repeats; related documents sort next to each other."""
+    terms, times = np.unique(ids, return_counts=True)
+    found = places[terms] * ((1 + 1.2 / times)**2)[:, None]
+    lowest = found.argmin(0)
+    return terms[lowest[np.isfinite(found.min(0))]].astype(">u4").tobytes()
+
+
 class InvertedIndex:
     """BM25 postings of one shard of documents, given as arrays of token ids.
 
@@ -177,12 +193,11 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
     for r in counts:
         frequency[r.term] = r.docs
     corpus = Corpus(size.docs, size.mean or 0.0, frequency)
-    places = rarity(corpus)
+    places = draws(corpus)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(places[i]) for i in _unpacked(batch.column(2))]
-            keys = [f[f >= 0][:KEY_TERMS].astype(">u4").tobytes() for f in found]
+            keys = [order_key(i, places) for i in _unpacked(batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())],
                                              ["doc_id", "row", "ids", "key"])
 

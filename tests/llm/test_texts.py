@@ -103,6 +103,34 @@ def test_related_documents_meet_from_anywhere_in_the_input(spark):
     assert sum(map(len, found.values())) < 2 * len(found)
 
 
+def test_how_many_nearest_documents_share_a_shard(spark, data_root):
+    """Recall of shards against BM25 over the whole corpus.
+
+    Two documents meet about as often as their rare ids overlap: in four of
+    five cases for the made-up ones.  In the large table most nearest neighbours
+    are hardly nearer than others: shards of a twentieth of it hold a third.
+    """
+    rng = np.random.default_rng(3)
+    # Made-up ids: groups of four share 100 of their 120 rare ids, all share common ones.
+    groups = rng.integers(100, 20_000, (500, 100))
+    related = [np.concatenate((rng.integers(0, 100, 200), groups[i % 500], rng.integers(100, 20_000, 20))).astype(np.uint32)
+               for i in range(2000)]
+    assert _shard_recall(related, shard_docs=100) > 0.75
+    encode = encoder(tokenizer_definition(name="byte_bpe_50k.json"))
+    rows = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").orderBy("doc_id").select("text").collect()
+    assert _shard_recall([np.append(encode(r.text), 1).astype(np.uint32) for r in rows], shard_docs=512) > 0.3
+
+
+def _shard_recall(docs, shard_docs):
+    """The share of documents whose nearest neighbour among all is in their shard, for every 20th."""
+    corpus = packing.Corpus.of(docs)
+    index, places = packing.InvertedIndex(docs, corpus), packing.draws(corpus)
+    order = sorted(range(len(docs)), key=lambda d: (packing.order_key(docs[d], places), d))
+    shard = {d: at // shard_docs for at, d in enumerate(order)}
+    nearest = {d: next(int(n) for n in index.ranked(d)[:2] if n != d) for d in range(0, len(docs), 20)}
+    return np.mean([shard[d] == shard[n] for d, n in nearest.items()])
+
+
 def test_samples_hold_the_lowest_hashes_and_sort_few_rows(spark):
     rows = spark.range(100_000).select(F.col("id").alias("doc_id")).repartition(50)
     lowest = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(200).collect()]
