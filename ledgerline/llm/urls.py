@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import saved
+from ledgerline.llm.components import lowest_hashes, saved
 
 FEATURES = ["url_length", "host_length", "host_depth", "longest_name", "path_length", "path_depth",
             "parameters", "digit_share", "hyphens", "sign_share", "entropy", "secure", "has_fragment",
@@ -71,8 +71,14 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], sam
     one are blocked if a model gives them ``min_score`` or more.  It is trained
     on up to ``sample_urls`` distinct URLs that have one, those with the lowest
     hash, with equal weight for both verdicts.  Where those have only one
-    verdict or there are none, all others are allowed.  A null URL or one
-    without ``://`` has an empty host and path and is judged like others.
+    verdict or there are none, all others are allowed.
+
+    How often a host suffix was blocked is counted over half of all URLs with a
+    rule, the training URLs come from the other half.  A suffix with one verdict
+    only counts as unknown: it shows what its rule says, not what else is there.
+
+    A null URL or one without ``://`` has an empty host and path and is judged
+    like others.  Repeated rows get equal verdicts, and an empty table gives no rows.
     """
     host, path = url_parts(F.col(url_col))
     parted = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
@@ -81,19 +87,23 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], sam
     described = saved(ruled.withColumns(
         _lexical(F.col("url"), F.col("host"), F.col("path"))
         | {"suffix": F.substring_index("host", ".", -2), "label": F.col("rule").isin(list(block)).cast("double")}), "urls")
-    sample = (described.where("rule IS NOT NULL").dropDuplicates(["url"])
-              .orderBy(F.xxhash64("url"), "url").limit(sample_urls))
-    known = saved(sample, "labelled-urls")
+    labelled = described.where("rule IS NOT NULL")
+    # One half of the labelled URLs counts verdicts per suffix, the other trains: no URL describes itself.
+    counts, train = (labelled.where(F.crc32(F.col("url").cast("binary")) % 2 == half) for half in (0, 1))
+    distinct = train.select("url").distinct().count()
+    known = saved(lowest_hashes(train.dropDuplicates(["url"]), "url", sample_urls, of=distinct), "labelled-urls")
     share = known.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):
         scored = described.withColumn("block_score", F.lit(0.0))
     else:
+        weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+        known = known.withColumn("weight", weight)
+        # Written first, so that Spark knows the size and broadcasts it only if it is small.
         # A suffix with few labelled URLs stays near the middle.
-        known = known.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
-        suffixes = known.groupBy("suffix").agg(
-            ((F.sum(F.col("label") * F.col("weight")) + 5) / (F.sum("weight") + 10)).alias("suffix_blocked"))
-        complete = lambda rows: (rows.join(F.broadcast(suffixes), "suffix", "left")
-                                 .fillna({"suffix_blocked": 0.5}))
+        suffixes = saved(counts.groupBy("suffix").agg(
+            ((F.sum(F.col("label") * weight) + 5) / (F.sum(weight) + 10)).alias("suffix_blocked"),
+            F.avg("label").alias("share")).where("share > 0 AND share < 1").drop("share"), "suffixes")
+        complete = lambda rows: rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5})
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector")
         trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxDepth=4, maxIter=15, seed=seed)
         model = trees.fit(vectors.transform(complete(known)).select("vector", "label", "weight").repartition(4, "vector"))
