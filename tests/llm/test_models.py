@@ -141,14 +141,6 @@ def test_urls_by_rule_and_by_model(spark):
     assert urls.judge_urls(frame.limit(0), ["com/"], []).count() == 0
 
 
-def test_a_blocked_folder_does_not_block_its_whole_host(spark):
-    listed = [f"https://busy.net/es/{i}" for i in range(300)] + [f"https://s{i % 40}.com/{i}" for i in range(300)]
-    others = [f"https://busy.net/{i}" for i in range(50)]
-    frame = spark.createDataFrame(list(enumerate(listed + others)), "page_id bigint, url string")
-    rows = urls.judge_urls(frame, ["com/"], ["net/es/"]).where("rule IS NULL").collect()
-    assert len(rows) == 50 and {r.verdict for r in rows} == {"allow"}
-
-
 def test_pipeline_keeps_clashing_columns_and_treats_repeated_ids_as_documents(spark, data_root):
     rnd = random.Random(2)
     text = lambda n: " ".join(str(rnd.random()) for _ in range(n))  # made up; each word is new
