@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.authlog import ACCEPTED_PASSWORD_MARKER
+from ledgerline.operators import attacks
 from ledgerline.operators import authlog as ops
 from ledgerline.operators.sketches import approx_distinct, frequent_items
 from ledgerline.session import fresh_dir, require_absent
@@ -104,6 +105,16 @@ def logins_after_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      ops.timed_attempts(log, ACCEPTED_PASSWORD_MARKER))
 
 
+def distributed_attacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account name, the hour in which the most addresses tried it."""
+    return attacks.distributed_attacks(ops.timed_attempts(read_auth_log(spark, tables_dir)))
+
+
+def address_bans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bans of 24 hours at an address's fifth failure within an hour, with the failures each would stop."""
+    return attacks.address_bans(ops.timed_attempts(read_auth_log(spark, tables_dir)))
+
+
 def text_log_failures(spark: SparkSession, logs: str, file_time: datetime | None = None,
                       rejects_dir: str | None = None) -> DataFrame:
     """Failed logins in plain syslog files, one file per host and named after it.

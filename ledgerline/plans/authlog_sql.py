@@ -209,6 +209,43 @@ FROM accepted a JOIN failed f ON f.remote_ip = a.remote_ip AND f.event_time < a.
 GROUP BY ALL
 """
 
+# Every hour that starts at one of an account's failures, with what falls into it.
+DISTRIBUTED_ATTACKS_SQL = f"""
+WITH failed AS ({_EVENT_ROWS}),
+     starts AS (SELECT DISTINCT username, event_time AS window_start FROM failed),
+     hours AS (
+    SELECT s.username, s.window_start, count(DISTINCT f.remote_ip) AS addresses, count(*) AS attempts
+    FROM starts s JOIN failed f ON f.username = s.username AND f.event_time >= s.window_start
+                               AND f.event_time < s.window_start + INTERVAL 60 MINUTE
+    GROUP BY ALL
+)
+SELECT * FROM hours
+QUALIFY row_number() OVER (PARTITION BY username ORDER BY addresses DESC, window_start) = 1
+"""
+
+# Each address's failures numbered in time; a ban starts at the first one whose
+# fourth predecessor is at most an hour older and not before the last ban's end.
+ADDRESS_BANS_SQL = f"""
+WITH RECURSIVE failed AS ({_EVENT_ROWS}),
+     numbered AS (
+    SELECT remote_ip, event_time, row_number() OVER w AS place, lag(event_time, 4) OVER w AS first_of_five
+    FROM failed WINDOW w AS (PARTITION BY remote_ip ORDER BY event_time, host, seq)
+), fifths AS (
+    SELECT * FROM numbered WHERE first_of_five >= event_time - INTERVAL 60 MINUTE
+), bans AS (
+    SELECT remote_ip, min(place) AS place, min(event_time) AS ban_start FROM fifths GROUP BY remote_ip
+    UNION ALL
+    SELECT b.remote_ip, min(f.place), min(f.event_time)
+    FROM bans b JOIN fifths f ON f.remote_ip = b.remote_ip AND f.first_of_five >= b.ban_start + INTERVAL 24 HOUR
+    GROUP BY b.remote_ip
+)
+SELECT b.remote_ip, b.ban_start, b.ban_start + INTERVAL 24 HOUR AS ban_end,
+       count(n.place) AS blocked
+FROM bans b LEFT JOIN numbered n ON n.remote_ip = b.remote_ip AND n.place > b.place
+                                AND n.event_time < b.ban_start + INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
 FAILURES_BY_HOST_SQL = _PARSED + """
 SELECT host, remote_ip, count(*) AS attempts FROM failures GROUP BY host, remote_ip
 """
