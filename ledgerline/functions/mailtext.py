@@ -132,3 +132,9 @@ def addresses(values: Column) -> Column:
 
     pieces = F.split(F.array_join(values, ","), ",")
     return F.array_distinct(F.filter(F.transform(pieces, address), lambda a: a.contains("@")))
+
+
+def bare_subject(subject: Column) -> Column:
+    """A subject in lower case, with single blanks and without leading reply and forward marks."""
+    tidy = F.trim(F.regexp_replace(F.lower(subject), "[ \t]+", " "))
+    return F.regexp_replace(tidy, "^(?:(?:re|fwd?): ?)++", "")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import mailtext as mt
+from ledgerline.operators.graph import connected_components, weighted_rank
+from ledgerline.session import written
 
 
 def mail_paths(files: DataFrame) -> DataFrame:
@@ -101,19 +103,72 @@ def mailbox_corpus_from_lines(clean: DataFrame) -> DataFrame:
     return mailbox_corpus(per_message)
 
 
-def exchanges(msgs: DataFrame) -> DataFrame:
-    """Messages from each sender to each recipient: ``sender, recipient, messages``.
+def _headers(msgs: DataFrame) -> DataFrame:
+    """Per file: ``message_id`` (its path), ``message``, ``senders``, ``recipients`` and ``subject``.
 
-    Addresses come from the From, To, Cc and Bcc headers.  Copies of a message
-    in several folders or mailboxes have the same Message-ID and count once.
+    Copies of a message in several folders or mailboxes have the same
+    Message-ID and so the same ``message``; a file without one is its own.
     """
     headers = mt.header_lines(F.col("raw"))
     parsed = msgs.select(
         "message_id", F.get(mt.header_values(headers, "message-id"), F.lit(0)).alias("id"),
         mt.addresses(mt.header_values(headers, "from")).alias("senders"),
-        mt.addresses(mt.header_values(headers, "to|cc|bcc")).alias("recipients"))
+        mt.addresses(mt.header_values(headers, "to|cc|bcc")).alias("recipients"),
+        mt.bare_subject(F.get(mt.header_values(headers, "subject"), F.lit(0))).alias("subject"))
     message = F.when(F.col("id") != "", F.concat(F.lit("id "), "id")).otherwise(F.concat(F.lit("file "), "message_id"))
-    return (parsed.withColumn("message", message)
+    return parsed.withColumn("message", message).drop("id")
+
+
+def exchanges(msgs: DataFrame) -> DataFrame:
+    """Messages from each sender to each recipient: ``sender, recipient, messages``.
+
+    Addresses come from the From, To, Cc and Bcc headers.  Copies of a message
+    in several folders or mailboxes have the same Message-ID and count once.
+    """
+    return (_headers(msgs)
             .withColumn("sender", F.explode("senders")).withColumn("recipient", F.explode("recipients"))
             .select("sender", "recipient", "message").distinct()
             .groupBy("sender", "recipient").agg(F.count(F.lit(1)).alias("messages")))
+
+
+def threads(msgs: DataFrame) -> DataFrame:
+    """Group message files into conversations: ``path, thread_id, messages``.
+
+    Messages don't say what they answer.  Two files belong together if they
+    are copies of one message, or have the same subject (reply and forward marks
+    aside) and an address in common; a thread is all that is connected this way.
+    ``thread_id`` is its first path and ``messages`` counts different messages.
+
+    Files are not compared in pairs: each is linked to the first file with the
+    same message, and to the first with the same subject and address.
+    """
+    files = written(_headers(msgs).select("message_id", "message", "subject",
+                                          F.array_union("senders", "recipients").alias("people")), "mail-headers")
+    same_message = files.select("message_id", F.struct("message", F.lit("").alias("person")).alias("key"))
+    same_subject = (files.where("subject != ''").withColumn("person", F.explode("people"))
+                    .select("message_id", F.struct(F.concat(F.lit("subject "), "subject").alias("message"), "person")
+                            .alias("key")))
+    keys = same_message.unionByName(same_subject)
+    first = keys.groupBy("key").agg(F.min("message_id").alias("first"), F.count(F.lit(1)).alias("files"))
+    links = keys.join(first.where("files > 1").drop("files"), "key").select("message_id", "first")
+    found = connected_components(links, "message_id", "first")
+    grouped = files.join(found.withColumnRenamed("node", "message_id"), "message_id", "left").select(
+        "message_id", "message", F.coalesce("component_id", "message_id").alias("thread_id"))
+    sizes = (grouped.select("thread_id", "message").distinct()
+             .groupBy("thread_id").agg(F.count(F.lit(1)).alias("messages")))
+    return grouped.join(sizes, "thread_id").select(F.col("message_id").alias("path"), "thread_id", "messages")
+
+
+def network_rank(exchanged: DataFrame, damping: float = 0.85, tolerance: float = 2e-5) -> DataFrame:
+    """How central each person of the mail network is: ``address, rank``.
+
+    The PageRank of the graph of :func:`exchanges`, weighted by messages; mail to
+    oneself doesn't count.  A person ranks high when people who rank high send
+    them a large share of their mail.  Ranks sum to 1.
+    """
+    between = exchanged.where("sender != recipient")
+    totals = between.groupBy("sender").agg(F.sum("messages").alias("sent"))
+    links = between.join(totals, "sender").select(
+        F.col("sender").alias("source"), F.col("recipient").alias("target"),
+        (F.col("messages") / F.col("sent")).alias("share"))
+    return weighted_rank(links, damping, tolerance).withColumnRenamed("node", "address")

@@ -189,6 +189,16 @@ def approx_distinct_words_by_mailbox(spark: SparkSession, tables_dir: str) -> Da
     return approx_distinct(words, "mailbox", "word", "long_words", "distinct_words")
 
 
+def mail_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message files grouped into conversations by subject and shared addresses."""
+    return ops.threads(_messages(spark, tables_dir))
+
+
+def mail_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each person of the mail network is."""
+    return ops.network_rank(ops.exchanges(_messages(spark, tables_dir)))
+
+
 def mailbox_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per mailbox: volume and size, word totals and its top word.
 
