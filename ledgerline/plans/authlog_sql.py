@@ -209,6 +209,22 @@ FROM accepted a JOIN failed f ON f.remote_ip = a.remote_ip AND f.event_time < a.
 GROUP BY ALL
 """
 
+# Days of event time with their attempts; an address is new on the day of its first failure.
+DAILY_LOGIN_REPORT_SQL = f"""
+WITH failed AS ({_EVENT_ROWS}),
+     accepted AS ({_EVENT_ROWS.replace('Failed password for ', 'Accepted password for ')}),
+     attempts AS (
+    SELECT event_time::DATE AS day, remote_ip, true AS failure FROM failed
+    UNION ALL SELECT event_time::DATE, remote_ip, false FROM accepted
+), firsts AS (
+    SELECT remote_ip, min(event_time)::DATE AS first_day FROM failed GROUP BY remote_ip
+)
+SELECT day, count(*) FILTER (failure) AS failures, count(*) FILTER (NOT failure) AS logins,
+       count(DISTINCT remote_ip) FILTER (failure) AS addresses,
+       count(DISTINCT remote_ip) FILTER (failure AND day = first_day) AS new_addresses
+FROM attempts LEFT JOIN firsts USING (remote_ip) GROUP BY day
+"""
+
 # Every hour that starts at one of an account's failures, with what falls into it.
 DISTRIBUTED_ATTACKS_SQL = f"""
 WITH failed AS ({_EVENT_ROWS}),

@@ -8,9 +8,11 @@ side outputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +112,41 @@ def pixel_scoring_job(spark: SparkSession, tables_dir: str, seed: int = SEED,
     return ops.predict(forest, unlabelled, labels).select("row_no", "file", "prediction")
 
 
+def tune_forest(rows: DataFrame, depths: Sequence[int], seed: int, model_dir: str) -> DataFrame:
+    """Choose how deep a forest's trees may grow, then save it under ``model_dir`` and measure it.
+
+    Every depth is cross-validated on the ``train`` rows of ``rows`` (see
+    ``holdout_split``); the best mean accuracy wins, the smaller depth on a tie.
+    The reloaded forest is measured on the ``test`` rows, which have no part in
+    the choice.  Columns: ``max_depth, mean_accuracy, chosen, test_accuracy``
+    (null for depths not chosen).
+    """
+    spark = rows.sparkSession
+    train = rows.where("split = 'train'").drop("split")
+    folds = _stored(ops.stratified_folds(train), "tuning-folds").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means = {depth: ops.forest_cv(folds, seed=seed, max_depth=depth).agg(F.avg("accuracy")).first()[0]
+                 for depth in sorted(depths)}
+        best = max(means, key=means.get)  # the first, so the smallest, of equals
+        labels = ops.class_labels(folds)
+        ops.save_forest(ops.fit_forest(folds, labels, seed=seed, max_depth=best), labels, model_dir)
+    finally:
+        folds.unpersist()
+    forest, labels = ops.load_forest(spark, model_dir)
+    tested = ops.accuracy_by(ops.predict(forest, rows.where("split = 'test'"), labels), "split").first()
+    return spark.createDataFrame(
+        [(depth, mean, depth == best, tested.accuracy if tested and depth == best else None)
+         for depth, mean in means.items()],
+        "max_depth int, mean_accuracy double, chosen boolean, test_accuracy double")
+
+
+def forest_tuning_job(spark: SparkSession, tables_dir: str, depths: Sequence[int] = (5, 10, 30),
+                      seed: int = SEED, model_dir: str | None = None) -> DataFrame:
+    """The depth of the forest's trees chosen by cross-validation, see :func:`tune_forest`."""
+    rows = _stored(ops.holdout_split(_rows(spark, tables_dir), seed), "tuning")
+    return tune_forest(rows, depths, seed, model_dir or fresh_dir(spark, "tuned-forest"))
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     preds = fit_tree_holdout(spark, tables_dir, seed).predictions
     return ops.confusion_matrix(preds.where(F.col("split") == "test"))
