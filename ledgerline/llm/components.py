@@ -1,4 +1,4 @@
-"""Comparing the members of large groups, and connected components of what is linked."""
+"""Comparing the members of large groups, and the fewest links between what is alike."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir, fresh_dir
+from ledgerline.session import fresh_dir
 
 
 def saved(df: DataFrame, label: str = "step") -> DataFrame:
@@ -75,36 +75,3 @@ def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
             reached += left[found].tolist()
             left = left[~found]
     return links
-
-
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``node, component_id`` for every node with a link; the id is its smallest node.
-
-    Each round links every node's larger neighbours to its smallest one, then
-    every node's smaller neighbours, until only stars are left.  That takes
-    about as many rounds as the logarithm of the longest chain.  Rows are only
-    joined to one minimum per node and aggregated, so a node with very many
-    links is spread over tasks.  Every round is checkpointed.  Links from a node
-    to itself are ignored.
-    """
-    checkpoint_dir(links.sparkSession)
-    edges = (links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-             .where("hi > lo").distinct().checkpoint(eager=True))
-    before = None
-    while True:
-        both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-            edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-        nearest = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
-        large = (both.where("v > u").join(nearest, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(smallest, "u").where("v > m")
-                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
-        edges = (small.unionByName(smallest.select(F.col("u").alias("hi"), F.col("m").alias("lo")))
-                 .distinct().checkpoint(eager=True))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    roots = edges.select(F.col("lo").alias("node"), F.col("lo").alias("component_id")).distinct()
-    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component_id")).unionByName(roots)

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import (connected_components, in_blocks, saved, spanning_links,
-                                       whole_groups)
+from ledgerline.llm.components import in_blocks, saved, spanning_links, whole_groups
+from ledgerline.operators.graph import connected_components
 from ledgerline.session import ship_package
 
 #: About half as many fingerprints as are compared in one piece of work.
