@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     about as many rounds as the logarithm of the longest chain.  Rows are only
     joined to one minimum per node and aggregated, so a node with very many
     links is spread over tasks.  Every round is checkpointed.  Links from a node
-    to itself are ignored.
+    to itself are ignored.  Joins are sort-merge joins: a broadcast in every
+    round would pile up in the driver's memory.
     """
     checkpoint_dir(links.sparkSession)
     edges = (links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
@@ -29,10 +30,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
         nearest = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
-        large = (both.where("v > u").join(nearest, "u")
+        large = (both.where("v > u").join(nearest.hint("merge"), "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(smallest, "u").where("v > m")
+        small = (large.join(smallest.hint("merge"), "u").where("v > m")
                  .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
         edges = (small.unionByName(smallest.select(F.col("u").alias("hi"), F.col("m").alias("lo")))
                  .distinct().checkpoint(eager=True))

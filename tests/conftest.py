@@ -41,3 +41,11 @@ def odd_dir(data_root) -> str:
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="ledgerline-test-")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Any join that sends a whole table through the driver fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
