@@ -39,7 +39,7 @@ def in_blocks(members: DataFrame, key: str, member: str, size: int) -> DataFrame
     """
     counts = members.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / size).cast("int")
-    return (members.join(counts, key)
+    return (members.join(counts.hint("merge"), key)
             .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("i", F.least("block", "_other"))

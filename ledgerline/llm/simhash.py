@@ -127,9 +127,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     marked = saved(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     linked = connected_components(near_links(values.select("fingerprint"), max_bits))
-    groups = (values.join(linked, values.fingerprint == linked.node, "left")
+    groups = (values.join(linked.hint("merge"), values.fingerprint == linked.node, "left")
               .select("fingerprint", "first",
                       F.coalesce("component_id", "fingerprint").alias("component")))
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -179,6 +179,10 @@ def test_simhash_groups_equal_comparing_all_pairs(docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_need_no_broadcasts(docs, no_broadcasts):
+    assert len(simhash.near_duplicates(docs).collect()) == docs.count()
+
+
 def test_anchors_find_every_pair_within_four_bits(spark):
     rnd = random.Random(7)
     centre = [rnd.getrandbits(64) for _ in range(40)]
