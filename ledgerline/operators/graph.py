@@ -55,6 +55,7 @@ def weighted_rank(links: DataFrame, damping: float, tolerance: float) -> DataFra
 
     Amounts only grow.  It ends when none grew by more than ``tolerance`` in the
     last rounds: what is still to come is then at most that share of any amount.
+    No round sends a table through the driver.
     """
     checkpoint_dir(links.sparkSession)
     links = written(links, "rank-links")
@@ -64,10 +65,10 @@ def weighted_rank(links: DataFrame, damping: float, tolerance: float) -> DataFra
     while growth is None or growth > tolerance:
         before = amounts.withColumnRenamed("amount", "before")
         for _ in range(ROUNDS_PER_STEP):
-            passed = (links.join(amounts, links["source"] == amounts["node"])
+            passed = (links.join(amounts.hint("merge"), links["source"] == amounts["node"])
                       .select(F.col("target").alias("node"), (F.col("share") * F.col("amount") * damping).alias("amount")))
             amounts = nodes.unionByName(passed).groupBy("node").agg(F.sum("amount").alias("amount"))
         amounts = amounts.checkpoint(eager=True)
-        growth, total = amounts.join(before, "node").agg(
+        growth, total = amounts.join(before.hint("merge"), "node").agg(
             F.coalesce(F.max(F.col("amount") - F.col("before")), F.lit(0.0)), F.sum("amount")).first()
     return amounts.select("node", (F.col("amount") / F.lit(total)).alias("rank"))

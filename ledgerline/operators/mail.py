@@ -168,7 +168,7 @@ def network_rank(exchanged: DataFrame, damping: float = 0.85, tolerance: float =
     """
     between = exchanged.where("sender != recipient")
     totals = between.groupBy("sender").agg(F.sum("messages").alias("sent"))
-    links = between.join(totals, "sender").select(
+    links = between.join(totals.hint("merge"), "sender").select(
         F.col("sender").alias("source"), F.col("recipient").alias("target"),
         (F.col("messages") / F.col("sent")).alias("share"))
     return weighted_rank(links, damping, tolerance).withColumnRenamed("node", "address")
