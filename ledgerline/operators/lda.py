@@ -10,7 +10,8 @@ A single large corpus goes to :func:`fit_corpus_topics`, which does the same
 updates with tables.  Documents are dealt to blocks that keep their own topic
 counts; the topic counts of words are a table with a row per word.  In each
 round a block gets the rows of its words, reassigns all its occurrences, and
-hands back one sum per word.  The driver sees one total per topic.
+hands back one sum per word.  The driver sees one total per topic: the joins
+are sort-merge joins, as broadcasts would pass through it in every round.
 """
 
 from __future__ import annotations
@@ -233,10 +234,10 @@ def fit_corpus_topics(documents: DataFrame, k: int = TOPICS, iterations: int = I
         total = state.where("place < 0").agg(*[F.sum(F.col("sums")[i]) for i in range(k)]).first()
         if total[0] is None:
             break
-        of_words = state.where("place >= 0").drop("word").join(places, ["block", "place"])
-        words = places.join(summed(of_words), "word").withColumnRenamed("block", "of_block")
-        block = edges.join(state.where("place < 0").select("block", "docs"), "block")
+        of_words = state.where("place >= 0").drop("word").join(places.hint("merge"), ["block", "place"])
+        words = places.join(summed(of_words).hint("merge"), "word").withColumnRenamed("block", "of_block")
+        block = edges.join(state.where("place < 0").select("block", "docs").hint("merge"), "block")
         state = written(block.groupBy("block").cogroup(words.groupBy("of_block"))
                         .applyInPandas(in_round(np.array(total)), columns), "topic-round")
-    of_words = state.where("place >= 0").drop("word").join(places, ["block", "place"])
+    of_words = state.where("place >= 0").drop("word").join(places.hint("merge"), ["block", "place"])
     return CorpusTopics(written(summed(of_words).select("word", F.col("sums").alias("counts")), "topics"))
