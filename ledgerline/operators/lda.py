@@ -160,7 +160,7 @@ class CorpusTopics:
                     mixed = _by_topic(index, gamma * n[:, None], len(frame))
                 yield pd.DataFrame({"doc_id": frame["doc_id"], "mixture": list(mixed / mixed.sum(axis=1, keepdims=True))})
 
-        found = (_word_counts(documents).join(self.terms, "word").groupBy("doc_id")
+        found = (_word_counts(documents).join(self.terms.hint("merge"), "word").groupBy("doc_id")
                  .agg(F.array_sort(F.collect_list(F.struct("word", "n", "counts"))).alias("words")))
         return found.mapInPandas(assign, f"doc_id {kind}, mixture array<double>")
 

@@ -193,6 +193,13 @@ def test_topic_rounds_equal_one_matrix_however_documents_are_partitioned(spark,
     assert empty.topics().count() == empty.mixtures(docs).count() == 0
 
 
+def test_topic_rounds_need_no_broadcasts(spark, no_broadcasts):
+    docs = spark.createDataFrame([(1, ["garden", "flowers"]), (2, ["budget"])], "doc_id int, words array<string>")
+    fitted = lda.fit_corpus_topics(docs, iterations=2)
+    assert sum(fitted.totals()) == pytest.approx(3)
+    assert fitted.mixtures(docs).count() == 2
+
+
 def test_single_model_over_all_mailboxes(spark, sf001, scratch):
     rows = plans.kmeans_all_mailboxes(spark, sf001, path=f"{scratch}/all").collect()
     n_points = plans._points(spark, sf001).count()
