@@ -1,23 +1,24 @@
 """K-means fitted separately per group, for every group and restart at once.
 
-Lloyd's algorithm is written as DataFrame rounds: the centres of each
-``(group, restart)`` are packed into one small array, joined to the group's
-points, each point takes its nearest centre (ties to the lower cluster), and
-new centres are the means of their points; an empty cluster keeps its centre.
-All groups and restarts advance together, so the number of Spark jobs does not
-grow with the number of groups.  The centres of a ``(group, restart)`` travel
-as a grouping key through the round's single aggregation, so each round reads
-the previous one once; each round's centres are checkpointed, which keeps the
-plan the same size every round (caching instead nests the plans, and planning
-then slows down round by round).  Starting centres are distinct points chosen
-by a seeded hash.
+Lloyd's algorithm is written as DataFrame rounds.  Points are packed into blocks
+of bounded size once.  In each round a block meets the centres of all restarts
+of its group, and hands back the number and sum of the points nearest each
+(ties to the lower cluster); new centres are the means, and an empty cluster
+keeps its centre.  All groups and restarts advance together, so the number of
+Spark jobs does not grow with the number of groups.  Each round's centres are
+checkpointed, which keeps the plan the same size every round (caching instead
+nests the plans, and planning then slows down round by round).  Joins are
+sort-merge joins, so that no round sends a table through the driver.  Starting
+centres are distinct points chosen by a seeded hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ K = 4
 ROUNDS = 10
 RESTARTS = 10
 
+#: Points that one block holds on average.
+BLOCK = 4096
+
 
 def squared_distance(a: Column, b: Column, dim: int | None = None) -> Column:
     """Squared Euclidean distance between two equally long double arrays.
@@ -84,52 +88,82 @@ def assign(points: DataFrame, centres: DataFrame, key: str, dim: int | None = No
                     F.col("n.center").alias("center"), F.col("n.d2").alias("d2")))
 
 
-def _packed_round(points: DataFrame, packed: DataFrame, key: str, dim: int, k: int) -> DataFrame:
-    """One round over packed centres ``key, restart, cs``; returns the next ``cs``.
+def _blocks(points: DataFrame, key: str) -> DataFrame:
+    """Points packed into rows of about :data:`BLOCK`: ``key, features``, one vector after the other.
 
-    Points are assigned to their nearest centre, then one hash aggregation per
-    ``(key, restart, cs)`` sums each cluster's members, so the new centres come
-    out of the same aggregation and the previous round is read only once.  A
-    cluster without members keeps its centre.
+    A group's points are dealt by their values, so equal points share a block.
     """
-    nearest = F.array_min(F.transform("cs", lambda c: F.struct(
-        squared_distance(F.col("features"), c["center"], dim).alias("d2"),
-        c["cluster"].alias("cluster"))))
-    assigned = points.join(packed, key).withColumn("_c", nearest["cluster"])
-    sums = []
-    for c in range(k):
-        member = F.col("_c") == c
-        sums.append(F.count(F.when(member, F.lit(1))).alias(f"_n{c}"))
-        sums += [F.sum(F.when(member, F.col("features").getItem(i))).alias(f"_s{c}_{i}")
-                 for i in range(dim)]
-    totals = assigned.groupBy(key, "restart", "cs").agg(*sums)
-    counts = F.array(*[F.col(f"_n{c}") for c in range(k)])
-    per_dim = [F.array(*[F.col(f"_s{c}_{i}") for c in range(k)]) for i in range(dim)]
-
-    def moved(e: Column) -> Column:
-        n = F.element_at(counts, e["cluster"] + 1)
-        mean = F.array(*[F.element_at(per_dim[i], e["cluster"] + 1) / n for i in range(dim)])
-        return F.struct(e["cluster"].alias("cluster"),
-                        F.when(n > 0, mean).otherwise(e["center"]).alias("center"))
-
-    return totals.select(key, "restart", F.transform("cs", moved).alias("cs"))
+    sizes = points.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_n"))
+    return (points.join(sizes.hint("merge"), key).groupBy(key, F.pmod(F.xxhash64("features"), F.col("_n")).alias("_part"))
+            .agg(F.flatten(F.sort_array(F.collect_list("features"))).alias("features")).drop("_part"))
+
+
+def _members(blocks: DataFrame, centres: DataFrame, key: str, dim: int) -> DataFrame:
+    """What each block adds to every cluster: ``key, restart, cluster, center, n, sums, d2``.
+
+    ``n`` points are nearest to ``center`` (ties to the lower cluster), and
+    ``sums`` adds them up.  ``d2`` is the restart's squared cost, in the row of
+    its first cluster.
+    """
+    packed = centres.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("restart", "cluster", "center"))).alias("cs")).select(
+        key, F.col("cs.restart").alias("restart"), F.col("cs.cluster").alias("cluster"),
+        F.flatten("cs.center").alias("center"))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, rows = batch.column(0), []
+            for at in range(batch.num_rows):
+                points, restart, cluster, centre = (batch.column(c)[at].values.to_numpy(zero_copy_only=False)
+                                                    for c in range(1, 5))
+                points, centre = points.reshape(-1, dim), centre.reshape(-1, dim)
+                restarts = len(np.unique(restart))
+                d2 = np.zeros((len(points), len(centre)))
+                for i in range(dim):
+                    d2 += (points[:, i, None] - centre[:, i]) ** 2
+                d2 = d2.reshape(len(points), restarts, -1)
+                own = np.where(np.isnan(d2), np.inf, d2).argmin(axis=2)
+                place = (own + np.arange(restarts) * d2.shape[2]).ravel()
+                sums = [np.bincount(place, np.repeat(points[:, i], restarts), len(centre)) for i in range(dim)]
+                cost = np.zeros((restarts, d2.shape[2]))
+                cost[:, 0] = np.take_along_axis(d2, own[:, :, None], 2)[:, :, 0].sum(axis=0)
+                rows.append((np.full(len(centre), at), restart, cluster, centre, np.bincount(place, minlength=len(centre)),
+                             np.stack(sums, axis=1), cost.ravel()))
+            if rows:
+                at, restart, cluster, centre, n, sums, cost = map(np.concatenate, zip(*rows))
+                vectors = [pa.ListArray.from_arrays(np.arange(0, v.size + 1, dim, dtype=np.int32), v.ravel())
+                           for v in (centre, sums)]
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(at)), pa.array(restart, pa.int32()), pa.array(cluster, pa.int32()), vectors[0],
+                     pa.array(n, pa.int64()), vectors[1], pa.array(cost)],
+                    [key, "restart", "cluster", "center", "n", "sums", "d2"])
+
+    kind = blocks.schema[key].dataType.simpleString()
+    return blocks.join(packed.hint("merge"), key).select(key, "features", "restart", "cluster", "center").mapInArrow(
+        nearest, f"{key} {kind}, restart int, cluster int, center array<double>, n bigint, sums array<double>, d2 double")
 
 
 def fit(points: DataFrame, key: str, k: int = K, rounds: int = ROUNDS, restarts: int = RESTARTS,
         seed: int = 1) -> DataFrame:
     """Final centres of every ``(key, restart)``: ``key, restart, cluster, center``.
 
-    ``points`` holds ``key, row_id, features``.  Each round's centres (one small
-    row per group and restart) are checkpointed, so every round plans the same
-    short query and a lost executor never recomputes earlier rounds.
+    ``points`` holds ``key, row_id, features``.  Each round's centres (a few small
+    rows per group and restart) are checkpointed, so every round plans the same
+    short query and a lost executor never recomputes earlier rounds.  A cluster
+    without members keeps its centre.
     """
     checkpoint_dir(points.sparkSession)
-    points = points.select(key, "row_id", "features").checkpoint(eager=True)
+    points = points.select(key, "features").checkpoint(eager=True)
     dim = vector_width(points)
-    packed = _packed(initial_centres(points, key, k, restarts, seed), key).checkpoint(eager=True)
-    for _ in range(rounds):
-        packed = _packed_round(points, packed, key, dim, k).checkpoint(eager=True)
-    return packed.select(key, "restart", F.inline("cs")).select(key, "restart", "cluster", "center")
+    blocks = _blocks(points, key).checkpoint(eager=True)
+    centres = initial_centres(points, key, k, restarts, seed).checkpoint(eager=True)
+    for _ in range(rounds if dim else 0):
+        total = _members(blocks, centres, key, dim).groupBy(key, "restart", "cluster").agg(
+            F.first("center").alias("center"), F.sum("n").alias("n"),
+            F.array(*[F.sum(F.col("sums")[i]) for i in range(dim)]).alias("sums"))
+        centres = total.select(key, "restart", "cluster", F.when(F.col("n") > 0, F.transform(
+            "sums", lambda s: s / F.col("n"))).otherwise(F.col("center")).alias("center")).checkpoint(eager=True)
+    return centres
 
 
 def restart_costs(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
@@ -137,7 +171,7 @@ def restart_costs(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
 
     The kept restart has the least cost, ties to the lower restart.
     """
-    costs = assign(points, centres, key).groupBy(key, "restart").agg(
+    costs = _members(_blocks(points, key), centres, key, max(vector_width(points), 1)).groupBy(key, "restart").agg(
         F.sum("d2").alias("sum_squared_distance"))
     best = Window.partitionBy(key).orderBy("sum_squared_distance", "restart")
     return costs.withColumn("kept", F.row_number().over(best) == 1)

@@ -86,6 +86,20 @@ def test_matches_brute_force_lloyd(spark, sf001):
     assert checked == 10 * len(by_group)
 
 
+def test_a_group_in_many_blocks_equals_lloyd_without_broadcasts(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(km, "BLOCK", 5)
+    values = np.random.default_rng(3).random((60, 2))
+    pts = _points(spark, [("m", i, v.tolist()) for i, v in enumerate(values)])
+    starts = {r.cluster: r.center for r in km.initial_centres(pts, "mailbox", restarts=1).collect()}
+    centres = km.fit(pts, "mailbox", rounds=2, restarts=1)
+    found = {r.cluster: r.center for r in centres.collect()}
+    want = _lloyd(values, np.array([starts[c] for c in range(4)]), 2)
+    assert np.allclose([found[c] for c in range(4)], want)
+    cost = km.restart_costs(pts, centres, "mailbox").first()
+    nearest = ((values[:, None] - want) ** 2).sum(axis=2).min(axis=1)
+    assert cost.kept and cost.sum_squared_distance == pytest.approx(nearest.sum())
+
+
 def test_restart_costs_consistent(spark, sf001):
     restart = plans.kmeans_restart_costs(spark, sf001, seed=2)
     cost = plans.kmeans_cost(spark, sf001, seed=2)
