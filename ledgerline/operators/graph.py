@@ -17,8 +17,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each round links every node's larger neighbours to its smallest one, then
     every node's smaller neighbours, until only stars are left.  That takes
     about as many rounds as the logarithm of the longest chain.  Rows are only
-    joined to one minimum per node and aggregated, so a node with very many
-    links is spread over tasks.  Every round is checkpointed.  Links from a node
+    joined to one minimum per node and aggregated: the links of a node pass
+    through one task of a join, which never holds them at once.  Every round is checkpointed.  Links from a node
     to itself are ignored.  Joins are sort-merge joins: a broadcast in every
     round would pile up in the driver's memory.
     """
