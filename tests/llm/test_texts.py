@@ -375,3 +375,16 @@ def test_targets_stop_at_three_times_the_source():
 def test_permutation_is_one():
     for n in (1, 2, 7, 100, 1000):
         assert sorted(mixing.permuted(np.arange(n), n, np.full(n, 9))) == list(range(n))
+
+
+def test_texts_stay_in_place_while_repeats_are_looked_up(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id bigint, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeats.remove_repeats(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("SortMergeJoin") == 2
+    assert plan.count("Exchange hashpartitioning(block") == 2  # only what is told about the blocks
+    assert found.count() == 20
