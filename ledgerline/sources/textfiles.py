@@ -8,10 +8,18 @@ can never double a file by appending to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import numeric
+from ledgerline.session import fresh_dir, require_absent, written
+
+#: Lines that one task sorts on average, where a group may have any number of them.
+TASK_LINES = 1_000_000
 
 
 def _mode(overwrite: bool) -> str:
@@ -63,6 +71,45 @@ def write_ordered_lines(rows: DataFrame, out_dir: str, key: str, order: str, lin
      .drop(order).write.mode(_mode(overwrite)).partitionBy(key).text(out_dir))
 
 
+def write_named_files(rows: DataFrame, out_dir: str, key: str, order: str, line: str = "line",
+                      task_lines: int = TASK_LINES) -> None:
+    """Write one text file per group, named after it, one line per row in ``order``.
+
+    Groups may be of any size: tasks sort stretches of about ``task_lines`` lines,
+    and a group's stretches are then copied into its file one after the other, a
+    few megabytes at a time, through ``pyarrow.fs``.  ``out_dir`` must not exist.
+    """
+    spark = rows.sparkSession
+    require_absent(spark, [out_dir])
+    rows = written(rows.select(key, order, line), "lines")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // task_lines))
+    stretches = fresh_dir(spark, "stretches")
+    # The key as a column without nulls: else the writer sorts once more, by key alone.
+    (rows.withColumn(key, F.coalesce(key, F.lit(""))).repartitionByRange(tasks, key, order)
+     .sortWithinPartitions(key, order).drop(order).write.partitionBy(key).text(stretches))
+    store, base = FileSystem.from_uri(stretches)
+    groups = [(i.base_name,) for i in store.get_file_info(FileSelector(base)) if i.type == FileType.Directory]
+    target, folder = FileSystem.from_uri(out_dir)
+    target.create_dir(folder)
+
+    def copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, start), (sink, end) = FileSystem.from_uri(stretches), FileSystem.from_uri(out_dir)
+        for batch in batches:
+            for group in batch.column(0).to_pylist():
+                # Spark numbers files by task, and tasks are in order.
+                parts = sorted(i.path for i in source.get_file_info(FileSelector(f"{start}/{group}"))
+                               if i.base_name.startswith("part-"))
+                with sink.open_output_stream(f"{end}/{group.removeprefix(f'{key}=')}") as out:
+                    for part in parts:
+                        with source.open_input_stream(part) as lines:
+                            while data := lines.read(1 << 22):
+                                out.write(data)
+            yield batch
+
+    if groups:
+        spark.createDataFrame(groups, "name string").repartition(len(groups)).mapInArrow(copied, "name string").count()
+
+
 def read_numeric_files(spark: SparkSession, in_dir: str, key: str = "mailbox") -> tuple[DataFrame, DataFrame]:
     """Read headerless numeric CSV files, one data set per file.
 

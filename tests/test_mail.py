@@ -191,6 +191,18 @@ def test_numeric_file_rejects(spark, scratch):
     assert sorted((r.row_id, r.line) for r in rejects.collect()) == [(1, "1,,0.5"), (2, "x,2,3")]
 
 
+def test_a_group_of_any_size_gets_one_file_in_order(spark, scratch):
+    rows = [(g, i, f"{g} {i}") for g, n in (("large", 5000), ("small", 3)) for i in range(n)]
+    df = spark.createDataFrame(rows[::-1], "host string, seq long, line string").repartition(7)
+    textfiles.write_named_files(df, f"{scratch}/n", key="host", order="seq", task_lines=100)
+    for group in ("large", "small"):
+        with open(f"{scratch}/n/{group}", encoding="utf-8") as file:
+            assert file.read() == "".join(f"{line}\n" for g, _, line in rows if g == group)
+    assert sorted(os.listdir(f"{scratch}/n")) == ["large", "small"]
+    with pytest.raises(FileExistsError):
+        textfiles.write_named_files(df, f"{scratch}/n", key="host", order="seq")
+
+
 def test_shares_sum_to_one_and_top_cut(spark, sf001):
     feats = plans.word_features(spark, sf001)
     sums = feats.groupBy("mailbox").agg(F.sum("word_share").alias("s"), F.max("word_rank").alias("k"))
