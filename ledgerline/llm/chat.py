@@ -88,6 +88,31 @@ def _conversations(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[object, boo
                 last = ids.iloc[a]
 
 
+def _examples(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[object, bool, str, slice | None]]:
+    """Every example in full with its trainable span, and whether it begins a new conversation.
+
+    A conversation that goes on after its last reply, or has none, ends with all
+    of its text and no span.
+    """
+    last, context, new = None, [], True
+
+    def rest() -> Iterator[tuple[object, bool, str, None]]:
+        if len(context) > 1 or new and context:
+            yield last, new, "".join(context), None
+
+    for conv_id, begins, part in _conversations(frames):
+        if begins:
+            yield from rest()
+            last, context, new = conv_id, [], True
+        for turn in part.itertuples(index=False):
+            context.append(turn.formatted)
+            if pd.notna(turn.loss_start):
+                context = ["".join(context)]
+                yield conv_id, new, context[0], slice(int(turn.loss_start), int(turn.loss_end))
+                new = False
+    yield from rest()
+
+
 def example_texts(formatted: DataFrame) -> DataFrame:
     """Every example in full: ``conv_id, text, loss_start, loss_end``.
 
@@ -98,52 +123,45 @@ def example_texts(formatted: DataFrame) -> DataFrame:
     kind = dict(formatted.dtypes)["conv_id"]
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        context: list[str] = []
-        for conv_id, new, part in _conversations(frames):
-            if new:
-                context = []
-            for turn in part.itertuples(index=False):
-                context.append(turn.formatted)
-                if pd.notna(turn.loss_start):
-                    context = ["".join(context)]
-                    yield pd.DataFrame({"conv_id": [conv_id], "text": context, "loss_start": [int(turn.loss_start)],
-                                        "loss_end": [int(turn.loss_end)]})
+        for conv_id, _, text, span in _examples(frames):
+            if span:
+                yield pd.DataFrame({"conv_id": [conv_id], "text": [text], "loss_start": [span.start],
+                                    "loss_end": [span.stop]})
 
     return _in_order(formatted).mapInPandas(expand, f"conv_id {kind}, text string, loss_start bigint, loss_end bigint")
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """What the formatted text says, a row per conversation.
-
-    ``n_turns`` and ``turns_sha256`` (role, line feed, text, line feed for each
-    turn) come from the marks in the text; ``loss_chars`` and ``loss_sha256``
-    from the trainable spans of the examples; ``formatted_chars`` is the length of
-    the text.  A digest takes the turns of a conversation one after the other, so
-    one task reads them, but only a batch at a time.
+    """What the examples say, a row per conversation.
+
+    Each example is made in full, as by :func:`example_texts`, and read where it
+    goes beyond the one before.  ``n_turns`` and ``turns_sha256`` (role, line feed,
+    text, line feed for each turn) come from the marks in the text; ``loss_chars``
+    and ``loss_sha256`` from the trainable spans; ``formatted_chars`` is the length
+    of the whole conversation.  A digest takes the turns of a conversation one
+    after the other, so one task reads them, an example at a time.
     """
     ship_package(formatted.sparkSession)
     kind = dict(formatted.dtypes)["conv_id"]
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[list] = []
-        for conv_id, new, part in _conversations(frames):
+        for conv_id, new, text, span in _examples(frames):
             if new:
                 if len(rows) >= 4096:
                     yield _digests(rows)
                     rows = []
                 rows.append([conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0])
             row = rows[-1]
-            for turn in part.itertuples(index=False):
-                for found in _TURN.finditer(turn.formatted):
-                    role = found["role"] if found.lastgroup == "other" else found.lastgroup
-                    row[1] += 1
-                    row[2].update(f"{unescaped(role)}\n{unescaped(found[found.lastgroup])}\n".encode())
-                if pd.notna(turn.loss_start):
-                    span = slice(int(turn.loss_start) - turn.start, int(turn.loss_end) - turn.start)
-                    reply = unescaped(turn.formatted[span])
-                    row[3] += len(reply)
-                    row[4].update(reply.encode())
-                row[5] += len(turn.formatted)
+            for found in _TURN.finditer(text, row[5]):
+                role = found["role"] if found.lastgroup == "other" else found.lastgroup
+                row[1] += 1
+                row[2].update(f"{unescaped(role)}\n{unescaped(found[found.lastgroup])}\n".encode())
+            if span:
+                reply = unescaped(text[span])
+                row[3] += len(reply)
+                row[4].update(reply.encode())
+            row[5] = len(text)
         if rows:
             yield _digests(rows)
 

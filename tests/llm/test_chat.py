@@ -68,6 +68,18 @@ def test_every_reply_is_an_example_with_all_turns_before_it(turns, formatted):
             assert chat.unescaped(example.text[example.loss_start:example.loss_end]) == parts[end][1]
 
 
+def test_conversations_are_read_as_examples_and_what_follows_the_last(formatted):
+    rows = formatted.where("conv_id IN (50, 51, 52)").orderBy("conv_id", "start").toPandas()
+    found = {}
+    for conv_id, new, text, span in chat._examples(iter([rows[:100], rows[100:]])):
+        assert new == (conv_id not in found)
+        found.setdefault(conv_id, []).append((text, span and chat.unescaped(text[span])))
+    whole = rows.groupby("conv_id")["formatted"].sum()
+    assert [reply for _, reply in found[50]] == ["same"] * 3 and found[51] == [(whole[51], None)]
+    assert [reply for _, reply in found[52]] == [f"turn {t}" for t in range(1, 300, 2)]
+    assert all(texts[-1][0] == whole[conv_id] for conv_id, texts in found.items())
+
+
 def test_formatted_text_holds_only_the_marks_of_its_turns(formatted):
     marks = F.regexp_count("formatted", F.lit(r"\[/?(SYS|INST|ROLE|TURN)\]|</?s>"))
     assert formatted.where(~marks.isin(2, 4)).count() == 0
